@@ -43,7 +43,12 @@ def daily_revenue(df: DataFrame, by: Sequence[str] = (CHAIN,)) -> DataFrame:
     from zero), null on zero or null volume.
     """
     by = list(by)
-    daily = daily_chain_volume(df, by).drop("avg_txn_usd")
+    return revenue_report(daily_chain_volume(df, by).drop("avg_txn_usd"), by)
+
+
+def revenue_report(daily: DataFrame, by: Sequence[str] = (CHAIN,)) -> DataFrame:
+    """The daily revenue report from daily totals (``trade_date``, ``by``, count, volume, fees)."""
+    by = list(by)
     rolled = rolling_daily(daily, by)
     rate = round_half_up(ratio_or_null("total_fees_usd", "total_volume_usd") * F.lit(100.0), 4)
     return rolled.select("trade_date", *by, "txn_count", "total_volume_usd", "total_fees_usd",
