@@ -48,3 +48,22 @@ def nan_to_null(c: Column | str) -> Column:
     """Missing money arrives as NaN or null; treat both as null."""
     col = _col(c)
     return F.when(F.isnan(col), F.lit(None).cast("double")).otherwise(col)
+
+
+def cents(c: Column | str) -> Column:
+    """A dollar amount as whole cents (exact for money kept to two decimals)."""
+    return F.round(_col(c) * F.lit(100.0), 0).cast("long")
+
+
+def mean_cents_half_even(total_cents: Column, count: Column) -> Column:
+    """Mean of cent amounts rounded to the cent, ties to even, in dollars.
+
+    Integer cent totals make the mean, and so its halfway cases, the same
+    whatever order the partitions were summed in.
+    """
+    return F.rint(total_cents.cast("double") / count.cast("double")) / F.lit(100.0)
+
+
+def mean_cents_half_up(total_cents: Column, count: Column) -> Column:
+    """Mean of cent amounts rounded to the cent, ties away from zero, in dollars."""
+    return F.round(total_cents.cast("double") / count.cast("double"), 0) / F.lit(100.0)

@@ -137,7 +137,10 @@ def risk_tier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ordered_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered row numbered in event-time order (null first), then hash, then arrival."""
     rows = delivered_clean(spark, _path(tables_dir, "txns")).select(HASH, TIME, INGESTED, USER, AMOUNT, STATUS)
-    out = ordered_positions(rows, [asc(TIME), asc(HASH), asc(INGESTED)], pos_col="row_pos")
+    # Rows equal in time, hash and arrival are ordered by their other columns,
+    # so the numbering is the same on every run.
+    order = [asc(TIME), asc(HASH), asc(INGESTED), asc(USER), asc(AMOUNT), asc(STATUS)]
+    out = ordered_positions(rows, order, pos_col="row_pos")
     return out.select("row_pos", HASH, TIME, INGESTED, USER, AMOUNT, STATUS)
 
 

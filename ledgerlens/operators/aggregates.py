@@ -101,3 +101,72 @@ def address_exposure(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def report_period(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """First and last event date, all statuses; undated rows are ignored."""
     return df.groupBy(*by).agg(F.min(day_of()).alias("period_start"), F.max(day_of()).alias("period_end"))
+
+
+# Reference SQL (DuckDB, over the delivered ``txns`` table) for the aggregates above.
+CLEAN_TXNS_SQL = """
+WITH t AS (
+  SELECT transaction_hash, from_address, to_address, chain, token_symbol,
+         CASE WHEN isnan(amount_usd) THEN NULL ELSE amount_usd END AS amount_usd,
+         CASE WHEN isnan(gas_fee_usd) THEN NULL ELSE gas_fee_usd END AS gas_fee_usd,
+         tx_type, status, "timestamp", year, month, day, ingested_at
+  FROM txns)
+"""
+
+DAILY_CHAIN_VOLUME_SQL = CLEAN_TXNS_SQL + """
+SELECT CAST("timestamp" AS DATE) AS trade_date, chain, COUNT(*) AS txn_count,
+       SUM(amount_usd) AS total_volume_usd, SUM(gas_fee_usd) AS total_fees_usd, AVG(amount_usd) AS avg_txn_usd
+FROM t WHERE status = 'confirmed' GROUP BY 1, 2
+"""
+
+DAILY_VOLUME_FILLED_SQL = CLEAN_TXNS_SQL + """
+, d AS (
+  SELECT CAST("timestamp" AS DATE) AS day, COALESCE(SUM(amount_usd), 0.0) AS v
+  FROM t WHERE "timestamp" IS NOT NULL GROUP BY 1)
+, s AS (
+  SELECT CAST(g.x AS DATE) AS day
+  FROM (SELECT MIN(day) AS a, MAX(day) AS b FROM d) m,
+       generate_series(CAST(m.a AS TIMESTAMP), CAST(m.b AS TIMESTAMP), INTERVAL 1 DAY) AS g(x))
+SELECT s.day, COALESCE(d.v, 0.0) AS volume_usd FROM s LEFT JOIN d ON s.day = d.day
+"""
+
+USER_TOTALS_SQL = CLEAN_TXNS_SQL + """
+SELECT from_address, COUNT(amount_usd) AS txn_count, COALESCE(SUM(amount_usd), 0.0) AS total_volume_usd
+FROM t WHERE from_address IS NOT NULL GROUP BY from_address
+"""
+
+DAILY_ACTIVE_USERS_SQL = CLEAN_TXNS_SQL + """
+SELECT CAST("timestamp" AS DATE) AS day, COUNT(DISTINCT from_address) AS active_users
+FROM t WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""
+
+USER_LIFETIME_SQL = CLEAN_TXNS_SQL + """
+SELECT from_address, MIN(CAST("timestamp" AS DATE)) AS cohort_date, COUNT(*) AS total_txns,
+       SUM(amount_usd) AS lifetime_volume_usd
+FROM t WHERE status = 'confirmed' GROUP BY from_address
+"""
+
+COHORT_SUMMARY_SQL = CLEAN_TXNS_SQL + """
+, u AS (
+  SELECT from_address, MIN(CAST("timestamp" AS DATE)) AS cohort_date, COUNT(*) AS total_txns,
+         SUM(amount_usd) AS lifetime_volume_usd
+  FROM t WHERE status = 'confirmed' GROUP BY from_address)
+SELECT cohort_date, COUNT(*) AS new_users, AVG(total_txns) AS avg_txns_per_user,
+       AVG(lifetime_volume_usd) AS avg_ltv_usd, SUM(lifetime_volume_usd) AS cohort_total_volume_usd
+FROM u GROUP BY cohort_date
+"""
+
+ADDRESS_EXPOSURE_SQL = CLEAN_TXNS_SQL + """
+SELECT from_address, COUNT(*) AS high_value_count, SUM(amount_usd) AS high_value_volume_usd,
+       MAX(amount_usd) AS max_single_txn_usd, COUNT(DISTINCT chain) AS chains_used
+FROM t WHERE status = 'confirmed' AND amount_usd >= 10000 GROUP BY from_address
+"""
+
+REPORT_PERIOD_SQL = CLEAN_TXNS_SQL + """
+SELECT MIN(CAST("timestamp" AS DATE)) AS period_start, MAX(CAST("timestamp" AS DATE)) AS period_end FROM t
+"""
+
+APPROX_DAILY_ACTIVE_USERS_EXACT_SQL = CLEAN_TXNS_SQL + """
+SELECT CAST("timestamp" AS DATE) AS day, CAST(COUNT(DISTINCT from_address) AS DOUBLE) AS active_users_estimate
+FROM t WHERE "timestamp" IS NOT NULL GROUP BY 1
+"""

@@ -57,3 +57,36 @@ def confirmed_high_value(df: DataFrame, threshold: float = HIGH_VALUE_USD) -> Da
 def confirmed_projection(df: DataFrame) -> DataFrame:
     """The columns most confirmed-only reports need."""
     return confirmed(df).select(HASH, USER, CHAIN, AMOUNT, STATUS, TIME).withColumn("trade_date", day_of())
+
+
+# Reference SQL (DuckDB, over the delivered ``txns`` table) for the filters above.
+_CLEAN = """
+WITH t AS (
+  SELECT *, CASE WHEN isnan(amount_usd) THEN NULL ELSE amount_usd END AS amt FROM txns)
+"""
+
+FILTER_STATUS_SQL = _CLEAN + """
+SELECT transaction_hash, from_address, chain, amt AS amount_usd, status, "timestamp"
+FROM t WHERE status = 'confirmed'
+"""
+
+FILTER_HIGH_VALUE_SQL = _CLEAN + """
+SELECT transaction_hash, from_address, chain, status, amt AS amount_usd, "timestamp", amt >= 50000 AS flagged
+FROM t WHERE amt >= 10000
+"""
+
+CALENDAR_PARTS_SQL = """
+SELECT transaction_hash, "timestamp", CAST(year("timestamp") AS INTEGER) AS year,
+       CAST(month("timestamp") AS INTEGER) AS month, CAST(day("timestamp") AS INTEGER) AS day
+FROM txns
+"""
+
+RISK_TIER_SQL = _CLEAN + """
+, a AS (
+  SELECT from_address, COUNT(*) AS high_value_count, COUNT(DISTINCT chain) AS chains_used
+  FROM t WHERE status = 'confirmed' AND amt >= 10000 GROUP BY from_address)
+SELECT from_address, high_value_count, chains_used,
+       CASE WHEN high_value_count > 10 AND chains_used > 2 THEN 'HIGH'
+            WHEN high_value_count > 5 THEN 'MEDIUM' ELSE 'LOW' END AS risk_tier
+FROM a
+"""

@@ -71,3 +71,39 @@ def approx_percentiles(df: DataFrame, value: str, by: Sequence[str] = (),
              .agg(F.count(F.lit(1)).alias(count_col),
                   F.percentile_approx(F.col(value), qs, accuracy).alias("_qs")))
     return agg.select(*by, count_col, *[F.col("_qs")[i].alias(k) for i, k in enumerate(names)])
+
+
+def percentiles_sql(source: str, keys: list[str], value: str, quantiles: Mapping[str, float]) -> str:
+    """DuckDB SQL for exact percentiles of ``value`` per ``keys`` over the relation ``source``.
+
+    Spelled out as order statistics and ``lo + (h - floor h) (hi - lo)`` in
+    double arithmetic, the formula the Spark operator evaluates.
+    """
+    part = f"PARTITION BY {', '.join(keys)} " if keys else ""
+    ksel = "".join(f"{k}, " for k in keys)
+    on = "".join(f" AND r.{k} IS NOT DISTINCT FROM g.{k}" for k in keys)
+    cols = []
+    for name, q in quantiles.items():
+        h = f"(CAST(g.n - 1 AS DOUBLE) * CAST({float(q)!r} AS DOUBLE))"
+        lo = f"(CAST(floor({h}) AS BIGINT) + 1)"
+        hi = f"LEAST({lo} + 1, g.n)"
+        xl = f"MAX(r.v) FILTER (WHERE r.p = {lo})"
+        xh = f"MAX(r.v) FILTER (WHERE r.p = {hi})"
+        cols.append(f"{xl} + ({h} - floor({h})) * ({xh} - {xl}) AS {name}")
+    gsel = "".join(f"g.{k}, " for k in keys)
+    return f"""
+SELECT {gsel}g.n, {', '.join(cols)}
+FROM (SELECT {ksel}COUNT(*) AS n FROM {source} GROUP BY ALL) g
+JOIN (SELECT {ksel}{value} AS v, ROW_NUMBER() OVER ({part}ORDER BY {value}) AS p FROM {source}) r ON TRUE{on}
+GROUP BY {gsel}g.n
+"""
+
+
+# Reference SQL (DuckDB, over the delivered ``txns`` table): exact percentiles of confirmed amounts per chain.
+AMOUNT_PERCENTILES_SQL = """
+WITH vals AS (
+  SELECT chain, amount_usd FROM txns
+  WHERE status = 'confirmed' AND amount_usd IS NOT NULL AND NOT isnan(amount_usd))
+, pc AS (""" + percentiles_sql("vals", ["chain"], "amount_usd", {"median_usd": 0.5, "p95_usd": 0.95, "p99_usd": 0.99}) + """)
+SELECT * FROM pc
+"""

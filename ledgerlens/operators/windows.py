@@ -44,9 +44,12 @@ def cumulative_users(cohorts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return cohorts.withColumn("cumulative_users", F.sum("new_users").over(w).cast("long"))
 
 
-TIME_ORDER = [asc(TIME), asc(HASH)]
-AMOUNT_ORDER_DESC = [desc(AMOUNT), asc(HASH)]
-AMOUNT_ORDER_ASC = [asc(AMOUNT), asc(HASH)]
+# Each order ends with extra keys so that rows it calls equal are equal in
+# every column the metrics report: a re-delivered hash may differ in amount,
+# time or sender, and those copies must land in the same place every run.
+TIME_ORDER = [asc(TIME), asc(HASH), asc(AMOUNT)]
+AMOUNT_ORDER_DESC = [desc(AMOUNT), asc(HASH), asc(TIME)]
+AMOUNT_ORDER_ASC = [asc(AMOUNT), asc(HASH), asc(TIME), asc(USER)]
 
 
 def sender_sequences(df: DataFrame, by: Sequence[str] = (USER,),
@@ -54,7 +57,7 @@ def sender_sequences(df: DataFrame, by: Sequence[str] = (USER,),
                      split: RangeSplit | None = None, carry_from: DataFrame | None = None) -> DataFrame:
     """Per sender in time order: running total, seven-row mean, previous amount and change."""
     rs = split or RangeSplit(df, by, TIME_ORDER, rows_per_segment, count=count)
-    out = running_values(df, by, TIME_ORDER, AMOUNT, frame_rows=ROLLING_ROWS, split=rs, carry_from=carry_from)
+    out = running_values(df, by, rs.order, AMOUNT, frame_rows=ROLLING_ROWS, split=rs, carry_from=carry_from)
     return (out.withColumnRenamed("_running_sum", "running_total_usd")
                .withColumnRenamed("_rolling_avg", "rolling_7d_avg_usd")
                .withColumnRenamed("_prev", "prev_txn_usd")
@@ -66,7 +69,7 @@ def amount_rank(df: DataFrame, by: Sequence[str] = (USER,), rows_per_segment: in
                 carry_from: DataFrame | None = None) -> DataFrame:
     """Numbers each sender's rows 1, 2, ... by amount descending (nulls last), hash ascending."""
     rs = split or RangeSplit(df, by, AMOUNT_ORDER_DESC, rows_per_segment, count=count)
-    out = positions(df, by, AMOUNT_ORDER_DESC, pos_col="txn_rank_by_amount", split=rs, carry_from=carry_from)
+    out = positions(df, by, rs.order, pos_col="txn_rank_by_amount", split=rs, carry_from=carry_from)
     return out.withColumn("txn_rank_by_amount", F.col("txn_rank_by_amount").cast("int"))
 
 
@@ -75,7 +78,7 @@ def amount_quartile(df: DataFrame, tiles: int = 4, rows_per_segment: int = DEFAU
                     carry_from: DataFrame | None = None) -> DataFrame:
     """Equal-count buckets by amount (null first, then hash) over all rows, earlier buckets larger."""
     rs = split or RangeSplit(df, by, AMOUNT_ORDER_ASC, rows_per_segment, count=count)
-    out = positions(df, by, AMOUNT_ORDER_ASC, pos_col="_qpos", size_col="_qn", split=rs, carry_from=carry_from)
+    out = positions(df, by, rs.order, pos_col="_qpos", size_col="_qn", split=rs, carry_from=carry_from)
     return (out.withColumn("amount_quartile", tile_of(F.col("_qpos"), F.col("_qn"), tiles))
                .drop("_qpos", "_qn"))
 
@@ -89,3 +92,104 @@ def ordered_positions(df: DataFrame, order: Sequence[SortKey], pos_col: str = "r
     """
     out = positions(df, [], order, pos_col=pos_col, rows_per_segment=rows_per_segment)
     return out.orderBy(pos_col)
+
+
+# Reference SQL (DuckDB, over the delivered ``txns`` table) for the window metrics above.
+_CONFIRMED = """
+WITH t AS (
+  SELECT transaction_hash, from_address, "timestamp",
+         CASE WHEN isnan(amount_usd) THEN NULL ELSE amount_usd END AS amount_usd, chain
+  FROM txns WHERE status = 'confirmed')
+"""
+_SENDER_TIME = ("PARTITION BY from_address ORDER BY \"timestamp\" ASC NULLS FIRST, transaction_hash ASC, "
+                "amount_usd ASC NULLS FIRST")
+
+_DAILY = _CONFIRMED + """
+, d AS (
+  SELECT CAST("timestamp" AS DATE) AS trade_date, chain, SUM(amount_usd) AS total_volume_usd
+  FROM t GROUP BY 1, 2)
+"""
+
+ROLLING_CHAIN_VOLUME_SQL = _DAILY + """
+SELECT trade_date, chain, total_volume_usd,
+       SUM(total_volume_usd) OVER (PARTITION BY chain ORDER BY trade_date ASC NULLS FIRST
+                                   ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_volume_usd
+FROM d
+"""
+
+ROLLING_CHAIN_AVERAGE_SQL = _DAILY + """
+SELECT trade_date, chain, total_volume_usd,
+       AVG(total_volume_usd) OVER (PARTITION BY chain ORDER BY trade_date ASC NULLS FIRST
+                                   ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_avg_daily_usd
+FROM d
+"""
+
+CUMULATIVE_USERS_SQL = _CONFIRMED + """
+, u AS (SELECT from_address, MIN(CAST("timestamp" AS DATE)) AS cohort_date FROM t GROUP BY from_address)
+, c AS (SELECT cohort_date, COUNT(*) AS new_users FROM u GROUP BY cohort_date)
+SELECT cohort_date, new_users,
+       CAST(SUM(new_users) OVER (ORDER BY cohort_date ASC NULLS FIRST
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_users
+FROM c
+"""
+
+RUNNING_TOTAL_SQL = _CONFIRMED + f"""
+SELECT transaction_hash, from_address, "timestamp", amount_usd,
+       SUM(amount_usd) OVER ({_SENDER_TIME} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total_usd
+FROM t
+"""
+
+ROLLING_USER_AVERAGE_SQL = _CONFIRMED + f"""
+SELECT transaction_hash, from_address, "timestamp", amount_usd,
+       AVG(amount_usd) OVER ({_SENDER_TIME} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_avg_usd
+FROM t
+"""
+
+PREVIOUS_AMOUNT_SQL = _CONFIRMED + f"""
+SELECT transaction_hash, from_address, "timestamp", amount_usd,
+       LAG(amount_usd) OVER ({_SENDER_TIME}) AS prev_txn_usd
+FROM t
+"""
+
+AMOUNT_DELTA_SQL = _CONFIRMED + f"""
+SELECT transaction_hash, from_address, "timestamp", amount_usd,
+       amount_usd - LAG(amount_usd) OVER ({_SENDER_TIME}) AS amount_delta_usd
+FROM t
+"""
+
+AMOUNT_RANK_SQL = _CONFIRMED + """
+SELECT transaction_hash, from_address, amount_usd,
+       CAST(ROW_NUMBER() OVER (PARTITION BY from_address ORDER BY amount_usd DESC NULLS LAST,
+                               transaction_hash ASC, "timestamp" ASC NULLS FIRST) AS INTEGER) AS txn_rank_by_amount
+FROM t
+"""
+
+AMOUNT_QUARTILE_SQL = _CONFIRMED + """
+SELECT transaction_hash, amount_usd,
+       CAST(NTILE(4) OVER (ORDER BY amount_usd ASC NULLS FIRST, transaction_hash ASC, "timestamp" ASC NULLS FIRST,
+                           from_address ASC NULLS FIRST) AS INTEGER) AS amount_quartile
+FROM t
+"""
+
+_TIE = _SENDER_TIME + ", rid ASC"
+WINDOW_METRICS_SQL = _CONFIRMED.replace("FROM txns WHERE", ", ROW_NUMBER() OVER () AS rid FROM txns WHERE") + f"""
+SELECT from_address, CAST("timestamp" AS DATE) AS trade_date, amount_usd,
+       SUM(amount_usd) OVER ({_TIE} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total_usd,
+       AVG(amount_usd) OVER ({_TIE} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_avg_usd,
+       CAST(ROW_NUMBER() OVER (PARTITION BY from_address ORDER BY amount_usd DESC NULLS LAST,
+                               transaction_hash ASC, "timestamp" ASC NULLS FIRST, rid ASC) AS INTEGER)
+         AS txn_rank_by_amount,
+       LAG(amount_usd) OVER ({_TIE}) AS prev_txn_usd,
+       amount_usd - LAG(amount_usd) OVER ({_TIE}) AS amount_delta_usd,
+       CAST(NTILE(4) OVER (ORDER BY amount_usd ASC NULLS FIRST, transaction_hash ASC, "timestamp" ASC NULLS FIRST,
+                           from_address ASC NULLS FIRST, rid ASC) AS INTEGER) AS amount_quartile
+FROM t
+"""
+
+ORDERED_OUTPUT_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY "timestamp" ASC NULLS FIRST, transaction_hash ASC, ingested_at ASC,
+                          from_address ASC NULLS FIRST, amount_usd ASC NULLS FIRST, status ASC NULLS FIRST) AS row_pos,
+       transaction_hash, "timestamp", ingested_at, from_address,
+       CASE WHEN isnan(amount_usd) THEN NULL ELSE amount_usd END AS amount_usd, status
+FROM txns
+"""

@@ -293,3 +293,31 @@ def sequential_test_from_observations(experiments: DataFrame, observations: Data
                                       looks: int = 5, alpha: float = DEFAULT_ALPHA) -> DataFrame:
     """Weekly cumulative looks built from raw observations, each tested at ``alpha / looks``."""
     return sequential_test(weekly_looks(experiments, observations, start, looks), alpha)
+
+
+# Reference SQL (DuckDB, over the experiment tables) for the reductions above.
+ARM_STATISTICS_SQL = """
+WITH o AS (
+  SELECT experiment, variant, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  FROM exp_observations WHERE variant IN ('control', 'treatment'))
+SELECT experiment, variant, COUNT(*) AS n_rows, COUNT(v) AS n_values, SUM(v) AS value_sum, AVG(v) AS value_mean,
+       var_samp(v) AS value_variance
+FROM o GROUP BY experiment, variant
+"""
+
+WEEKLY_LOOKS_SQL = """
+WITH reg AS (SELECT experiment FROM experiments WHERE metric_type = 'proportion')
+, o AS (SELECT * FROM exp_observations WHERE experiment IN (SELECT experiment FROM reg))
+, b AS (SELECT CAST(CAST(MIN(observed_at) AS DATE) AS TIMESTAMP) AS s, MAX(observed_at) AS e FROM exp_observations)
+, n AS (SELECT s, CAST(floor(date_diff('microsecond', s, e) / (7 * 86400 * 1000000.0)) AS BIGINT) + 1 AS looks FROM b)
+, lk AS (SELECT p.experiment, CAST(r.i AS INTEGER) AS observation, n.s
+         FROM (SELECT DISTINCT experiment FROM o) p, n, range(1, n.looks + 1) AS r(i))
+SELECT lk.experiment, lk.observation,
+       COUNT(o.variant) FILTER (WHERE o.variant = 'control' AND o.value = 1) AS control_successes,
+       COUNT(o.variant) FILTER (WHERE o.variant = 'control') AS n_control,
+       COUNT(o.variant) FILTER (WHERE o.variant = 'treatment' AND o.value = 1) AS treatment_successes,
+       COUNT(o.variant) FILTER (WHERE o.variant = 'treatment') AS n_treatment
+FROM lk LEFT JOIN o ON o.experiment = lk.experiment AND o.variant IN ('control', 'treatment')
+                   AND o.observed_at < lk.s + to_days(CAST(7 * lk.observation AS INTEGER))
+GROUP BY lk.experiment, lk.observation
+"""

@@ -16,14 +16,16 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import floored_ratio, growth_pct, round_half_even
+from ledgerlens.functions.numeric import cents, floored_ratio, growth_pct, mean_cents_half_even, round_half_even
 from ledgerlens.operators.aggregates import daily_active_users, daily_volume, user_totals
 from ledgerlens.operators.columns import (
     AMOUNT, CONFIRMED, FAILED, FEE, HIGH_VALUE_USD, REVIEW_MULTIPLE, STATUS, TIME, USER,
 )
 from ledgerlens.operators.filters import status_is
 from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, null_safe_join
-from ledgerlens.operators.percentiles import STANDARD_QUANTILES, approx_percentiles, exact_percentiles
+from ledgerlens.operators.percentiles import (
+    STANDARD_QUANTILES, approx_percentiles, exact_percentiles, percentiles_sql,
+)
 from ledgerlens.operators.ranking import top_share
 
 R2 = 2
@@ -65,7 +67,8 @@ def transaction_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AM
         F.count(F.lit(1)).alias("total_transactions"),
         F.count_if(ok).alias("confirmed_transactions"),
         F.coalesce(F.sum(F.when(ok, F.col("_amt"))), F.lit(0.0)).alias("_vol"),
-        F.avg(F.when(ok, F.col("_amt"))).alias("_avg"))
+        F.sum(F.when(ok, cents("_amt"))).alias("_cents"),
+        F.count(F.when(ok, F.col("_amt"))).alias("_n_amt"))
     amounts = base.where(ok).select(*by, "_amt")
     if approximate:
         dist = approx_percentiles(amounts, "_amt", by, qs)
@@ -76,7 +79,7 @@ def transaction_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AM
             round_half_even(F.lit(100.0) * F.col("confirmed_transactions")
                             / F.greatest(F.col("total_transactions"), F.lit(1)), R2).alias("success_rate_pct"),
             round_half_even("_vol", R2).alias("total_volume_usd"),
-            round_half_even("_avg", R2).alias("avg_transaction_usd")]
+            mean_cents_half_even(F.col("_cents"), F.col("_n_amt")).alias("avg_transaction_usd")]
     names = {"median": "median_transaction_usd", "p95": "p95_transaction_usd", "p99": "p99_transaction_usd"}
     for q in qs:
         cols.append(round_half_even(q, R2).alias(names.get(q, f"{q}_transaction_usd")))
@@ -107,6 +110,7 @@ def revenue_kpis(df: DataFrame, by: Sequence[str] = (), fee_col: str = FEE, amou
         F.min("day").alias("_first"), F.max("day").alias("_lastday"),
         F.count(F.lit(1)).alias("_active"),
         F.sum("volume_usd").alias("_dated"),
+        F.sum(cents("volume_usd")).alias("_dated_cents"),
         F.max("volume_usd").alias("_max"),
         F.sum(F.when(F.col("day") == F.col("_last"), F.col("volume_usd"))).alias("_lastvol"),
         F.sum(F.when(F.col("day") == F.date_sub(F.col("_last"), 7), F.col("volume_usd"))).alias("_basevol"))
@@ -122,7 +126,7 @@ def revenue_kpis(df: DataFrame, by: Sequence[str] = (), fee_col: str = FEE, amou
         round_half_even("_fees", R2).alias("total_fee_revenue_usd"),
         round_half_even("_vol", R2).alias("total_volume_usd"),
         round_half_even(floored_ratio("_fees", "_vol") * F.lit(100.0), 4).alias("fee_revenue_pct"),
-        round_half_even(F.col("_dated") / F.col("_days"), R2).alias("avg_daily_volume_usd"),
+        mean_cents_half_even(F.col("_dated_cents"), F.col("_days")).alias("avg_daily_volume_usd"),
         round_half_even("_peak", R2).alias("peak_daily_volume_usd"),
         round_half_even(wow, R2).alias("wow_volume_growth_pct"),
         F.coalesce(F.col("_days"), F.lit(0)).cast("long").alias("days_analyzed"))
@@ -169,7 +173,7 @@ def user_kpis(df: DataFrame, by: Sequence[str] = (), user_col: str = USER, amoun
     activity = per_user.groupBy(*by).agg(
         F.count(F.lit(1)).alias("_users"),
         F.avg("txn_count").alias("_avg_txn"),
-        F.avg("total_volume_usd").alias("_avg_vol"))
+        F.sum(cents("total_volume_usd")).alias("_vol_cents"))
     median = exact_percentiles(per_user.withColumn("_c", F.col("txn_count").cast("double")), "_c", by,
                                {"_median": 0.5}, rows_per_segment=rows_per_segment).drop("n")
     dau = daily_active_users(rows, by).groupBy(*by).agg(
@@ -183,7 +187,7 @@ def user_kpis(df: DataFrame, by: Sequence[str] = (), user_col: str = USER, amoun
         F.coalesce(F.col("_users"), F.lit(0)).cast("long").alias("total_unique_users"),
         round_half_even("_avg_txn", R2).alias("avg_txn_per_user"),
         round_half_even("_median", R2).alias("median_txn_per_user"),
-        round_half_even("_avg_vol", R2).alias("avg_volume_per_user_usd"),
+        mean_cents_half_even(F.col("_vol_cents"), F.col("_users")).alias("avg_volume_per_user_usd"),
         round_half_even("_avg_dau", 0).alias("avg_dau"),
         F.col("_peak_dau").cast("long").alias("peak_dau"),
         round_half_even(F.lit(100.0) * F.col("top_sum") / F.greatest(F.col("all_sum"), F.lit(1.0)), R2)
@@ -285,3 +289,179 @@ def weekly_kpi_series(df: DataFrame, start: dt.date, amount_col: str = AMOUNT, s
         "total_transactions", "success_rate_pct", "total_volume_usd",
         F.when(prev.isNotNull(), round_half_even(growth_pct(F.col("total_volume_usd"), prev), R2))
         .alias("volume_growth_pct"))
+
+
+# Reference SQL (DuckDB, over the delivered ``txns`` table) for the KPI families above.
+# Each template takes the grouping column list ("" for the whole table).
+_CLEAN = """
+WITH t AS (
+  SELECT chain, from_address, status, "timestamp" AS ts, CAST("timestamp" AS DATE) AS d,
+         CASE WHEN isnan(amount_usd) THEN NULL ELSE amount_usd END AS amt,
+         CASE WHEN isnan(gas_fee_usd) THEN NULL ELSE gas_fee_usd END AS fee
+  FROM txns)
+"""
+
+
+def _r(expr: str, digits: int) -> str:
+    return f"(round_even(({expr}) * {10 ** digits}, 0) / {10 ** digits})"
+
+
+def _sel(keys: str) -> str:
+    return f"{keys}, " if keys else ""
+
+
+def _grp(keys: str) -> str:
+    return f"GROUP BY {keys}" if keys else ""
+
+
+def transaction_kpis_sql(keys: str = "", quantiles: tuple[str, ...] = ("median", "p95", "p99")) -> str:
+    q = {"median": 0.5, "p95": 0.95, "p99": 0.99}
+    ok = "status = 'confirmed'"
+    klist = [k for k in keys.split(", ") if k]
+    on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in klist) or "TRUE"
+    ka = "".join(f"a.{k}, " for k in klist)
+    pct = ", ".join(f"{_r(f'b.{n}', 2)} AS {n}_transaction_usd" for n in quantiles)
+    dist = percentiles_sql("v", klist, "amt", {n: q[n] for n in quantiles})
+    return _CLEAN + f"""
+, v AS (SELECT {_sel(keys)}amt FROM t WHERE {ok} AND amt IS NOT NULL)
+, a AS (
+  SELECT {_sel(keys)}COUNT(*) AS total_transactions, COUNT(*) FILTER (WHERE {ok}) AS confirmed_transactions,
+         {_r(f"CAST(100 AS DOUBLE) * COUNT(*) FILTER (WHERE {ok}) / GREATEST(COUNT(*), 1)", 2)} AS success_rate_pct,
+         {_r(f"COALESCE(SUM(amt) FILTER (WHERE {ok}), 0.0)", 2)} AS total_volume_usd,
+         round_even(AVG(CAST(round(amt * 100, 0) AS BIGINT)) FILTER (WHERE {ok}), 0) / 100 AS avg_transaction_usd
+  FROM t {_grp(keys)})
+, b AS ({dist})
+SELECT {ka}a.total_transactions, a.confirmed_transactions, a.success_rate_pct, a.total_volume_usd,
+       a.avg_transaction_usd, {pct}
+FROM a LEFT JOIN b ON {on}
+"""
+
+
+CHAIN_TRANSACTION_KPIS_SQL = transaction_kpis_sql("chain")
+ACCOUNT_TRANSACTION_KPIS_SQL = transaction_kpis_sql("from_address", ("median", "p95"))
+
+
+def compliance_kpis_sql(keys: str = "") -> str:
+    hv, fl, failed = "amt >= 10000", "amt >= 50000", "status = 'failed'"
+    return _CLEAN + f"""
+SELECT {_sel(keys)}COUNT(*) FILTER (WHERE {hv}) AS high_value_transaction_count,
+       {_r(f"COALESCE(SUM(amt) FILTER (WHERE {hv}), 0.0)", 2)} AS high_value_volume_usd,
+       {_r(f"CAST(100 AS DOUBLE) * COUNT(*) FILTER (WHERE {hv}) / GREATEST(COUNT(*), 1)", 3)} AS high_value_pct_of_total,
+       COUNT(*) FILTER (WHERE {failed}) AS failed_transaction_count,
+       {_r(f"CAST(100 AS DOUBLE) * COUNT(*) FILTER (WHERE {failed}) / GREATEST(COUNT(*), 1)", 3)}
+         AS failed_transaction_rate_pct,
+       COUNT(*) FILTER (WHERE {fl}) AS flagged_for_review
+FROM t {_grp(keys)}
+"""
+
+
+COMPLIANCE_KPIS_SQL = compliance_kpis_sql()
+CHAIN_COMPLIANCE_KPIS_SQL = compliance_kpis_sql("chain")
+
+
+def revenue_kpis_sql(keys: str = "") -> str:
+    on = " AND ".join(f"x.{k} IS NOT DISTINCT FROM y.{k}" for k in keys.split(", ")) if keys else "TRUE"
+    kx = f"{', '.join('x.' + k for k in keys.split(', '))}, " if keys else ""
+    return _CLEAN + f"""
+, dv AS (SELECT {_sel(keys)}d AS day, COALESCE(SUM(amt), 0.0) AS v FROM t WHERE ts IS NOT NULL
+         {_grp(keys + (', ' if keys else '') + 'd')})
+, m AS (SELECT {_sel(keys)}MIN(day) AS a, MAX(day) AS b FROM dv {_grp(keys)})
+, s AS (SELECT {_sel(keys)}CAST(g.x AS DATE) AS day FROM m,
+        generate_series(CAST(m.a AS TIMESTAMP), CAST(m.b AS TIMESTAMP), INTERVAL 1 DAY) AS g(x))
+, f AS (SELECT {kx}x.day, COALESCE(y.v, 0.0) AS v FROM s x LEFT JOIN dv y ON {on} AND x.day = y.day)
+, st AS (SELECT {_sel(keys)}COUNT(*) AS n, SUM(CAST(round(v * 100, 0) AS BIGINT)) AS sum_cents, MAX(v) AS peak, MAX(day) AS last,
+                arg_max(v, day) AS lastv,
+                SUM(v) FILTER (WHERE day = (SELECT MAX(z.day) FROM f z {'WHERE ' + ' AND '.join(f'z.{k} IS NOT DISTINCT FROM f.{k}' for k in keys.split(', ')) if keys else ''}) - 7) AS basev
+         FROM f {_grp(keys)})
+, tot AS (SELECT {_sel(keys)}COALESCE(SUM(fee), 0.0) AS fees, COALESCE(SUM(amt), 0.0) AS vol FROM t {_grp(keys)})
+SELECT {kx}{_r('x.fees', 2)} AS total_fee_revenue_usd, {_r('x.vol', 2)} AS total_volume_usd,
+       {_r('x.fees / GREATEST(x.vol, CAST(1 AS DOUBLE)) * 100', 4)} AS fee_revenue_pct,
+       round_even(y.sum_cents / y.n, 0) / 100 AS avg_daily_volume_usd, {_r('y.peak', 2)} AS peak_daily_volume_usd,
+       CASE WHEN y.n >= 8 AND COALESCE(y.basev, 0.0) <> 0 THEN {_r('(y.lastv / y.basev - 1) * 100', 2)} END
+         AS wow_volume_growth_pct,
+       CAST(COALESCE(y.n, 0) AS BIGINT) AS days_analyzed
+FROM tot x LEFT JOIN st y ON {on}
+"""
+
+
+REVENUE_KPIS_SQL = revenue_kpis_sql()
+CHAIN_REVENUE_KPIS_SQL = revenue_kpis_sql("chain")
+
+
+def user_kpis_sql(keys: str = "") -> str:
+    part = f"PARTITION BY {keys} " if keys else ""
+    on = " AND ".join(f"a.{k} IS NOT DISTINCT FROM {{o}}.{k}" for k in keys.split(", ")) if keys else "TRUE"
+    ka = f"{', '.join('g.' + k for k in keys.split(', '))}, " if keys else ""
+    on_g = lambda o: " AND ".join(f"g.{k} IS NOT DISTINCT FROM {o}.{k}" for k in keys.split(", ")) if keys else "TRUE"
+    return _CLEAN + f"""
+, g AS (SELECT {_sel(keys)}COUNT(*) AS rows_ FROM t {_grp(keys)})
+, u AS (SELECT {_sel(keys)}from_address, COUNT(amt) AS c, COALESCE(SUM(amt), 0.0) AS v FROM t
+        WHERE from_address IS NOT NULL {_grp(_sel(keys) + 'from_address')})
+, r AS (SELECT *, ROW_NUMBER() OVER ({part}ORDER BY v DESC) AS p,
+               GREATEST(CAST(floor(COUNT(*) OVER ({part.strip()}) / 10) AS BIGINT), 1) AS k FROM u)
+, a0 AS (SELECT {_sel(keys)}COUNT(*) AS users, AVG(c) AS avg_c, AVG(CAST(round(v * 100, 0) AS BIGINT)) AS avg_vc,
+               SUM(v) AS all_v, SUM(v) FILTER (WHERE p <= k) AS top_v FROM r {_grp(keys)})
+, md AS ({percentiles_sql("u", [k for k in keys.split(", ") if k], "CAST(c AS DOUBLE)", {"med": 0.5})})
+, a AS (SELECT a0.*, md.med FROM a0 LEFT JOIN md ON {on_g("a0").replace("g.", "md.")})
+, dd AS (SELECT {_sel(keys)}d, COUNT(DISTINCT from_address) AS n FROM t WHERE ts IS NOT NULL
+         {_grp(_sel(keys) + 'd')})
+, da AS (SELECT {_sel(keys)}AVG(n) AS avg_dau, MAX(n) AS peak FROM dd {_grp(keys)})
+SELECT {ka}CAST(COALESCE(a.users, 0) AS BIGINT) AS total_unique_users, {_r('a.avg_c', 2)} AS avg_txn_per_user,
+       {_r('a.med', 2)} AS median_txn_per_user, round_even(a.avg_vc, 0) / 100 AS avg_volume_per_user_usd,
+       round_even(da.avg_dau, 0) AS avg_dau, CAST(da.peak AS BIGINT) AS peak_dau,
+       {_r('CAST(100 AS DOUBLE) * a.top_v / GREATEST(a.all_v, CAST(1 AS DOUBLE))', 2)}
+         AS power_users_top_10pct_volume_pct
+FROM g LEFT JOIN a ON {on_g('a')} LEFT JOIN da ON {on_g('da')}
+"""
+
+
+USER_KPIS_SQL = user_kpis_sql()
+CHAIN_USER_KPIS_SQL = user_kpis_sql("chain")
+
+
+def period_over_period_sql(keys: str = "") -> str:
+    kc = f"{', '.join('COALESCE(c.' + k + ', p.' + k + ') AS ' + k for k in keys.split(', '))}, " if keys else ""
+    on = " AND ".join(f"c.{k} IS NOT DISTINCT FROM p.{k}" for k in keys.split(", ")) if keys else "TRUE"
+    join = "FULL OUTER JOIN" if keys else "CROSS JOIN"
+    cond = f"ON {on}" if keys else ""
+
+    def period(lo: str, hi: str) -> str:
+        return f"""SELECT {_sel(keys)}COUNT(*) AS n,
+                   {_r("CAST(100 AS DOUBLE) * COUNT(*) FILTER (WHERE status = 'confirmed') / GREATEST(COUNT(*), 1)", 2)} AS rate,
+                   {_r("COALESCE(SUM(amt) FILTER (WHERE status = 'confirmed'), 0.0)", 2)} AS vol
+                   FROM t, w WHERE d BETWEEN {lo} AND {hi} {_grp(keys)}"""
+    growth = lambda cur, pri: f"CAST(100 AS DOUBLE) * ({cur} - {pri}) / GREATEST(abs({pri}), CAST(1 AS DOUBLE))"
+    cv, pv = "COALESCE(c.vol, 0.0)", "COALESCE(p.vol, 0.0)"
+    cn, pn = "COALESCE(c.n, 0)", "COALESCE(p.n, 0)"
+    cr, pr = "COALESCE(c.rate, 0.0)", "COALESCE(p.rate, 0.0)"
+    return _CLEAN + f"""
+, b AS (SELECT MIN(d) AS f, MAX(d) AS l FROM t)
+, w AS (SELECT CAST(f + CAST(7 * (floor((l - f + 1) / 7) - 1) AS INTEGER) AS DATE) AS cs FROM b)
+, c AS ({period('w.cs', 'w.cs + 6')})
+, p AS ({period('w.cs - 7', 'w.cs - 1')})
+SELECT {kc}{_r(f'{cv} - {pv}', 2)} AS volume_delta_usd, {_r(growth(cv, pv), 2)} AS volume_growth_pct,
+       CAST({cn} - {pn} AS BIGINT) AS transaction_count_delta,
+       {_r(growth(cn, pn), 2)} AS transaction_count_growth_pct,
+       {_r(f'{cr} - {pr}', 2)} AS success_rate_delta_pp
+FROM c {join} p {cond}
+"""
+
+
+PERIOD_OVER_PERIOD_SQL = period_over_period_sql()
+CHAIN_PERIOD_OVER_PERIOD_SQL = period_over_period_sql("chain")
+
+WEEKLY_KPI_SERIES_SQL = _CLEAN + f"""
+, b AS (SELECT MIN(d) AS f FROM t)
+, x AS (SELECT CAST(floor((t.d - b.f) / 7) AS INTEGER) + 1 AS week, status, amt FROM t, b WHERE ts IS NOT NULL)
+, g AS (SELECT week, COUNT(*) AS n, COUNT(*) FILTER (WHERE status = 'confirmed') AS c,
+               COALESCE(SUM(amt) FILTER (WHERE status = 'confirmed'), 0.0) AS v FROM x WHERE week >= 1 GROUP BY week)
+, s AS (SELECT CAST(r.w AS INTEGER) AS week FROM (SELECT MAX(week) AS m FROM g) mx, range(1, mx.m + 1) AS r(w))
+, j AS (SELECT s.week, CAST(COALESCE(g.n, 0) AS BIGINT) AS n, COALESCE(g.c, 0) AS c,
+               {_r('COALESCE(g.v, 0.0)', 2)} AS vol FROM s LEFT JOIN g ON s.week = g.week)
+SELECT j.week, CAST(b.f + 7 * (j.week - 1) AS DATE) AS week_start, j.n AS total_transactions,
+       {_r('CAST(100 AS DOUBLE) * j.c / GREATEST(j.n, 1)', 2)} AS success_rate_pct, j.vol AS total_volume_usd,
+       CASE WHEN j.week > 1 THEN
+         {_r('CAST(100 AS DOUBLE) * (j.vol - LAG(j.vol) OVER (ORDER BY j.week)) / GREATEST(abs(LAG(j.vol) OVER (ORDER BY j.week)), CAST(1 AS DOUBLE))', 2)}
+       END AS volume_growth_pct
+FROM j, b
+"""

@@ -14,11 +14,13 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.numeric import ratio_or_null, round_half_up
+from ledgerlens.functions.numeric import cents, mean_cents_half_up, ratio_or_null, round_half_up
 from ledgerlens.operators.aggregates import address_exposure, cohort_summary, daily_chain_volume, user_lifetime
 from ledgerlens.operators.columns import AMOUNT, CHAIN, HASH, TIME, TOKEN, USER, day_of
 from ledgerlens.operators.filters import confirmed, risk_tier
-from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, RangeSplit
+from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, RangeSplit, asc
+
+ROW_ID = "_row_id"
 from ledgerlens.operators.ranking import TOP_ADDRESSES, rank_within, top_by
 from ledgerlens.operators.windows import (
     AMOUNT_ORDER_ASC, AMOUNT_ORDER_DESC, TIME_ORDER, amount_quartile, amount_rank, cumulative_users,
@@ -96,11 +98,16 @@ def user_cohorts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     With ``by=["chain"]`` a sender belongs to a cohort on every chain it used.
     """
     by = list(by)
-    cohorts = cohort_summary(user_lifetime(df, by), by)
+    lifetime = user_lifetime(df, by).withColumn("_ltv_cents", cents("lifetime_volume_usd"))
+    cohorts = lifetime.groupBy(*by, "cohort_date").agg(
+        F.count(F.lit(1)).alias("new_users"),
+        F.avg("total_txns").alias("avg_txns_per_user"),
+        F.sum("_ltv_cents").alias("_ltv_cents"), F.count("_ltv_cents").alias("_ltv_n"),
+        F.sum("lifetime_volume_usd").alias("cohort_total_volume_usd"))
     out = cumulative_users(cohorts, by)
     return out.select(*by, "cohort_date", "new_users",
                       round_half_up("avg_txns_per_user", 2).alias("avg_txns"),
-                      round_half_up("avg_ltv_usd", 2).alias("avg_ltv_usd"),
+                      mean_cents_half_up(F.col("_ltv_cents"), F.col("_ltv_n")).alias("avg_ltv_usd"),
                       round_half_up("cohort_total_volume_usd", 2).alias("cohort_volume_usd"),
                       "cumulative_users")
 
@@ -111,10 +118,10 @@ USER_COHORTS_SQL = CLEAN_TXNS_SQL + """
          SUM(amount_usd) AS lifetime_volume_usd
   FROM t WHERE status = 'confirmed' GROUP BY from_address)
 , c AS (
-  SELECT cohort_date, COUNT(*) AS new_users, AVG(total_txns) AS a, AVG(lifetime_volume_usd) AS l,
-         SUM(lifetime_volume_usd) AS v
+  SELECT cohort_date, COUNT(*) AS new_users, AVG(total_txns) AS a,
+         AVG(CAST(round(lifetime_volume_usd * 100, 0) AS BIGINT)) AS l, SUM(lifetime_volume_usd) AS v
   FROM u GROUP BY cohort_date)
-SELECT cohort_date, new_users, round(a * 100, 0) / 100 AS avg_txns, round(l * 100, 0) / 100 AS avg_ltv_usd,
+SELECT cohort_date, new_users, round(a * 100, 0) / 100 AS avg_txns, round(l, 0) / 100 AS avg_ltv_usd,
        round(v * 100, 0) / 100 AS cohort_volume_usd,
        CAST(SUM(new_users) OVER (ORDER BY cohort_date ASC NULLS FIRST
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_users
@@ -127,11 +134,11 @@ CHAIN_USER_COHORTS_SQL = CLEAN_TXNS_SQL + """
          SUM(amount_usd) AS lifetime_volume_usd
   FROM t WHERE status = 'confirmed' GROUP BY chain, from_address)
 , c AS (
-  SELECT chain, cohort_date, COUNT(*) AS new_users, AVG(total_txns) AS a, AVG(lifetime_volume_usd) AS l,
-         SUM(lifetime_volume_usd) AS v
+  SELECT chain, cohort_date, COUNT(*) AS new_users, AVG(total_txns) AS a,
+         AVG(CAST(round(lifetime_volume_usd * 100, 0) AS BIGINT)) AS l, SUM(lifetime_volume_usd) AS v
   FROM u GROUP BY chain, cohort_date)
 SELECT chain, cohort_date, new_users, round(a * 100, 0) / 100 AS avg_txns,
-       round(l * 100, 0) / 100 AS avg_ltv_usd, round(v * 100, 0) / 100 AS cohort_volume_usd,
+       round(l, 0) / 100 AS avg_ltv_usd, round(v * 100, 0) / 100 AS cohort_volume_usd,
        CAST(SUM(new_users) OVER (PARTITION BY chain ORDER BY cohort_date ASC NULLS FIRST
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cumulative_users
 FROM c
@@ -179,11 +186,16 @@ def window_metrics(df: DataFrame, rows_per_segment: int = DEFAULT_ROWS_PER_SEGME
     their segment totals are counted on those rows rather than on the
     output of earlier stages.
     """
-    base = confirmed(df).select(HASH, USER, TIME, AMOUNT)
+    # Identical repeat rows are interchangeable in each order, but the three
+    # orders must agree on which copy comes first, or a copy could pair one
+    # order's figure with another copy's. A row id, fixed at the scan, breaks
+    # those ties the same way in all three.
+    base = confirmed(df).select(HASH, USER, TIME, AMOUNT).withColumn(ROW_ID, F.monotonically_increasing_id())
     n = base.count()
-    by_time = RangeSplit(base, [USER], TIME_ORDER, rows_per_segment, count=n)
-    by_amount = RangeSplit(base, [USER], AMOUNT_ORDER_DESC, rows_per_segment, count=n)
-    overall = RangeSplit(base, [], AMOUNT_ORDER_ASC, rows_per_segment, count=n)
+    tie = [asc(ROW_ID)]
+    by_time = RangeSplit(base, [USER], TIME_ORDER + tie, rows_per_segment, count=n)
+    by_amount = RangeSplit(base, [USER], AMOUNT_ORDER_DESC + tie, rows_per_segment, count=n)
+    overall = RangeSplit(base, [], AMOUNT_ORDER_ASC + tie, rows_per_segment, count=n)
     seq = sender_sequences(base, split=by_time, carry_from=base)
     ranked = amount_rank(seq, split=by_amount, carry_from=base)
     tiled = amount_quartile(ranked, split=overall, carry_from=base)

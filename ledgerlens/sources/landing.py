@@ -76,3 +76,45 @@ def split_landing(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid = typed(checked.where(F.col("reason").isNull()))
     bad = checked.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "transaction_hash", "reason")
     return valid, bad
+
+
+# Reference SQL (DuckDB, over the ``txn_landing`` table) for the landing checks above.
+_LANDING_CHECKED = r"""
+WITH r AS (
+  SELECT * FROM txn_landing QUALIFY ROW_NUMBER() OVER (PARTITION BY source_file, line_no) = 1)
+, p AS (
+  SELECT *,
+         CASE WHEN regexp_full_match("timestamp",
+                   '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?')
+              THEN TRY_CAST(regexp_replace(replace("timestamp", 'T', ' '), 'Z$', '') AS TIMESTAMP) END AS ts,
+         regexp_full_match(COALESCE(amount_usd, ''), '[0-9]+(\.[0-9]+)?') AS amount_ok,
+         COALESCE(gas_fee_usd, '') = '' OR regexp_full_match(gas_fee_usd, '[0-9]+(\.[0-9]+)?') AS fee_ok,
+         lower(trim(COALESCE(status, ''))) IN ('confirmed', 'failed', 'pending') AS status_ok
+  FROM r)
+, c AS (
+  SELECT *, CASE WHEN trim(COALESCE(transaction_hash, '')) = '' THEN 'transaction_hash'
+                 WHEN ts IS NULL THEN 'timestamp'
+                 WHEN NOT amount_ok THEN 'amount_usd'
+                 WHEN NOT fee_ok THEN 'gas_fee_usd'
+                 WHEN NOT status_ok THEN 'status' END AS reason
+  FROM p)
+"""
+
+PARSE_TIMESTAMP_SQL = _LANDING_CHECKED + """
+SELECT source_file, line_no, "timestamp" AS timestamp_text, ts AS parsed FROM c
+"""
+
+QUARANTINE_LANDING_SQL = _LANDING_CHECKED + """
+SELECT source_file, line_no, transaction_hash, reason FROM c WHERE reason IS NOT NULL
+"""
+
+INGEST_LANDING_SQL = _LANDING_CHECKED + """
+SELECT source_file, line_no, trim(transaction_hash) AS transaction_hash,
+       NULLIF(from_address, '') AS from_address, NULLIF(to_address, '') AS to_address,
+       NULLIF(chain, '') AS chain, NULLIF(token_symbol, '') AS token_symbol,
+       CAST(amount_usd AS DOUBLE) AS amount_usd, CAST(NULLIF(gas_fee_usd, '') AS DOUBLE) AS gas_fee_usd,
+       NULLIF(tx_type, '') AS tx_type, lower(trim(status)) AS status, ts AS "timestamp",
+       CAST(year(ts) AS INTEGER) AS year, CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       received_at AS ingested_at
+FROM c WHERE reason IS NULL
+"""

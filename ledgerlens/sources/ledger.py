@@ -69,3 +69,13 @@ def read_persisted(spark: SparkSession, path: str) -> DataFrame:
 def adhoc_sql(spark: SparkSession, query: str) -> DataFrame:
     """Run caller-supplied SQL (CTEs included) against the loaded ``transactions`` view."""
     return spark.sql(query)
+
+
+# Reference SQL (DuckDB, over the delivered ``txns`` table): the loaded analytics table.
+LOAD_TRANSACTIONS_SQL = """
+SELECT transaction_hash, from_address, to_address, chain, token_symbol,
+       CASE WHEN isnan(amount_usd) THEN NULL ELSE amount_usd END AS amount_usd,
+       CASE WHEN isnan(gas_fee_usd) THEN NULL ELSE gas_fee_usd END AS gas_fee_usd,
+       tx_type, status, "timestamp", year, month, day
+FROM txns
+"""
