@@ -350,6 +350,11 @@ def chain_user_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kpis.user_kpis(_txns(spark, tables_dir), by=[CHAIN])
 
 
+def all_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four KPI families of the whole ledger as one record of structs."""
+    return kpis.all_kpis(_txns(spark, tables_dir))
+
+
 def _weeks(txns: DataFrame):
     weeks = ledger_weeks(txns)
     if weeks is None:

@@ -45,9 +45,154 @@ def _failed_flag(df: DataFrame, status_col: str) -> Column:
     return status_is(FAILED, status_col) if status_col in df.columns else F.lit(False)
 
 
-def _groups(df: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per group present in ``df`` (one row in all for no grouping)."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows")).drop("_rows")
+def _roles(df: DataFrame, by: Sequence[str], amount_col: str, status_col: str, fee_col: str, user_col: str,
+           timestamp_col: str) -> DataFrame:
+    """The columns the families read, under fixed names; missing status and fee follow the stated rules."""
+    fee = F.col(fee_col) if fee_col in df.columns else F.lit(0.0)
+    user = F.col(user_col) if user_col in df.columns else F.lit(None).cast("string")
+    return df.select(*by, F.col(amount_col).alias("_amt"), _confirmed_flag(df, status_col).alias("_ok"),
+                     _failed_flag(df, status_col).alias("_bad"), fee.alias("_fee"), user.alias("_user"),
+                     F.to_date(F.col(timestamp_col)).alias("_day"))
+
+
+def group_totals(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMOUNT, status_col: str = STATUS,
+                 fee_col: str = FEE, user_col: str = USER, timestamp_col: str = TIME,
+                 high_value_threshold: float = HIGH_VALUE_USD) -> DataFrame:
+    """Every group-level count and sum of the KPI families, in one aggregation.
+
+    The families read this same frame, so when they are combined Spark
+    computes it once and reuses the exchange.
+    """
+    by = list(by)
+    r = _roles(df, by, amount_col, status_col, fee_col, user_col, timestamp_col)
+    amt, ok = F.col("_amt"), F.col("_ok")
+    hv = F.coalesce(amt >= F.lit(high_value_threshold), F.lit(False))
+    flagged = F.coalesce(amt >= F.lit(high_value_threshold * REVIEW_MULTIPLE), F.lit(False))
+    return r.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(ok).alias("_conf"),
+        F.coalesce(F.sum(F.when(ok, amt)), F.lit(0.0)).alias("_conf_vol"),
+        F.sum(F.when(ok, cents(amt))).alias("_conf_cents"),
+        F.count(F.when(ok, amt)).alias("_conf_n"),
+        F.coalesce(F.sum("_fee"), F.lit(0.0)).alias("_fees"),
+        F.coalesce(F.sum(amt), F.lit(0.0)).alias("_vol"),
+        F.count_if(hv).alias("_hv"),
+        F.coalesce(F.sum(F.when(hv, amt)), F.lit(0.0)).alias("_hv_vol"),
+        F.count_if(F.col("_bad")).alias("_failed"),
+        F.count_if(flagged).alias("_flagged"))
+
+
+def sender_days(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMOUNT, status_col: str = STATUS,
+                fee_col: str = FEE, user_col: str = USER, timestamp_col: str = TIME) -> DataFrame:
+    """Rows collapsed to one per group, day and sender (nulls included): count and sum of amounts.
+
+    Daily volume, daily active senders and per-sender totals all derive from
+    this grain, which a hot wallet reaches after map-side partial aggregation.
+    """
+    by = list(by)
+    r = _roles(df, by, amount_col, status_col, fee_col, user_col, timestamp_col)
+    return r.groupBy(*by, "_day", "_user").agg(F.count("_amt").alias("_c"), F.sum("_amt").alias("_s"))
+
+
+TXN_NAMES = {"median": "median_transaction_usd", "p95": "p95_transaction_usd", "p99": "p99_transaction_usd"}
+
+
+def _transaction_columns(qs: Mapping[str, float]) -> list[Column]:
+    cols = [F.col("_n").alias("total_transactions"), F.col("_conf").alias("confirmed_transactions"),
+            round_half_even(F.lit(100.0) * F.col("_conf") / F.greatest(F.col("_n"), F.lit(1)), R2)
+            .alias("success_rate_pct"),
+            round_half_even("_conf_vol", R2).alias("total_volume_usd"),
+            mean_cents_half_even(F.col("_conf_cents"), F.col("_conf_n")).alias("avg_transaction_usd")]
+    return cols + [round_half_even(q, R2).alias(TXN_NAMES.get(q, f"{q}_transaction_usd")) for q in qs]
+
+
+def _revenue_columns() -> list[Column]:
+    wow = F.when(F.col("_base") != 0, (F.col("_lastvol") / F.col("_base") - F.lit(1.0)) * F.lit(100.0))
+    return [round_half_even("_fees", R2).alias("total_fee_revenue_usd"),
+            round_half_even("_vol", R2).alias("total_volume_usd"),
+            round_half_even(floored_ratio("_fees", "_vol") * F.lit(100.0), 4).alias("fee_revenue_pct"),
+            mean_cents_half_even(F.col("_dated_cents"), F.col("_days")).alias("avg_daily_volume_usd"),
+            round_half_even("_peak", R2).alias("peak_daily_volume_usd"),
+            round_half_even(wow, R2).alias("wow_volume_growth_pct"),
+            F.coalesce(F.col("_days"), F.lit(0)).cast("long").alias("days_analyzed")]
+
+
+def _compliance_columns() -> list[Column]:
+    n = F.greatest(F.col("_n"), F.lit(1))
+    return [F.col("_hv").alias("high_value_transaction_count"),
+            round_half_even("_hv_vol", R2).alias("high_value_volume_usd"),
+            round_half_even(F.lit(100.0) * F.col("_hv") / n, 3).alias("high_value_pct_of_total"),
+            F.col("_failed").alias("failed_transaction_count"),
+            round_half_even(F.lit(100.0) * F.col("_failed") / n, 3).alias("failed_transaction_rate_pct"),
+            F.col("_flagged").alias("flagged_for_review")]
+
+
+def _user_columns() -> list[Column]:
+    return [F.coalesce(F.col("_users"), F.lit(0)).cast("long").alias("total_unique_users"),
+            round_half_even("_avg_txn", R2).alias("avg_txn_per_user"),
+            round_half_even("_median", R2).alias("median_txn_per_user"),
+            mean_cents_half_even(F.col("_vol_cents"), F.col("_users")).alias("avg_volume_per_user_usd"),
+            round_half_even("_avg_dau", 0).alias("avg_dau"),
+            F.col("_peak_dau").cast("long").alias("peak_dau"),
+            round_half_even(F.lit(100.0) * F.col("top_sum") / F.greatest(F.col("all_sum"), F.lit(1.0)), R2)
+            .alias("power_users_top_10pct_volume_pct")]
+
+
+def _distribution(df: DataFrame, by: list[str], amount_col: str, status_col: str, qs: Mapping[str, float],
+                  approximate: bool, rows_per_segment: int) -> DataFrame:
+    amounts = df.where(_confirmed_flag(df, status_col)).select(*by, F.col(amount_col).alias("_amt"))
+    if approximate:
+        return approx_percentiles(amounts, "_amt", by, qs).drop("n")
+    return exact_percentiles(amounts, "_amt", by, qs, rows_per_segment=rows_per_segment).drop("n")
+
+
+def _daily(grain: DataFrame, by: list[str]) -> DataFrame:
+    """Per group and dated day: volume of all rows and distinct non-null senders."""
+    return (grain.where(F.col("_day").isNotNull())
+            .groupBy(*by, F.col("_day").alias("day"))
+            .agg(F.coalesce(F.sum("_s"), F.lit(0.0)).alias("volume_usd"), F.count("_user").alias("active_users")))
+
+
+def _daily_stats(daily: DataFrame, by: list[str]) -> DataFrame:
+    """Span, mean, peak and week-over-week inputs of each group's gap-filled daily volume, and DAU."""
+    d = daily.withColumn("_last", F.max("day").over(Window.partitionBy(*by)))
+    stats = d.groupBy(*by).agg(
+        F.min("day").alias("_first"), F.max("day").alias("_lastday"),
+        F.count(F.lit(1)).alias("_active"),
+        F.sum(cents("volume_usd")).alias("_dated_cents"),
+        F.max("volume_usd").alias("_max"),
+        F.sum(F.when(F.col("day") == F.col("_last"), F.col("volume_usd"))).alias("_lastvol"),
+        F.sum(F.when(F.col("day") == F.date_sub(F.col("_last"), 7), F.col("volume_usd"))).alias("_basevol"),
+        F.avg("active_users").alias("_avg_dau"), F.max("active_users").alias("_peak_dau"))
+    n_days = (F.datediff("_lastday", "_first") + F.lit(1)).cast("long")
+    return (stats.withColumn("_days", n_days)
+                 .withColumn("_peak", F.when(F.col("_days") > F.col("_active"), F.greatest("_max", F.lit(0.0)))
+                                       .otherwise(F.col("_max")))
+                 .withColumn("_base", F.when(F.col("_days") >= 8, F.coalesce("_basevol", F.lit(0.0)))))
+
+
+def _user_stats(grain: DataFrame, by: list[str], rows_per_segment: int) -> DataFrame:
+    """Per group: sender count, mean and median activity, cent total and the top-tenth share."""
+    per_user = (grain.where(F.col("_user").isNotNull())
+                .groupBy(*by, "_user")
+                .agg(F.sum("_c").alias("txn_count"), F.coalesce(F.sum("_s"), F.lit(0.0)).alias("total_volume_usd")))
+    activity = per_user.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("_users"),
+        F.avg("txn_count").alias("_avg_txn"),
+        F.sum(cents("total_volume_usd")).alias("_vol_cents"))
+    median = exact_percentiles(per_user.withColumn("_cnt", F.col("txn_count").cast("double")), "_cnt", by,
+                               {"_median": 0.5}, rows_per_segment=rows_per_segment).drop("n")
+    share = top_share(per_user, "total_volume_usd", by, rows_per_segment=rows_per_segment)
+    out = activity
+    for part in (median, share):
+        out = null_safe_join(out, part, by, broadcast_right=False)
+    return out
+
+
+def _join_all(base: DataFrame, parts: list[DataFrame], by: list[str]) -> DataFrame:
+    for part in parts:
+        base = null_safe_join(base, part, by, broadcast_right=False)
+    return base
 
 
 def transaction_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMOUNT,
@@ -61,31 +206,12 @@ def transaction_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AM
     """
     by = list(by)
     qs = dict(STANDARD_QUANTILES if quantiles is None else quantiles)
-    base = df.select(*by, F.col(amount_col).alias("_amt"), _confirmed_flag(df, status_col).alias("_ok"))
-    ok = F.col("_ok")
-    counts = base.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("total_transactions"),
-        F.count_if(ok).alias("confirmed_transactions"),
-        F.coalesce(F.sum(F.when(ok, F.col("_amt"))), F.lit(0.0)).alias("_vol"),
-        F.sum(F.when(ok, cents("_amt"))).alias("_cents"),
-        F.count(F.when(ok, F.col("_amt"))).alias("_n_amt"))
-    amounts = base.where(ok).select(*by, "_amt")
-    if approximate:
-        dist = approx_percentiles(amounts, "_amt", by, qs)
-    else:
-        dist = exact_percentiles(amounts, "_amt", by, qs, rows_per_segment=rows_per_segment)
-    joined = null_safe_join(counts, dist.drop("n"), by, broadcast_right=False)
-    cols = [*by, "total_transactions", "confirmed_transactions",
-            round_half_even(F.lit(100.0) * F.col("confirmed_transactions")
-                            / F.greatest(F.col("total_transactions"), F.lit(1)), R2).alias("success_rate_pct"),
-            round_half_even("_vol", R2).alias("total_volume_usd"),
-            mean_cents_half_even(F.col("_cents"), F.col("_n_amt")).alias("avg_transaction_usd")]
-    names = {"median": "median_transaction_usd", "p95": "p95_transaction_usd", "p99": "p99_transaction_usd"}
-    for q in qs:
-        cols.append(round_half_even(q, R2).alias(names.get(q, f"{q}_transaction_usd")))
+    totals = group_totals(df, by, amount_col=amount_col, status_col=status_col)
+    dist = _distribution(df, by, amount_col, status_col, qs, approximate, rows_per_segment)
+    cols = [*by, *_transaction_columns(qs)]
     if with_clock:
         cols.append(_clock(as_of).alias("computed_at"))
-    return joined.select(*cols)
+    return _join_all(totals, [dist], by).select(*cols)
 
 
 def revenue_kpis(df: DataFrame, by: Sequence[str] = (), fee_col: str = FEE, amount_col: str = AMOUNT,
@@ -99,37 +225,9 @@ def revenue_kpis(df: DataFrame, by: Sequence[str] = (), fee_col: str = FEE, amou
     the date seven days earlier; null under 8 dates or on a zero base.
     """
     by = list(by)
-    fee = F.col(fee_col) if fee_col in df.columns else F.lit(0.0)
-    totals = df.groupBy(*by).agg(
-        F.coalesce(F.sum(fee), F.lit(0.0)).alias("_fees"),
-        F.coalesce(F.sum(amount_col), F.lit(0.0)).alias("_vol"))
-    days = daily_volume(df.select(*by, F.col(amount_col).alias(AMOUNT), F.col(timestamp_col).alias(TIME)), by)
-    span = Window.partitionBy(*by)
-    d = days.withColumn("_last", F.max("day").over(span))
-    stats = d.groupBy(*by).agg(
-        F.min("day").alias("_first"), F.max("day").alias("_lastday"),
-        F.count(F.lit(1)).alias("_active"),
-        F.sum("volume_usd").alias("_dated"),
-        F.sum(cents("volume_usd")).alias("_dated_cents"),
-        F.max("volume_usd").alias("_max"),
-        F.sum(F.when(F.col("day") == F.col("_last"), F.col("volume_usd"))).alias("_lastvol"),
-        F.sum(F.when(F.col("day") == F.date_sub(F.col("_last"), 7), F.col("volume_usd"))).alias("_basevol"))
-    n_days = (F.datediff("_lastday", "_first") + F.lit(1)).cast("long")
-    stats = (stats.withColumn("_days", n_days)
-                  .withColumn("_peak", F.when(F.col("_days") > F.col("_active"), F.greatest("_max", F.lit(0.0)))
-                                        .otherwise(F.col("_max")))
-                  .withColumn("_base", F.when(F.col("_days") >= 8, F.coalesce("_basevol", F.lit(0.0)))))
-    j = null_safe_join(totals, stats, by, broadcast_right=False)
-    wow = F.when(F.col("_base") != 0, (F.col("_lastvol") / F.col("_base") - F.lit(1.0)) * F.lit(100.0))
-    return j.select(
-        *by,
-        round_half_even("_fees", R2).alias("total_fee_revenue_usd"),
-        round_half_even("_vol", R2).alias("total_volume_usd"),
-        round_half_even(floored_ratio("_fees", "_vol") * F.lit(100.0), 4).alias("fee_revenue_pct"),
-        mean_cents_half_even(F.col("_dated_cents"), F.col("_days")).alias("avg_daily_volume_usd"),
-        round_half_even("_peak", R2).alias("peak_daily_volume_usd"),
-        round_half_even(wow, R2).alias("wow_volume_growth_pct"),
-        F.coalesce(F.col("_days"), F.lit(0)).cast("long").alias("days_analyzed"))
+    totals = group_totals(df, by, amount_col=amount_col, fee_col=fee_col, timestamp_col=timestamp_col)
+    grain = sender_days(df, by, amount_col=amount_col, fee_col=fee_col, timestamp_col=timestamp_col)
+    return _join_all(totals, [_daily_stats(_daily(grain, by), by)], by).select(*by, *_revenue_columns())
 
 
 def compliance_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMOUNT, status_col: str = STATUS,
@@ -139,24 +237,8 @@ def compliance_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMO
     ``high_value_pct_of_total`` is a share of rows, not of volume.
     """
     by = list(by)
-    amt = F.col(amount_col)
-    hv = F.coalesce(amt >= F.lit(high_value_threshold), F.lit(False))
-    flagged = F.coalesce(amt >= F.lit(high_value_threshold * REVIEW_MULTIPLE), F.lit(False))
-    failed = _failed_flag(df, status_col)
-    agg = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.count_if(hv).alias("high_value_transaction_count"),
-        F.coalesce(F.sum(F.when(hv, amt)), F.lit(0.0)).alias("_hvvol"),
-        F.count_if(failed).alias("failed_transaction_count"),
-        F.count_if(flagged).alias("flagged_for_review"))
-    n = F.greatest(F.col("_n"), F.lit(1))
-    return agg.select(
-        *by, "high_value_transaction_count",
-        round_half_even("_hvvol", R2).alias("high_value_volume_usd"),
-        round_half_even(F.lit(100.0) * F.col("high_value_transaction_count") / n, 3).alias("high_value_pct_of_total"),
-        "failed_transaction_count",
-        round_half_even(F.lit(100.0) * F.col("failed_transaction_count") / n, 3).alias("failed_transaction_rate_pct"),
-        "flagged_for_review")
+    t = group_totals(df, by, amount_col=amount_col, status_col=status_col, high_value_threshold=high_value_threshold)
+    return t.select(*by, *_compliance_columns())
 
 
 def user_kpis(df: DataFrame, by: Sequence[str] = (), user_col: str = USER, amount_col: str = AMOUNT,
@@ -167,49 +249,34 @@ def user_kpis(df: DataFrame, by: Sequence[str] = (), user_col: str = USER, amoun
     zero counts and null statistics.
     """
     by = list(by)
-    rows = df.select(*by, F.col(user_col).alias(USER), F.col(amount_col).alias(AMOUNT),
-                     F.col(timestamp_col).alias(TIME))
-    per_user = user_totals(rows, by)
-    activity = per_user.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("_users"),
-        F.avg("txn_count").alias("_avg_txn"),
-        F.sum(cents("total_volume_usd")).alias("_vol_cents"))
-    median = exact_percentiles(per_user.withColumn("_c", F.col("txn_count").cast("double")), "_c", by,
-                               {"_median": 0.5}, rows_per_segment=rows_per_segment).drop("n")
-    dau = daily_active_users(rows, by).groupBy(*by).agg(
-        F.avg("active_users").alias("_avg_dau"), F.max("active_users").alias("_peak_dau"))
-    share = top_share(per_user, "total_volume_usd", by, rows_per_segment=rows_per_segment)
-    j = _groups(rows, by)
-    for part in (activity, median, dau, share):
-        j = null_safe_join(j, part, by, broadcast_right=False)
-    return j.select(
-        *by,
-        F.coalesce(F.col("_users"), F.lit(0)).cast("long").alias("total_unique_users"),
-        round_half_even("_avg_txn", R2).alias("avg_txn_per_user"),
-        round_half_even("_median", R2).alias("median_txn_per_user"),
-        mean_cents_half_even(F.col("_vol_cents"), F.col("_users")).alias("avg_volume_per_user_usd"),
-        round_half_even("_avg_dau", 0).alias("avg_dau"),
-        F.col("_peak_dau").cast("long").alias("peak_dau"),
-        round_half_even(F.lit(100.0) * F.col("top_sum") / F.greatest(F.col("all_sum"), F.lit(1.0)), R2)
-        .alias("power_users_top_10pct_volume_pct"))
+    grain = sender_days(df, by, amount_col=amount_col, user_col=user_col, timestamp_col=timestamp_col)
+    groups = group_totals(df, by, amount_col=amount_col, user_col=user_col, timestamp_col=timestamp_col).select(*by)
+    parts = [_user_stats(grain, by, rows_per_segment), _daily_stats(_daily(grain, by), by)]
+    return _join_all(groups, parts, by).select(*by, *_user_columns())
 
 
 def all_kpis(df: DataFrame, by: Sequence[str] = (), as_of: dt.datetime | None = None,
              rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
-    """The four families as structs ``transaction``, ``revenue``, ``compliance``, ``users`` per group."""
+    """The four families as structs ``transaction``, ``revenue``, ``compliance``, ``users`` per group.
+
+    One group-level aggregation, one day-and-sender pre-aggregation and one
+    distribution pass feed all four families, which are then projected from
+    a single joined row per group.
+    """
     by = list(by)
-    fams = {
-        "transaction": transaction_kpis(df, by, as_of=as_of, rows_per_segment=rows_per_segment),
-        "revenue": revenue_kpis(df, by),
-        "compliance": compliance_kpis(df, by),
-        "users": user_kpis(df, by, rows_per_segment=rows_per_segment),
-    }
-    out = None
-    for name, fam in fams.items():
-        packed = fam.select(*by, F.struct(*[c for c in fam.columns if c not in by]).alias(name))
-        out = packed if out is None else null_safe_join(out, packed, by, how="full" if by else "left",
-                                                        broadcast_right=False)
-    return out.withColumn("report_generated_at", _clock(as_of))
+    qs = dict(STANDARD_QUANTILES)
+    totals = group_totals(df, by)
+    grain = sender_days(df, by)
+    parts = [_distribution(df, by, AMOUNT, STATUS, qs, False, rows_per_segment),
+             _daily_stats(_daily(grain, by), by), _user_stats(grain, by, rows_per_segment)]
+    j = _join_all(totals, parts, by)
+    return j.select(
+        *by,
+        F.struct(*_transaction_columns(qs), _clock(as_of).alias("computed_at")).alias("transaction"),
+        F.struct(*_revenue_columns()).alias("revenue"),
+        F.struct(*_compliance_columns()).alias("compliance"),
+        F.struct(*_user_columns()).alias("users"),
+        _clock(as_of).alias("report_generated_at"))
 
 
 def _period_totals(df: DataFrame, by: Sequence[str], start: dt.date, end: dt.date,
@@ -260,6 +327,24 @@ def period_over_period(df: DataFrame, current: tuple[dt.date, dt.date], prior: t
         round_half_even(zd["cur_rate"] - zd["pri_rate"], R2).alias("success_rate_delta_pp"))
 
 
+def period_changes(current: Column, prior: Column) -> list[Column]:
+    """Changes between two transaction-KPI records (structs), from their rounded figures.
+
+    A missing record counts as zero rows, rate 0 and volume 0.
+    """
+    cv = F.coalesce(current["total_volume_usd"], F.lit(0.0))
+    pv = F.coalesce(prior["total_volume_usd"], F.lit(0.0))
+    cn = F.coalesce(current["total_transactions"], F.lit(0))
+    pn = F.coalesce(prior["total_transactions"], F.lit(0))
+    cr = F.coalesce(current["success_rate_pct"], F.lit(0.0))
+    pr = F.coalesce(prior["success_rate_pct"], F.lit(0.0))
+    return [round_half_even(cv - pv, R2).alias("volume_delta_usd"),
+            round_half_even(growth_pct(cv, pv), R2).alias("volume_growth_pct"),
+            (cn - pn).cast("long").alias("transaction_count_delta"),
+            round_half_even(growth_pct(cn, pn), R2).alias("transaction_count_growth_pct"),
+            round_half_even(cr - pr, R2).alias("success_rate_delta_pp")]
+
+
 def weekly_kpi_series(df: DataFrame, start: dt.date, amount_col: str = AMOUNT, status_col: str = STATUS) -> DataFrame:
     """Transaction KPIs per seven-day week from ``start`` with the volume change against the week before.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.text import grouped, money, percent, signed
 from ledgerlens.operators.aggregates import report_period
 from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, null_safe_join
-from ledgerlens.plans.kpis import _clock, all_kpis, period_over_period, transaction_kpis
+from ledgerlens.plans.kpis import _clock, all_kpis, period_changes, transaction_kpis
 
 DEFAULT_TITLE = "Weekly Ledger KPI Report"
 DEFAULT_AUTHOR = "Ledger Analytics"
@@ -41,16 +41,22 @@ def kpi_report(df: DataFrame, current: tuple[dt.date, dt.date] | None = None,
     rep = null_safe_join(kpis, period, by, broadcast_right=False)
     has_pop = prior is not None and current is not None
     if has_pop:
-        pop = period_over_period(df, current, prior, by)
-        cur_k = transaction_kpis(df.where((day >= F.lit(current[0])) & (day <= F.lit(current[1]))), by,
-                                 with_clock=False, rows_per_segment=rows_per_segment)
-        pri_k = transaction_kpis(df.where((day >= F.lit(prior[0])) & (day <= F.lit(prior[1]))), by,
-                                 with_clock=False, rows_per_segment=rows_per_segment)
-        pack = lambda f, name: f.select(*by, F.struct(*[c for c in f.columns if c not in by]).alias(name))
-        pop = pop.select(*by, F.struct(*[c for c in pop.columns if c not in by]).alias("_changes"))
-        for part in (pack(cur_k, "current_period"), pack(pri_k, "prior_period")):
-            pop = null_safe_join(pop, part, by, broadcast_right=False)
-        pop = pop.select(*by, F.struct("_changes.*", "current_period", "prior_period").alias("period_over_period"))
+        # Both periods' transaction KPIs come from one pass grouped by period;
+        # the changes are derived from those same rounded figures.
+        period = (F.when((day >= F.lit(current[0])) & (day <= F.lit(current[1])), F.lit("current"))
+                   .when((day >= F.lit(prior[0])) & (day <= F.lit(prior[1])), F.lit("prior")))
+        tagged = df.withColumn("_period", period).where(F.col("_period").isNotNull())
+        both = transaction_kpis(tagged, [*by, "_period"], with_clock=False, rows_per_segment=rows_per_segment)
+        fields = [c for c in both.columns if c not in (*by, "_period")]
+        packed = both.select(*by, "_period", F.struct(*fields).alias("_k"))
+        cur_k = packed.where(F.col("_period") == "current").select(*by, F.col("_k").alias("current_period"))
+        pri_k = packed.where(F.col("_period") == "prior").select(*by, F.col("_k").alias("prior_period"))
+        keys = _groups_of(df, by)
+        pop = null_safe_join(null_safe_join(keys, cur_k, by, broadcast_right=False), pri_k, by,
+                             broadcast_right=False)
+        pop = pop.where(F.col("current_period").isNotNull() | F.col("prior_period").isNotNull())
+        pop = pop.select(*by, F.struct(*period_changes(F.col("current_period"), F.col("prior_period")),
+                                       "current_period", "prior_period").alias("period_over_period"))
         rep = null_safe_join(rep, pop, by, broadcast_right=False)
     else:
         rep = rep.withColumn("period_over_period", F.lit(None).cast(
@@ -66,6 +72,10 @@ def kpi_report(df: DataFrame, current: tuple[dt.date, dt.date] | None = None,
     return out.withColumn("narrative", narrative(F.col("kpis"), F.col("period_over_period")))
 
 
+def _groups_of(df: DataFrame, by: list[str]) -> DataFrame:
+    return df.select(*by).distinct() if by else df.sparkSession.range(1).select()
+
+
 def narrative(kpis: Column, pop: Column) -> Column:
     """Two to four summary sentences; the high-value and comparison sentences appear only when they apply."""
     txn, rev, comp = kpis["transaction"], kpis["revenue"], kpis["compliance"]
