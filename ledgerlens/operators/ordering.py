@@ -115,18 +115,36 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+# Boundaries per comparison tree: trees up to this size compile to compact
+# code; two levels of trees give up to TREE_SIZE * (TREE_SIZE + 1) segments.
+TREE_SIZE = 255
+
+
+def _tree(key: Column, bound_at, lo: int, hi: int) -> Column:
+    """Number of boundaries ``bound_at(i)`` (sorted, ``lo <= i < hi``) at or below ``key``, plus ``lo``."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(key < bound_at(mid), _tree(key, bound_at, lo, mid)).otherwise(_tree(key, bound_at, mid + 1, hi))
+
+
 class RangeSplit:
     """Frozen range boundaries over ``(by..., order...)`` drawn from a sample of ``df``.
 
     ``assign(frame)`` adds the segment id to any frame holding the key columns,
-    so one split can serve several stages built on the same rows.
+    so one split can serve several stages built on the same rows. The segment
+    is found by a balanced tree of comparisons against literal boundaries,
+    compiled with the rest of the stage; above ``tree_size`` boundaries a
+    first tree picks a cell and a broadcast table of at most ``tree_size``
+    boundaries per cell finishes the search.
     """
 
     def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[SortKey],
                  rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT, count: int | None = None,
-                 oversample: int = 20, seed: int = 7):
+                 oversample: int = 20, seed: int = 7, tree_size: int = TREE_SIZE):
         self.by = list(by)
         self.order = list(order)
+        self.tree_size = tree_size
         types = {f.name: f.dataType for f in df.schema.fields}
         self._by_types = [types[c] for c in self.by]
         fields: list[Column] = []
@@ -136,12 +154,15 @@ class RangeSplit:
             fields += _comparable(k, types[k.column])
         self._key = F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
         self.count = df.count() if count is None else count
-        segments = max(1, math.ceil(self.count / max(1, rows_per_segment)))
+        max_segments = tree_size * (tree_size + 1) + 1
+        segments = min(max_segments, max(1, math.ceil(self.count / max(1, rows_per_segment))))
         self.bounds: list[tuple] = []
         key_type = df.select(self._key.alias("k")).schema["k"].dataType
+        self._key_type = key_type
         self._field_types = [f.dataType for f in key_type.fields]
         if segments > 1:
-            fraction = min(1.0, oversample * segments / max(1, self.count))
+            per_segment = max(2, min(oversample, 2_000_000 // segments))
+            fraction = min(1.0, per_segment * segments / max(1, self.count))
             sample = [r["k"] for r in df.select(self._key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()]
             picks: list[tuple] = []
             for i in range(1, segments):
@@ -157,29 +178,35 @@ class RangeSplit:
     def segments(self) -> int:
         return len(self.bounds) + 1
 
-    def segment_of(self) -> Column:
-        """Number of boundaries at or below the row's key: a binary search in the JVM."""
+    def _literal(self, b: tuple) -> Column:
+        return F.struct(*[_literal(v, t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, self._field_types))])
+
+    def assign(self, frame: DataFrame) -> DataFrame:
         m = len(self.bounds)
         if m == 0:
-            return F.lit(0)
-        arr = F.array(*[
-            F.struct(*[_literal(v, t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, self._field_types))])
-            for b in self.bounds
-        ])
+            return frame.withColumn(SEG, F.lit(0))
         key = self._key
-
-        def step(acc: Column, _i: Column) -> Column:
-            mid = ((acc["lo"] + acc["hi"]) / F.lit(2)).cast("int")
-            go_right = F.element_at(arr, mid + F.lit(1)) <= key
-            return (F.when(acc["lo"] >= acc["hi"], acc)
-                    .when(go_right, F.struct((mid + F.lit(1)).alias("lo"), acc["hi"].alias("hi")))
-                    .otherwise(F.struct(acc["lo"].alias("lo"), mid.alias("hi"))))
-
-        start = F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi"))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(m.bit_length() + 1)), start, step)["lo"]
-
-    def assign(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumn(SEG, self.segment_of())
+        if m <= self.tree_size:
+            return frame.withColumn(SEG, _tree(key, lambda i: self._literal(self.bounds[i]), 0, m))
+        # Two levels: every (f + 1)-th boundary is a cell boundary; each cell
+        # holds the f boundaries before its upper cell boundary.
+        f = self.tree_size
+        coarse = [self.bounds[j] for j in range(f, m, f + 1)]
+        cells = []
+        for c in range(len(coarse) + 1):
+            chunk = self.bounds[c * (f + 1): c * (f + 1) + f]
+            filler = chunk[-1] if chunk else self.bounds[max(0, c * (f + 1) - 1)]
+            cells.append((c, [*chunk, *([filler] * (f - len(chunk)))], len(chunk)))
+        schema = T.StructType([T.StructField("_cell", T.IntegerType()),
+                               T.StructField("_fine", T.ArrayType(self._key_type)),
+                               T.StructField("_fine_n", T.IntegerType())])
+        table = self._spark.createDataFrame(cells, schema)
+        with_cell = frame.withColumn("_cell", _tree(key, lambda i: self._literal(coarse[i]), 0, len(coarse)))
+        # One row per cell, at most TREE_SIZE + 1 cells of TREE_SIZE boundaries.
+        joined = with_cell.join(F.broadcast(table), "_cell")
+        fine = _tree(key, lambda i: F.element_at(F.col("_fine"), i + 1), 0, f)
+        seg = F.col("_cell") * F.lit(f + 1) + F.least(fine, F.col("_fine_n"))
+        return joined.withColumn(SEG, seg).drop("_cell", "_fine", "_fine_n")
 
     def split_groups(self) -> DataFrame | None:
         """Groups that may span several segments: those named by a boundary (bounded by their count)."""

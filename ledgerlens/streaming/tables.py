@@ -22,16 +22,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+# Largest batch whose keys are broadcast to probe the stored table.
+BROADCAST_KEYS = 2_000_000
+
+
+def append_new(rows: DataFrame, path: str, key: Sequence[str], broadcast_keys: int = BROADCAST_KEYS) -> None:
     """Append the rows whose ``key`` is not yet stored at ``path``.
 
     Appending the same rows again adds nothing, so a replayed batch is harmless.
+    When the batch has at most ``broadcast_keys`` keys they are broadcast and
+    the stored keys are probed where they lie, so the stored table is scanned
+    but never shuffled; larger batches use a shuffled anti-join.
     """
     spark = rows.sparkSession
-    fresh = rows.dropDuplicates(list(key))
+    key = list(key)
+    fresh = rows.dropDuplicates(key)
     if table_exists(spark, path):
         stored = spark.read.parquet(path).select(*key)
-        fresh = fresh.join(stored, list(key), "left_anti")
+        incoming = fresh.select(*key)
+        if incoming.count() <= broadcast_keys:
+            seen = stored.join(F.broadcast(incoming), key, "left_semi")
+            fresh = fresh.join(F.broadcast(seen), key, "left_anti")
+        else:
+            fresh = fresh.join(stored, key, "left_anti")
     fresh.write.mode("append").parquet(path)
 
 
@@ -62,10 +75,11 @@ class KeyedTable:
             touched = incoming.select(BUCKET).distinct()
             # At most `buckets` rows: safe to broadcast, and it prunes untouched bucket folders.
             stored = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-            candidates = stored.unionByName(incoming)
+            # The merge reads the buckets it is about to replace, so it is
+            # checkpointed to the shared folder before they are overwritten.
+            merged = latest_versions(stored.unionByName(incoming), self.key, self.version).checkpoint(eager=True)
         else:
-            candidates = incoming
-        merged = latest_versions(candidates, self.key, self.version).checkpoint(eager=True)
+            merged = latest_versions(incoming, self.key, self.version)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                .partitionBy(BUCKET).parquet(self.path))
 

@@ -140,3 +140,20 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = running_values(one, ["u"], [asc("ts"), asc("h")], "a", rows_per_segment=30).select("h", "_running_sum", "_prev")
     b = running_values(many, ["u"], [asc("ts"), asc("h")], "a", rows_per_segment=30).select("h", "_running_sum", "_prev")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+@pytest.mark.parametrize("tree_size", [2, 3, 255])
+def test_two_level_lookup_matches_brute_force(spark, tree_size):
+    rows = skewed_rows(10, 500)
+    df = spark.createDataFrame(rows, SCHEMA)
+    split = RangeSplit(df, ["u"], [asc("ts"), asc("h")], 12, tree_size=tree_size)
+    assert split.segments > tree_size + 1 or tree_size == 255
+    seg = {r.h: r._seg for r in split.assign(df).collect()}
+    bounds = split.bounds
+    key = lambda r: (r[1] is not None, r[1] or "", r[2] is not None, r[2] or dt.datetime(1970, 1, 1), True, r[0])
+    for r in rows:
+        assert seg[r[0]] == sum(1 for b in bounds if tuple(b) <= key(r))
+    got = running_values(df, ["u"], [asc("ts"), asc("h")], "a", split=split).collect()
+    want = brute_sequences(rows)
+    for r in got:
+        assert r._prev == want[r.h][1]
