@@ -118,6 +118,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 # Boundaries per comparison tree: trees up to this size compile to compact
 # code; two levels of trees give up to TREE_SIZE * (TREE_SIZE + 1) segments.
 TREE_SIZE = 255
+MAX_SAMPLE = 500_000
 
 
 def _tree(key: Column, bound_at, lo: int, hi: int) -> Column:
@@ -161,7 +162,9 @@ class RangeSplit:
         self._key_type = key_type
         self._field_types = [f.dataType for f in key_type.fields]
         if segments > 1:
-            per_segment = max(2, min(oversample, 2_000_000 // segments))
+            # The sample is collected to pick boundaries: at most about
+            # MAX_SAMPLE keys, and never fewer than two per segment.
+            per_segment = max(2, min(oversample, MAX_SAMPLE // segments))
             fraction = min(1.0, per_segment * segments / max(1, self.count))
             sample = [r["k"] for r in df.select(self._key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()]
             picks: list[tuple] = []

@@ -27,6 +27,7 @@ from ledgerlens.operators.percentiles import (
     STANDARD_QUANTILES, approx_percentiles, exact_percentiles, percentiles_sql,
 )
 from ledgerlens.operators.ranking import top_share
+from ledgerlens.session import materialize
 
 R2 = 2
 
@@ -249,7 +250,8 @@ def user_kpis(df: DataFrame, by: Sequence[str] = (), user_col: str = USER, amoun
     zero counts and null statistics.
     """
     by = list(by)
-    grain = sender_days(df, by, amount_col=amount_col, user_col=user_col, timestamp_col=timestamp_col)
+    # Several branches read the day-and-sender grain; it is computed once.
+    grain = materialize(sender_days(df, by, amount_col=amount_col, user_col=user_col, timestamp_col=timestamp_col))
     groups = group_totals(df, by, amount_col=amount_col, user_col=user_col, timestamp_col=timestamp_col).select(*by)
     parts = [_user_stats(grain, by, rows_per_segment), _daily_stats(_daily(grain, by), by)]
     return _join_all(groups, parts, by).select(*by, *_user_columns())
@@ -266,7 +268,8 @@ def all_kpis(df: DataFrame, by: Sequence[str] = (), as_of: dt.datetime | None =
     by = list(by)
     qs = dict(STANDARD_QUANTILES)
     totals = group_totals(df, by)
-    grain = sender_days(df, by)
+    # Several branches read the day-and-sender grain; it is computed once.
+    grain = materialize(sender_days(df, by))
     parts = [_distribution(df, by, AMOUNT, STATUS, qs, False, rows_per_segment),
              _daily_stats(_daily(grain, by), by), _user_stats(grain, by, rows_per_segment)]
     j = _join_all(totals, parts, by)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -59,3 +59,20 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def run_scoped_path(spark: SparkSession, *parts: str) -> str:
     """A fresh location below the shared folder, unique to this call."""
     return work_path(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
+
+    Used for an intermediate that several branches of one job consume, so the
+    input is scanned once and each branch reads only the columns it needs;
+    lineage is cut at the table. Without a configured shared folder the frame
+    is returned as it is.
+    """
+    spark = df.sparkSession
+    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        return df
+    path = run_scoped_path(spark, "intermediate")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
