@@ -321,3 +321,82 @@ FROM lk LEFT JOIN o ON o.experiment = lk.experiment AND o.variant IN ('control',
                    AND o.observed_at < lk.s + to_days(CAST(7 * lk.observation AS INTEGER))
 GROUP BY lk.experiment, lk.observation
 """
+
+
+def _erfc_sql(x: str) -> str:
+    """erfc(x) for x >= 0 in DuckDB: the series 2/sqrt(pi) exp(-x^2) sum x^(2n+1) 2^n / (2n+1)!!, 200 terms."""
+    term = (f"exp(ln({x}) + n * ln(2 * {x} * {x}) - (lgamma(2 * n + 2) - n * ln(2) - lgamma(n + 1)))")
+    erf = f"(2 / sqrt(pi()) * exp(-({x}) * ({x})) * list_sum(list_transform(range(200), lambda n: {term})))"
+    return f"(CASE WHEN {x} = 0 THEN 1.0 WHEN {x} > 9 THEN 0.0 ELSE 1 - {erf} END)"
+
+
+def _z_test_sql(sc: str, nc: str, st: str, nt: str, alpha: str) -> str:
+    """DuckDB select list of the pooled z-test, in the same double arithmetic as ``z_test``."""
+    r = lambda e, d: f"(round_even(({e}) * {10 ** d}, 0) / {10 ** d})"
+    ok = f"({nc} > 0 AND {nt} > 0 AND {sc} IS NOT NULL AND {st} IS NOT NULL)"
+    pc, pt = f"({sc} / {nc})", f"({st} / {nt})"
+    d = f"({pt} - {pc})"
+    pooled = f"(({sc} + {st}) / ({nc} + {nt}))"
+    root = f"sqrt({pooled} * (1.0 - {pooled}) * (1.0 / {nc} + 1.0 / {nt}))"
+    z = f"(CASE WHEN {root} = 0 THEN 0.0 ELSE {d} / {root} END)"
+    p = r(_erfc_sql(f"(abs({z}) / sqrt(2))"), 6)
+    half = f"(1.96 * sqrt({pc} * (1.0 - {pc}) / {nc} + {pt} * (1.0 - {pt}) / {nt}))"
+    sig = f"COALESCE(CASE WHEN {ok} THEN {p} END < {alpha}, false)"
+    lift = r(d, 5)
+    return f"""
+       CASE WHEN {ok} THEN {r(pc, 5)} END AS control_metric,
+       CASE WHEN {ok} THEN {r(pt, 5)} END AS treatment_metric,
+       CASE WHEN {ok} THEN {lift} END AS absolute_lift,
+       CASE WHEN {ok} THEN CASE WHEN {pc} = 0 THEN 0.0 ELSE {r(f"100.0 * {d} / {pc}", 2)} END END AS relative_lift_pct,
+       CASE WHEN {ok} THEN {r(z, 4)} END AS statistic,
+       CASE WHEN {ok} THEN {p} END AS p_value,
+       __ALPHA__,
+       {sig} AS significant,
+       CASE WHEN {ok} THEN {r(f"{d} - {half}", 5)} END AS ci_low,
+       CASE WHEN {ok} THEN {r(f"{d} + {half}", 5)} END AS ci_high,
+       CASE WHEN {sig} AND CASE WHEN {ok} THEN {lift} END > 0 THEN 'DEPLOY'
+            WHEN {sig} THEN 'REJECT' ELSE 'HOLD' END AS recommendation"""
+
+
+PROPORTION_TEST_SQL = """
+WITH reg AS (SELECT experiment, COALESCE(alpha, 0.05) AS alpha FROM experiments WHERE metric_type = 'proportion')
+, a AS (
+  SELECT reg.experiment, reg.alpha,
+         COUNT(o.variant) FILTER (WHERE o.variant = 'control') AS nc,
+         COUNT(o.variant) FILTER (WHERE o.variant = 'control' AND o.value = 1) AS sc,
+         COUNT(o.variant) FILTER (WHERE o.variant = 'treatment') AS nt,
+         COUNT(o.variant) FILTER (WHERE o.variant = 'treatment' AND o.value = 1) AS st
+  FROM reg LEFT JOIN exp_observations o ON o.experiment = reg.experiment AND o.variant IN ('control', 'treatment')
+  GROUP BY reg.experiment, reg.alpha)
+SELECT experiment, nc AS n_control, nt AS n_treatment,""" + _z_test_sql("sc", "nc", "st", "nt", "alpha").replace(
+    "__ALPHA__", "alpha") + """
+FROM a
+"""
+
+_LOOKS = "WITH l AS (SELECT DISTINCT * FROM exp_looks)"
+
+SEQUENTIAL_TEST_SQL = _LOOKS + """
+, k AS (SELECT *, COUNT(DISTINCT observation) OVER (PARTITION BY experiment) AS looks FROM l)
+SELECT experiment, observation, n_control, n_treatment,""" + _z_test_sql(
+    "control_successes", "n_control", "treatment_successes", "n_treatment", "(0.05 / looks)").replace(
+    "__ALPHA__", "round_even((0.05 / looks) * 1000000, 0) / 1000000 AS alpha_corrected") + """
+FROM k
+"""
+
+EXPERIMENT_DECISION_SQL = _LOOKS + """
+, f AS (SELECT * FROM l QUALIFY ROW_NUMBER() OVER (PARTITION BY experiment ORDER BY observation DESC) = 1)
+, z AS (
+  SELECT experiment, observation,""" + _z_test_sql(
+    "control_successes", "n_control", "treatment_successes", "n_treatment", "0.05").replace(
+    "__ALPHA__", "0.05 AS alpha") + """
+  FROM f)
+SELECT experiment, observation, absolute_lift, p_value, significant, recommendation FROM z
+"""
+
+SEQUENTIAL_TEST_FROM_OBSERVATIONS_SQL = "WITH w AS (" + WEEKLY_LOOKS_SQL + """)
+, k AS (SELECT *, COUNT(DISTINCT observation) OVER (PARTITION BY experiment) AS looks FROM w)
+SELECT experiment, observation, n_control, n_treatment,""" + _z_test_sql(
+    "control_successes", "n_control", "treatment_successes", "n_treatment", "(0.05 / looks)").replace(
+    "__ALPHA__", "round_even((0.05 / looks) * 1000000, 0) / 1000000 AS alpha_corrected") + """
+FROM k
+"""

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import cents, floored_ratio, growth_pct, mean_cents_half_even, round_half_even
-from ledgerlens.operators.aggregates import daily_active_users, daily_volume, user_totals
 from ledgerlens.operators.columns import (
     AMOUNT, CONFIRMED, FAILED, FEE, HIGH_VALUE_USD, REVIEW_MULTIPLE, STATUS, TIME, USER,
 )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import cents, mean_cents_half_up, ratio_or_null, round_half_up
-from ledgerlens.operators.aggregates import address_exposure, cohort_summary, daily_chain_volume, user_lifetime
+from ledgerlens.operators.aggregates import address_exposure, daily_chain_volume, user_lifetime
 from ledgerlens.operators.columns import AMOUNT, CHAIN, HASH, TIME, TOKEN, USER, day_of
 from ledgerlens.operators.filters import confirmed, risk_tier
 from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, RangeSplit, asc

@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerlens import schemas
 from ledgerlens.operators.versions import latest_versions
 from ledgerlens.plans.ledger_reports import daily_revenue
 from ledgerlens.plans.reports import kpi_report, report_json, report_markdown
