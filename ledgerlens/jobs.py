@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import aggregates as agg
@@ -206,16 +206,20 @@ def top_decile_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def week_over_week(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last day's volume against the day a week before, all statuses, unrounded."""
+    """Last day's volume against the day a week before, all statuses, unrounded.
+
+    The gap-filled daily series has one row per calendar day, so the window
+    that finds its first and last day spans a calendar.
+    """
     days = agg.daily_volume_filled(_txns(spark, tables_dir))
-    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
-    j = span.join(days.withColumnRenamed("day", "d"), how="left")
-    row = j.groupBy("first", "last").agg(
-        F.sum(F.when(F.col("d") == F.col("last"), F.col("volume_usd"))).alias("last_day_volume_usd"),
-        F.sum(F.when(F.col("d") == F.date_sub(F.col("last"), 7), F.col("volume_usd"))).alias("_base"))
-    enough = F.datediff("last", "first") >= 7
-    base = F.when(enough, F.col("_base"))
-    return row.select(F.col("last").alias("last_day"), "last_day_volume_usd", base.alias("base_day_volume_usd"),
+    whole = Window.partitionBy()
+    d = days.withColumn("_first", F.min("day").over(whole)).withColumn("_last", F.max("day").over(whole))
+    row = d.groupBy("_first", "_last").agg(
+        F.sum(F.when(F.col("day") == F.col("_last"), F.col("volume_usd"))).alias("last_day_volume_usd"),
+        F.sum(F.when(F.col("day") == F.date_sub(F.col("_last"), 7), F.col("volume_usd"))).alias("_base"))
+    enough = F.datediff("_last", "_first") >= 7
+    return row.select(F.col("_last").alias("last_day"), "last_day_volume_usd",
+                      F.when(enough, F.col("_base")).alias("base_day_volume_usd"),
                       F.when(enough & (F.col("_base") != 0),
                              (F.col("last_day_volume_usd") / F.col("_base") - F.lit(1.0)) * F.lit(100.0))
                       .alias("wow_growth_pct"))

@@ -170,3 +170,17 @@ APPROX_DAILY_ACTIVE_USERS_EXACT_SQL = CLEAN_TXNS_SQL + """
 SELECT CAST("timestamp" AS DATE) AS day, CAST(COUNT(DISTINCT from_address) AS DOUBLE) AS active_users_estimate
 FROM t WHERE "timestamp" IS NOT NULL GROUP BY 1
 """
+
+WEEK_OVER_WEEK_SQL = DAILY_VOLUME_FILLED_SQL.replace(
+    "SELECT s.day, COALESCE(d.v, 0.0) AS volume_usd FROM s LEFT JOIN d ON s.day = d.day",
+    ", f AS (SELECT s.day, COALESCE(d.v, 0.0) AS volume_usd FROM s LEFT JOIN d ON s.day = d.day)") + """
+SELECT MAX(day) AS last_day,
+       MAX(volume_usd) FILTER (WHERE day = (SELECT MAX(day) FROM f)) AS last_day_volume_usd,
+       CASE WHEN MAX(day) - MIN(day) >= 7 THEN
+            COALESCE(MAX(volume_usd) FILTER (WHERE day = (SELECT MAX(day) FROM f) - 7), 0.0) END AS base_day_volume_usd,
+       CASE WHEN MAX(day) - MIN(day) >= 7
+             AND COALESCE(MAX(volume_usd) FILTER (WHERE day = (SELECT MAX(day) FROM f) - 7), 0.0) <> 0
+            THEN (MAX(volume_usd) FILTER (WHERE day = (SELECT MAX(day) FROM f))
+                  / MAX(volume_usd) FILTER (WHERE day = (SELECT MAX(day) FROM f) - 7) - 1) * 100 END AS wow_growth_pct
+FROM f
+"""
