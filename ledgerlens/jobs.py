@@ -92,7 +92,7 @@ def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persist_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the analytics table partitioned by year/month/day and return it read back."""
-    return persist_transactions(_txns(spark, tables_dir), work_path(spark, "tables", "transactions"))
+    return persist_transactions(_txns(spark, tables_dir), work_path(spark, "stored", "transactions"))
 
 
 EXAMPLE_ADHOC_SQL = """
@@ -284,7 +284,7 @@ def amount_quartile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ledger reports ---------------------------------------------------------------
 
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return replace_table(df, work_path(spark, "reports", name))
+    return replace_table(df, work_path(spark, "published", name))
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,15 +404,15 @@ def report_markdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report written as JSON lines (null fields kept), read back as text."""
     r = kpi_report(spark, tables_dir)
-    return write_json_lines(r, work_path(spark, "reports", "kpi_report_json"))
+    return write_json_lines(r, work_path(spark, "published", "kpi_report_json"))
 
 
 def _full_report(spark: SparkSession, tables_dir: str, by: list[str], name: str) -> DataFrame:
     t = _txns(spark, tables_dir)
     current, prior = _weeks(t)
     r = reports.report_markdown(reports.kpi_report(t, current, prior, by=by))
-    stored = replace_table(r, work_path(spark, "reports", name))
-    write_json_lines(stored.drop("markdown"), work_path(spark, "reports", f"{name}_json"))
+    stored = replace_table(r, work_path(spark, "published", name))
+    write_json_lines(stored.drop("markdown"), work_path(spark, "published", f"{name}_json"))
     return stored.select(*by, "title", "author", "generated_at", F.col("period.start").alias("period_start"),
                          F.col("period.end").alias("period_end"), "narrative", "markdown",
                          reports.report_json(stored.drop("markdown")).alias("report_json"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
 from ledgerlens.functions.numeric import nan_to_null
+from ledgerlens.sources.sinks import read_latest, write_version
 
 TRANSACTIONS_VIEW = "transactions"
 MONEY_COLUMNS = ("amount_usd", "gas_fee_usd")
@@ -48,21 +49,19 @@ def delivered_clean(spark: SparkSession, path: str) -> DataFrame:
 
 
 def persist_transactions(df: DataFrame, path: str) -> DataFrame:
-    """Store the table partitioned by year, month and day, replacing earlier contents.
+    """Store the table partitioned by year, month and day as the new contents at ``path``.
 
-    Rows with null date parts land in Spark's null partition and are kept.
-    Returns the stored table read back with the analytics schema.
+    Each write adds a version and readers see only the latest, so writing
+    twice still reads as one copy. Rows with null date parts land in Spark's
+    null partition and are kept. Returns the stored table read back.
     """
-    (df.select(*schemas.TRANSACTION_COLUMNS)
-       .write.mode("overwrite")
-       .partitionBy("year", "month", "day")
-       .parquet(path))
+    write_version(df.select(*schemas.TRANSACTION_COLUMNS), path, partition_by=["year", "month", "day"])
     return read_persisted(df.sparkSession, path)
 
 
 def read_persisted(spark: SparkSession, path: str) -> DataFrame:
-    """A stored transaction table; partition filters on year/month/day prune folders."""
-    return spark.read.schema(schemas.TRANSACTIONS).parquet(path).select(*schemas.TRANSACTION_COLUMNS)
+    """The latest stored transaction table; filters on year/month/day prune folders."""
+    return read_latest(spark, path, schemas.TRANSACTIONS).select(*schemas.TRANSACTION_COLUMNS)
 
 
 def adhoc_sql(spark: SparkSession, query: str) -> DataFrame:

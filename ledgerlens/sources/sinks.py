@@ -1,26 +1,82 @@
-"""Table and file sinks for reports."""
+"""Table and file sinks for reports.
+
+A stored table is a folder of versions, ``<path>/v=<version>/``. Writing adds
+a new version and never deletes an earlier one; readers take the latest
+complete version, so each write replaces the previous run for every reader.
+Versions sort by time of writing, and a write that fails leaves no visible
+version (the committer publishes files only when the job succeeds).
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+VERSION = "v"
+
+
+def new_version() -> str:
+    """A version label that sorts after every label made before it."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def _versions_in(files: list[str]) -> set[str]:
+    found = set()
+    for f in files:
+        for part in f.split("/"):
+            if part.startswith(f"{VERSION}="):
+                found.add(part[len(VERSION) + 1:])
+    return found
+
+
+def latest_version(spark: SparkSession, path: str, fmt: str = "parquet") -> str | None:
+    """The newest complete version under ``path``, or None when there is none (a file listing, no job)."""
+    try:
+        files = spark.read.format(fmt).option("basePath", path).load(f"{path}/{VERSION}=*").inputFiles()
+    except AnalysisException:
+        return None
+    versions = _versions_in(files)
+    return max(versions) if versions else None
+
+
+def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Write ``df`` as a new version of the table at ``path``; returns the version label."""
+    version = new_version()
+    writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(f"{path}/{VERSION}={version}")
+    return version
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "parquet") -> DataFrame:
+    """The latest version of the table at ``path``."""
+    version = latest_version(spark, path, fmt)
+    if version is None:
+        raise FileNotFoundError(f"no stored version under {path}")
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(f"{path}/{VERSION}={version}")
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing the previous run; return it read back.
+    """Store ``df`` as the new contents of the table at ``path``; return it read back.
 
     Reading back cuts the lineage, so later steps reuse the stored rows
     instead of recomputing the report.
     """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    write_version(df, path, partition_by)
+    return read_latest(df.sparkSession, path, df.schema).select(*df.columns)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """One JSON object per row, null fields kept; returns the written lines read back as text."""
     line = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value")
-    df.select(line).write.mode("overwrite").text(path)
-    return df.sparkSession.read.text(path)
+    write_version(df.select(line), path, fmt="text")
+    return read_latest(df.sparkSession, path, fmt="text")

@@ -10,7 +10,7 @@ from ledgerlens.operators.columns import AMOUNT, CHAIN, FEE, day_of
 from ledgerlens.operators.filters import confirmed
 from ledgerlens.plans.ledger_reports import revenue_report
 from ledgerlens.sources.ledger import clean_money
-from ledgerlens.sources.sinks import replace_table
+from ledgerlens.sources.sinks import read_latest, replace_table
 from ledgerlens.streaming.runner import file_stream, run_batches
 from ledgerlens.streaming.tables import VersionedState
 
@@ -56,4 +56,4 @@ def run(spark: SparkSession, source: str, report_path: str, state_path: str, che
 
     run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
                 checkpoint, available_now)
-    return spark.read.parquet(report_path)
+    return read_latest(spark, report_path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.versions import latest_versions
-from ledgerlens.session import shared_dir
+from ledgerlens.sources.sinks import VERSION, new_version
 
 BUCKET = "_bucket"
 
@@ -49,13 +49,14 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str], broadcast_keys: i
 
 
 class KeyedTable:
-    """A Parquet table with one row per key, stored in hash buckets and merged in place.
-
-    A merge reads only the buckets the batch touches, keeps the greatest
-    ``version`` per key, and rewrites those buckets with dynamic partition
-    overwrite. The merged rows are checkpointed to the shared folder first,
-    so the job never overwrites files it is still reading. Merging the same
-    rows again, in any order or batching, leaves the same table.
+    """A Parquet table with one row per key, stored in hash buckets with versions per bucket.
+
+    A merge reads the latest version of the buckets the batch touches, keeps
+    the greatest ``version`` per key and appends a new version of those
+    buckets (``_bucket=<b>/v=<label>``); readers take the latest version of
+    every bucket. Nothing is deleted, so a merge never removes files it is
+    reading, and merging the same rows again, in any order or batching,
+    leaves the same table.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, version: str, buckets: int = 64):
@@ -64,59 +65,85 @@ class KeyedTable:
     def _bucket(self):
         return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
 
+    def _latest_folders(self) -> dict[int, str]:
+        """Latest version folder of each bucket, from a file listing (at most ``buckets`` entries)."""
+        if not table_exists(self.spark, f"{self.path}/{BUCKET}=*/{VERSION}=*"):
+            return {}
+        latest: dict[int, str] = {}
+        pattern = f"{self.path}/{BUCKET}=*/{VERSION}=*"
+        for f in self.spark.read.option("basePath", self.path).parquet(pattern).inputFiles():
+            parts = dict(p.split("=", 1) for p in f.split("/") if p.startswith((f"{BUCKET}=", f"{VERSION}=")))
+            if BUCKET in parts and VERSION in parts:
+                b = int(parts[BUCKET])
+                latest[b] = max(latest.get(b, ""), parts[VERSION])
+        return latest
+
+    def _read_buckets(self, wanted: set[int] | None = None) -> DataFrame | None:
+        latest = self._latest_folders()
+        folders = [f"{self.path}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(latest.items())
+                   if wanted is None or b in wanted]
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.path).parquet(*folders)
+
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        rows = self._read_buckets()
+        if rows is None:
+            raise FileNotFoundError(f"no stored version under {self.path}")
+        return rows.drop(BUCKET, VERSION)
 
     def merge(self, batch: DataFrame) -> None:
-        shared_dir(self.spark)
         incoming = batch.withColumn(BUCKET, self._bucket())
-        if table_exists(self.spark, self.path):
-            stored = self.spark.read.parquet(self.path).select(*incoming.columns)
-            touched = incoming.select(BUCKET).distinct()
-            # At most `buckets` rows: safe to broadcast, and it prunes untouched bucket folders.
-            stored = stored.join(F.broadcast(touched), BUCKET, "left_semi")
-            # The merge reads the buckets it is about to replace, so it is
-            # checkpointed to the shared folder before they are overwritten.
-            merged = latest_versions(stored.unionByName(incoming), self.key, self.version).checkpoint(eager=True)
-        else:
-            merged = latest_versions(incoming, self.key, self.version)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-               .partitionBy(BUCKET).parquet(self.path))
+        # At most `buckets` values: the touched buckets are listed on the driver.
+        touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
+        stored = self._read_buckets(touched)
+        candidates = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
+        merged = latest_versions(candidates, self.key, self.version)
+        (merged.withColumn(VERSION, F.lit(new_version()))
+               .write.mode("append").partitionBy(BUCKET, VERSION).parquet(self.path))
 
 
 class VersionedState:
     """Snapshots of a small aggregate, one folder per stream batch.
 
-    Batch ``n`` builds on the latest snapshot older than ``n`` and writes
-    ``version=n``; a replay of ``n`` rewrites the same folder, so state never
-    counts a batch twice.
+    Batch ``n`` builds on the snapshot of the latest earlier batch and writes
+    ``batch=n/v=<label>``; a replay of ``n`` writes another complete copy of
+    the same rows, so state never counts a batch twice and nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def _versions(self) -> DataFrame | None:
-        if not table_exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+    def _batches(self) -> dict[int, str]:
+        if not table_exists(self.spark, f"{self.path}/batch=*/{VERSION}=*"):
+            return {}
+        found: dict[int, str] = {}
+        pattern = f"{self.path}/batch=*/{VERSION}=*"
+        for f in self.spark.read.option("basePath", self.path).parquet(pattern).inputFiles():
+            parts = dict(p.split("=", 1) for p in f.split("/") if p.startswith(("batch=", f"{VERSION}=")))
+            if "batch" in parts and VERSION in parts:
+                n = int(parts["batch"])
+                found[n] = max(found.get(n, ""), parts[VERSION])
+        return found
+
+    def _read(self, n: int, v: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/batch={n}/{VERSION}={v}")
 
     def before(self, batch_id: int) -> DataFrame | None:
-        allv = self._versions()
-        if allv is None:
-            return None
-        row = allv.where(F.col("version") < batch_id).agg(F.max("version").alias("v")).first()
-        if row is None or row["v"] is None:
+        earlier = {n: v for n, v in self._batches().items() if n < batch_id}
+        if not earlier:
             return None
-        return allv.where(F.col("version") == row["v"]).drop("version")
+        n = max(earlier)
+        return self._read(n, earlier[n])
 
     def latest(self) -> DataFrame | None:
-        allv = self._versions()
-        if allv is None:
+        found = self._batches()
+        if not found:
             return None
-        v = allv.agg(F.max("version").alias("v")).first()["v"]
-        return allv.where(F.col("version") == v).drop("version")
+        n = max(found)
+        return self._read(n, found[n])
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
-        target = f"{self.path}/version={batch_id}"
-        df.write.mode("overwrite").parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
+        v = new_version()
+        df.write.parquet(f"{self.path}/batch={batch_id}/{VERSION}={v}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.path}/batch={batch_id}/{VERSION}={v}")
