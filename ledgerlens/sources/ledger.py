@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
 from ledgerlens.functions.numeric import nan_to_null
-from ledgerlens.sources.sinks import read_latest, write_version
+from ledgerlens.sources.sinks import VERSION, read_latest, write_version
 
 TRANSACTIONS_VIEW = "transactions"
 MONEY_COLUMNS = ("amount_usd", "gas_fee_usd")
@@ -55,8 +55,9 @@ def persist_transactions(df: DataFrame, path: str) -> DataFrame:
     twice still reads as one copy. Rows with null date parts land in Spark's
     null partition and are kept. Returns the stored table read back.
     """
-    write_version(df.select(*schemas.TRANSACTION_COLUMNS), path, partition_by=["year", "month", "day"])
-    return read_persisted(df.sparkSession, path)
+    version = write_version(df.select(*schemas.TRANSACTION_COLUMNS), path, partition_by=["year", "month", "day"])
+    stored = df.sparkSession.read.schema(schemas.TRANSACTIONS).parquet(f"{path}/{VERSION}={version}")
+    return stored.select(*schemas.TRANSACTION_COLUMNS)
 
 
 def read_persisted(spark: SparkSession, path: str) -> DataFrame:

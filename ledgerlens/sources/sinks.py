@@ -71,12 +71,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     Reading back cuts the lineage, so later steps reuse the stored rows
     instead of recomputing the report.
     """
-    write_version(df, path, partition_by)
-    return read_latest(df.sparkSession, path, df.schema).select(*df.columns)
+    version = write_version(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{path}/{VERSION}={version}").select(*df.columns)
 
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """One JSON object per row, null fields kept; returns the written lines read back as text."""
     line = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("value")
-    write_version(df.select(line), path, fmt="text")
-    return read_latest(df.sparkSession, path, fmt="text")
+    version = write_version(df.select(line), path, fmt="text")
+    return df.sparkSession.read.text(f"{path}/{VERSION}={version}")
