@@ -31,6 +31,8 @@ def run(spark: SparkSession, source: str, alerts_path: str, checkpoint: str, thr
     def each(batch: DataFrame, _batch_id: int) -> None:
         append_new(alerts_in(batch, threshold), alerts_path, [HASH])
 
-    run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
-                checkpoint, available_now)
+    query = run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
+                        checkpoint, available_now)
+    if not available_now:
+        return query
     return spark.read.parquet(alerts_path)

@@ -54,6 +54,8 @@ def run(spark: SparkSession, source: str, report_path: str, state_path: str, che
         current = state.write(batch_id, fold(state.before(batch_id), daily_partials(batch)))
         replace_table(report_from_state(current), report_path)
 
-    run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
-                checkpoint, available_now)
+    query = run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
+                        checkpoint, available_now)
+    if not available_now:
+        return query
     return read_latest(spark, report_path)

@@ -19,5 +19,7 @@ def run(spark: SparkSession, source: str, ledger_path: str, quarantine_path: str
         append_new(valid, ledger_path, RECORD_KEY)
         append_new(bad, quarantine_path, RECORD_KEY)
 
-    run_batches(file_stream(spark, source, schemas.LANDING, max_files_per_trigger), each, checkpoint, available_now)
+    query = run_batches(file_stream(spark, source, schemas.LANDING, max_files_per_trigger), each, checkpoint, available_now)
+    if not available_now:
+        return query
     return spark.read.parquet(ledger_path)

@@ -63,8 +63,10 @@ def run(spark: SparkSession, source: str, state_path: str, finals_path: str, che
             ready = current.where(_limit(lateness_hours) <= F.lit(clock))
             append_new(report(ready), finals_path, ["trade_date"])
 
-    run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
-                checkpoint, available_now)
+    query = run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
+                        checkpoint, available_now)
+    if not available_now:
+        return query
     final = state.latest()
     append_new(report(final), finals_path, ["trade_date"])
     return report(final)

@@ -19,6 +19,8 @@ def run(spark: SparkSession, source: str, table_path: str, checkpoint: str,
     def each(batch: DataFrame, _batch_id: int) -> None:
         table.merge(clean_money(batch))
 
-    run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
-                checkpoint, available_now)
+    query = run_batches(file_stream(spark, source, schemas.DELIVERED_TRANSACTIONS, max_files_per_trigger), each,
+                        checkpoint, available_now)
+    if not available_now:
+        return query
     return table.read()

@@ -11,7 +11,7 @@ from ledgerlens.operators.versions import latest_versions
 from ledgerlens.plans.ledger_reports import daily_revenue
 from ledgerlens.plans.reports import kpi_report, report_json, report_markdown
 from ledgerlens.sources.ledger import clean_money, persist_transactions, read_persisted
-from ledgerlens.sources.sinks import write_json_lines
+from ledgerlens.sources.sinks import read_latest, write_json_lines
 from ledgerlens.streaming import alerts, daily_revenue as stream_revenue, late_volume, upsert
 from ledgerlens.streaming.tables import KeyedTable, append_new
 
@@ -134,3 +134,15 @@ def test_late_records_are_counted_not_added(spark):
     assert sum(r.late_records for r in out.values()) == len(confirmed) - len(on_time)
     finals = spark.read.parquet(f"{root}/finals")
     assert finals.count() == finals.select("trade_date").distinct().count() == len(out)
+
+
+def test_continuous_stream_returns_its_query(spark):
+    rows = sample_rows()
+    src, root = feed(spark, rows), scratch()
+    query = stream_revenue.run(spark, src, f"{root}/report", f"{root}/state", f"{root}/ckpt",
+                               max_files_per_trigger=1, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(read_latest(spark, f"{root}/report").collect(), daily_revenue(ledger(spark, rows)).collect())
