@@ -27,6 +27,7 @@ from ledgerlens.operators.versions import hash_conflicts, latest_versions
 from ledgerlens.operators.windows import (
     amount_quartile, amount_rank, ordered_positions, rolling_daily, sender_sequences,
 )
+from ledgerlens.operators.windows import cumulative_users as running_new_users
 from ledgerlens.plans import experiments as exp
 from ledgerlens.plans import kpis
 from ledgerlens.plans import ledger_reports as ledger
@@ -239,8 +240,7 @@ def rolling_chain_average(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cumulative_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = agg.cohort_summary(agg.user_lifetime(_txns(spark, tables_dir)))
-    from ledgerlens.operators.windows import cumulative_users as running
-    return running(c).select("cohort_date", "new_users", "cumulative_users")
+    return running_new_users(c).select("cohort_date", "new_users", "cumulative_users")
 
 
 def top_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
