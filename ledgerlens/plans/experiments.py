@@ -400,3 +400,59 @@ SELECT experiment, observation, n_control, n_treatment,""" + _z_test_sql(
     "__ALPHA__", "round_even((0.05 / looks) * 1000000, 0) / 1000000 AS alpha_corrected") + """
 FROM k
 """
+
+
+def _phi_sql(x: str) -> str:
+    """Standard normal distribution function in DuckDB, from the series erfc."""
+    y = f"(abs({x}) / sqrt(2))"
+    upper = f"(0.5 * {_erfc_sql(y)})"
+    return f"(CASE WHEN {x} >= 0 THEN 1 - {upper} ELSE {upper} END)"
+
+
+def _normal_quantile_ctes(source: str, steps: int = 3) -> str:
+    """DuckDB CTEs ``nq0 .. nq<steps>`` giving column ``x``, the standard normal quantile of ``p`` in ``source``.
+
+    Starts from the rational approximation of Abramowitz and Stegun 26.2.23
+    (coefficients 2.515517, 0.802853, 0.010328; 1.432788, 0.189269, 0.001308)
+    and refines it with Newton steps on the series distribution function.
+    """
+    q = "(CASE WHEN p > 0.5 THEN 1 - p ELSE p END)"
+    t = f"sqrt(-2 * ln({q}))"
+    tail = (f"({t} - (2.515517 + 0.802853 * {t} + 0.010328 * {t} * {t})"
+            f" / (1 + 1.432788 * {t} + 0.189269 * {t} * {t} + 0.001308 * {t} * {t} * {t}))")
+    ctes = [f"nq0 AS (SELECT p, CASE WHEN p > 0.5 THEN {tail} ELSE -{tail} END AS x FROM {source})"]
+    for k in range(1, steps + 1):
+        density = "(exp(-x * x / 2) / sqrt(2 * pi()))"
+        ctes.append(f"nq{k} AS (SELECT p, x - ({_phi_sql('x')} - p) / {density} AS x FROM nq{k - 1})")
+    return ",\n".join(ctes)
+
+
+_DESIGN_P = "(CASE WHEN g.two_tailed THEN 1 - g.alpha / 2 ELSE 1 - g.alpha END)"
+
+POWER_ANALYSIS_SQL = """
+WITH reg AS (SELECT experiment FROM experiments WHERE metric_type = 'proportion')
+, b AS (
+  SELECT reg.experiment,
+         COUNT(o.variant) FILTER (WHERE o.value = 1) / NULLIF(COUNT(o.variant), 0) AS baseline_rate
+  FROM reg LEFT JOIN exp_observations o ON o.experiment = reg.experiment AND o.variant = 'control'
+  GROUP BY reg.experiment)
+, probs AS (SELECT DISTINCT """ + _DESIGN_P + """ AS p FROM design_grid g
+            UNION SELECT DISTINCT power AS p FROM design_grid)
+, """ + _normal_quantile_ctes("probs") + """
+, z AS (
+  SELECT b.experiment, b.baseline_rate, g.mde_absolute, g.power, g.alpha, g.two_tailed,
+         b.baseline_rate + g.mde_absolute AS p2,
+         (b.baseline_rate + (b.baseline_rate + g.mde_absolute)) / 2 AS m,
+         qa.x AS za, qb.x AS zb
+  FROM b, design_grid g
+  JOIN nq3 qa ON qa.p = """ + _DESIGN_P + """
+  JOIN nq3 qb ON qb.p = g.power)
+, n AS (
+  SELECT *, CASE WHEN mde_absolute <> 0 AND baseline_rate IS NOT NULL AND p2 >= 0 AND p2 <= 1 THEN
+         CAST(ceil(power(za * sqrt(2 * m * (1 - m)) + zb * sqrt(baseline_rate * (1 - baseline_rate) + p2 * (1 - p2)), 2)
+                   / (mde_absolute * mde_absolute)) AS BIGINT) END AS n_per_variant
+  FROM z)
+SELECT experiment, baseline_rate, mde_absolute, power, alpha, two_tailed,
+       round_even(p2 * 1000000, 0) / 1000000 AS expected_treatment_rate, n_per_variant, n_per_variant * 2 AS n_total
+FROM n
+"""
