@@ -456,3 +456,66 @@ SELECT experiment, baseline_rate, mde_absolute, power, alpha, two_tailed,
        round_even(p2 * 1000000, 0) / 1000000 AS expected_treatment_rate, n_per_variant, n_per_variant * 2 AS n_total
 FROM n
 """
+
+
+def _t_tail_sql(t: str, v: str, intervals: int = 4000) -> str:
+    """DuckDB: two-sided Student t tail P(|T| >= |t|) by Simpson's rule on the density over [0, |t|]."""
+    h = f"(abs({t}) / {intervals})"
+    log_c = f"(lgamma(({v} + 1) / 2) - lgamma({v} / 2) - 0.5 * ln({v} * pi()))"
+    density = f"exp({log_c} - ({v} + 1) / 2 * ln(1 + (i * {h}) * (i * {h}) / {v}))"
+    weight = f"(CASE WHEN i = 0 OR i = {intervals} THEN 1 WHEN i % 2 = 1 THEN 4 ELSE 2 END)"
+    integral = f"({h} / 3 * list_sum(list_transform(range(0, {intervals} + 1), lambda i: {weight} * {density})))"
+    return f"(1 - 2 * {integral})"
+
+
+def _t_quantile_ctes(source: str, steps: int = 8, intervals: int = 4000) -> str:
+    """DuckDB CTEs ``tq0 .. tq<steps>`` with column ``q``: the 0.975 quantile of t with ``v`` degrees of freedom."""
+    log_c = "(lgamma((v + 1) / 2) - lgamma(v / 2) - 0.5 * ln(v * pi()))"
+    ctes = [f"tq0 AS (SELECT experiment, v, 1.96 AS q FROM {source})"]
+    for k in range(1, steps + 1):
+        upper = f"(0.5 * {_t_tail_sql('q', 'v', intervals)})"
+        density = f"exp({log_c} - (v + 1) / 2 * ln(1 + q * q / v))"
+        ctes.append(f"tq{k} AS (SELECT experiment, v, q - (0.025 - {upper}) / {density} AS q FROM tq{k - 1})")
+    return ",\n".join(ctes)
+
+
+WELCH_TEST_SQL = """
+WITH reg AS (SELECT experiment, COALESCE(alpha, 0.05) AS alpha FROM experiments WHERE metric_type = 'continuous')
+, o AS (SELECT experiment, variant, value FROM exp_observations
+        WHERE variant IN ('control', 'treatment') AND value IS NOT NULL AND NOT isnan(value))
+, a AS (
+  SELECT reg.experiment, reg.alpha,
+         COUNT(o.value) FILTER (WHERE o.variant = 'control') AS nc,
+         AVG(o.value) FILTER (WHERE o.variant = 'control') AS mc,
+         var_samp(o.value) FILTER (WHERE o.variant = 'control') AS sc,
+         COUNT(o.value) FILTER (WHERE o.variant = 'treatment') AS nt,
+         AVG(o.value) FILTER (WHERE o.variant = 'treatment') AS mt,
+         var_samp(o.value) FILTER (WHERE o.variant = 'treatment') AS st
+  FROM reg LEFT JOIN o ON o.experiment = reg.experiment GROUP BY reg.experiment, reg.alpha)
+, s AS (
+  SELECT *, mt - mc AS d, sc / nc AS vc, st / nt AS vt, sqrt(sc / nc + st / nt) AS se,
+         (nc >= 2 AND nt >= 2 AND sqrt(sc / nc + st / nt) > 0) AS ok
+  FROM a)
+, w AS (
+  SELECT *, CASE WHEN ok THEN d / se END AS t,
+         CASE WHEN ok THEN (vc + vt) * (vc + vt) / (vc * vc / (nc - 1.0) + vt * vt / (nt - 1.0)) END AS dof,
+         CAST(nc + nt - 2 AS DOUBLE) AS v
+  FROM s)
+, qs AS (SELECT experiment, v FROM w WHERE ok)
+, """ + _t_quantile_ctes("qs") + """
+, r AS (
+  SELECT w.*, CASE WHEN ok THEN round_even(""" + _t_tail_sql("w.t", "w.dof") + """ * 1000000, 0) / 1000000 END AS p_r,
+         round_even(d * 10000, 0) / 10000 AS lift, tq8.q
+  FROM w LEFT JOIN tq8 ON tq8.experiment = w.experiment)
+SELECT experiment, nc AS n_control, nt AS n_treatment,
+       round_even(mc * 10000, 0) / 10000 AS control_metric, round_even(mt * 10000, 0) / 10000 AS treatment_metric,
+       lift AS absolute_lift,
+       CASE WHEN mc = 0 THEN 0.0 ELSE round_even(100.0 * d / mc * 100, 0) / 100 END AS relative_lift_pct,
+       CASE WHEN ok THEN round_even(t * 10000, 0) / 10000 END AS statistic,
+       p_r AS p_value, alpha, COALESCE(p_r < alpha, false) AS significant,
+       CASE WHEN ok THEN round_even((d - q * se) * 10000, 0) / 10000 END AS ci_low,
+       CASE WHEN ok THEN round_even((d + q * se) * 10000, 0) / 10000 END AS ci_high,
+       CASE WHEN COALESCE(p_r < alpha, false) AND lift > 0 THEN 'DEPLOY'
+            WHEN COALESCE(p_r < alpha, false) THEN 'REJECT' ELSE 'HOLD' END AS recommendation
+FROM r
+"""
