@@ -49,15 +49,32 @@ def _node(found: np.ndarray) -> int:
     return int(mix(mix(found.sum(keepdims=True, dtype=np.uint64)) + np.uint64(len(found))).view(np.int64)[0])
 
 
+def _parity(found: np.ndarray) -> bytes:
+    """One bit per hash slot, set if an odd number of shingles falls there; two to four slots per shingle."""
+    slots = max(64, 1 << (2 * len(found)).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots).astype(np.uint8) & 1,
+                       bitorder="little").tobytes()
+
+
+def _least_difference(a: bytes, b: bytes) -> int:
+    """Shingles that two sets surely don't share: slots of different parity, with the finer slots folded onto the coarser."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(x ^ np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)).sum())
+
+
 def shingle_table(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, node)`` per row of ``docs``; documents with equal sets share ``node``, without words it is null."""
-    @F.arrow_udf("n long, node long")
+    """``(doc_id, n_shingles, node, parity)`` per row of ``docs``.
+
+    Documents with equal sets share ``node``; without words it is null.
+    """
+    @F.arrow_udf("n long, node long, parity binary")
     def measured(texts: pa.Array) -> pa.Array:
-        found = [(len(s), _node(s) if len(s) else None) for s in shingle_sets(t.as_py() for t in texts)]
-        return pa.StructArray.from_arrays([pa.array([f[0] for f in found], pa.int64()),
-                                           pa.array([f[1] for f in found], pa.int64())], ["n", "node"])
+        found = [(len(s), _node(s), _parity(s)) if len(s) else (0, None, None) for s in shingle_sets(t.as_py() for t in texts)]
+        return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in
+                                           enumerate((pa.int64(), pa.int64(), pa.binary()))], ["n", "node", "parity"])
 
-    return docs.select("doc_id", measured("text").alias("s")).select("doc_id", F.col("s.n").alias("n_shingles"), "s.node")
+    return docs.select("doc_id", measured("text").alias("s")).select(
+        "doc_id", F.col("s.n").alias("n_shingles"), "s.node", "s.parity")
 
 
 def _filings(found: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -155,6 +172,18 @@ def _meet(rows: pa.Table) -> pa.Table:
         "tag": pa.concat_arrays([pa.nulls(len(found), pa.int32()), pa.array(tags[row[crowd]], pa.int32())])})
 
 
+def _possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Drop the ``pairs`` that can't overlap enough, going by the sizes and parities of their sets; none that can is lost."""
+    @F.arrow_udf("boolean")
+    def near(n: pa.Array, left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array([9 * _least_difference(a.as_py(), b.as_py()) <= total.as_py() for total, a, b in zip(n, left, right)], pa.bool_())
+
+    left = sizes.select(F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("parity").alias("a_parity"))
+    right = sizes.select(F.col("node").alias("b"), F.col("n").alias("b_n"), F.col("parity").alias("b_parity"))
+    return (pairs.join(left, "a").join(right, "b").where("5 * a_n >= 4 * b_n and 5 * b_n >= 4 * a_n")
+            .where(near(F.col("a_n") + F.col("b_n"), "a_parity", "b_parity")).select("a", "b").checkpoint())
+
+
 def _linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     """Those of ``pairs`` ``(a, b)`` whose sets overlap enough, by comparing the whole sets."""
     wanted = sized_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node"))
@@ -193,7 +222,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     measured = shingle_table(docs).checkpoint()
     owners = (measured.where("node is not null").groupBy("node")
-              .agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n")).checkpoint())
+              .agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")).checkpoint())
     rows, total = owners.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(partitions, int(total) // (2 * ENTRIES_PER_TASK) + 1)
@@ -202,8 +231,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     met = (_file(docs, tasks, common).groupBy("task")
            .applyInArrow(_meet, "a long, b long, spot long, tag int").checkpoint())
-    pairs = met.where("b is not null").select("a", "b").distinct().checkpoint()
-    owners = owners.select("node", "owner")
+    sizes, owners = owners.select("node", "n", "parity"), owners.select("node", "owner")
+    pairs = _possible(met.where("b is not null").select("a", "b").distinct(), sizes)
 
     # One partner for each document first; what that brings together needs no further comparison.
     links = _linked(pairs.groupBy("b").agg(F.min("a").alias("a")), docs, owners)
@@ -221,7 +250,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     if not mixed.isEmpty():
         other = mixed.select("spot", F.col("a").alias("b"), F.col("a_part").alias("b_part"))
         across = mixed.join(other, "spot").where("a < b and a_part <> b_part").select("a", "b").distinct()
-        links = links.unionByName(_linked(across.join(pairs, ["a", "b"], "left_anti").checkpoint(), docs, owners))
+        links = links.unionByName(_linked(_possible(across.join(pairs, ["a", "b"], "left_anti"), sizes), docs, owners))
         parts = connected(links)
 
     named = _with_part(owners.withColumnRenamed("node", "a"), parts, "a")
