@@ -63,7 +63,7 @@ def _least_difference(a: bytes, b: bytes) -> int:
 
 
 def shingle_table(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, node, parity)`` per row of ``docs``.
+    """``(doc_id, text_hash, n_shingles, node, parity)`` per row of ``docs``.
 
     Documents with equal sets share ``node``; without words it is null.
     """
@@ -73,8 +73,8 @@ def shingle_table(docs: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in
                                            enumerate((pa.int64(), pa.int64(), pa.binary()))], ["n", "node", "parity"])
 
-    return docs.select("doc_id", measured("text").alias("s")).select(
-        "doc_id", F.col("s.n").alias("n_shingles"), "s.node", "s.parity")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), measured("text").alias("s")).select(
+        "doc_id", "text_hash", F.col("s.n").alias("n_shingles"), "s.node", "s.parity")
 
 
 def _filings(found: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -212,7 +212,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` per row of ``docs``.
+    """``(doc_id, n_shingles, component_id, text_hash)`` per row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` reachable over links, itself
     included. Null and empty texts link with nothing. Rows with a null
@@ -256,7 +256,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     named = _with_part(owners.withColumnRenamed("node", "a"), parts, "a")
     named = named.join(named.groupBy("a_part").agg(F.min("owner").alias("component_id")), "a_part").select("a", "component_id")
     return (measured.join(named, measured["node"] == named["a"], "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"))
 
 
 def _with_part(rows: DataFrame, parts: DataFrame, column: str) -> DataFrame:
@@ -270,6 +270,29 @@ def _apart(pairs: DataFrame, parts: DataFrame) -> DataFrame:
     return _with_part(_with_part(pairs, parts, "a"), parts, "b").where("a_part <> b_part").select("a", "b").checkpoint()
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` without near copies: of each group the row with the smallest ``doc_id`` stays, once.
+
+    Documents without words or without an id aren't copies of each other and stay.
+    """
+    found = similar_documents(docs).where("doc_id is not null and n_shingles > 0").checkpoint()
+    first = (found.where("doc_id = component_id").groupBy(F.col("component_id").alias("_group"))
+             .agg(F.min("text_hash").alias("_first"), F.count(F.lit(1)).alias("_times")))
+    marked = found.join(first, found["component_id"] == first["_group"])
+    stays = F.expr("doc_id = component_id and text_hash = _first")
+    named = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
+    gone = sized_side(marked.where(~stays).select(*named).distinct())
+    several = sized_side(marked.where(stays & (F.col("_times") > 1)).select(*named).distinct())
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+
+    def same(side: DataFrame):
+        return (rows["doc_id"] == side["_id"]) & (rows["_text"] == side["_hash"])
+
+    rows = rows.join(gone, same(gone), "left_anti")
+    once = rows.join(several, same(several), "left_anti")
+    return once.unionByName(rows.join(several, same(several), "left_semi").dropDuplicates(["doc_id", "_text"])).drop("_text")
+
+
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document's shingle set and the group of near copies it belongs to."""
-    return similar_documents(table(spark, tables_dir, "documents"))
+    return similar_documents(table(spark, tables_dir, "documents")).drop("text_hash")

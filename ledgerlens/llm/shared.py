@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Rows up to which a side of narrow rows (a few dozen bytes each) is sent to every executor.
-BROADCAST_ROWS = 50_000
+BROADCAST_ROWS = 100_000
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
