@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import connected, sized_side, table
-from ledgerlens.llm.shingles import mix, shingle_sets
+from ledgerlens.llm.shingles import chunks, mix, shingle_sets
 
 #: Documents under one segment content up to which all pairs are compared.
 SMALL_GROUP = 8
@@ -107,27 +107,38 @@ def _file(docs: DataFrame, tasks: int, common: dict[int, int | None]) -> DataFra
 
     ``tag`` holds the band and how many large groups are too many for the document.
     """
-    @F.arrow_udf("array<struct<task:int,node:long,tag:int,entries:binary>>")
-    def filed(ids: pa.Array, texts: pa.Array) -> pa.Array:
-        rows, ends = ([], [], [], []), [0]
-        for doc, found in zip(ids.to_pylist(), shingle_sets(t.as_py() for t in texts)):
-            node = _node(found) if len(found) >= BANDS[0] else None
-            if node is not None and common.get(node, doc) == doc:
+    def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, texts in _parts(batches):
+            rows: list[tuple[int, int, int, bytes]] = []
+            for doc, found in zip(ids, shingle_sets(texts)):
+                node = _node(found) if len(found) >= BANDS[0] else None
+                if node is None or common.get(node, doc) != doc:
+                    continue
                 for band, spare, hashes in _filings(found):
                     task = (hashes >> np.uint64(32)) % np.uint64(tasks)
                     order = np.argsort(task, kind="stable")
                     task, entries = task[order], hashes[order].astype(np.uint32)
-                    cuts = np.flatnonzero(np.diff(task.astype(np.int64), prepend=-1)).tolist()
+                    cuts = np.flatnonzero(np.diff(task.astype(np.int64), prepend=-1))
                     tag = band << 20 | min(max(0, spare + 1), 0xFFFFF)
-                    for a, b in zip(cuts, [*cuts[1:], len(task)]):
-                        for column, value in zip(rows, (int(task[a]), node, tag, entries[a:b].tobytes())):
-                            column.append(value)
-            ends.append(len(rows[0]))
-        kinds = (pa.int32(), pa.int64(), pa.int32(), pa.binary())
-        fields = [pa.array(c, k) for c, k in zip(rows, kinds)]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(fields, ["task", "node", "tag", "entries"]))
+                    rows += [(t, node, tag, entries[a:b].tobytes())
+                             for t, a, b in zip(task[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(task)])]
+            yield _batch(rows, task=pa.int32(), node=pa.int64(), tag=pa.int32(), entries=pa.binary())
 
-    return docs.select(F.explode(filed("doc_id", "text")).alias("f")).select("f.*")
+    return docs.select("doc_id", "text").mapInArrow(filed, "task int, node long, tag int, entries binary")
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str | None]]]:
+    """Ids and texts of a few documents at a time, which bounds what a task holds."""
+    for batch in batches:
+        ids, at = batch.column(0).to_pylist(), 0
+        for texts in chunks(t.as_py() for t in batch["text"]):
+            yield ids[at:at + len(texts)], texts
+            at += len(texts)
+
+
+def _batch(rows: list[tuple], **kinds: pa.DataType) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
 def _meet(rows: pa.Table) -> pa.Table:
@@ -188,11 +199,10 @@ def _linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
     """Those of ``pairs`` ``(a, b)`` whose sets overlap enough, by comparing the whole sets."""
     wanted = sized_side(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(owners, "node"))
 
-    @F.arrow_udf("node long, found binary")
-    def sets(texts: pa.Array) -> pa.Array:
-        found = list(shingle_sets(t.as_py() for t in texts))
-        return pa.StructArray.from_arrays([pa.array([_node(f) for f in found], pa.int64()),
-                                           pa.array([f.tobytes() for f in found], pa.binary())], ["node", "found"])
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for nodes, texts in _parts(batches):
+            rows = [(node, found.tobytes()) for node, found in zip(nodes, shingle_sets(texts)) if node == _node(found)]
+            yield _batch(rows, node=pa.int64(), found=pa.binary())
 
     @F.arrow_udf("boolean")
     def alike(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -205,7 +215,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, owners: DataFrame) -> DataFrame:
         return pa.array(told)
 
     texts = docs.select("doc_id", "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["owner"]))
-    found = texts.select("node", sets("text").alias("s")).where("node = s.node").select("node", "s.found").dropDuplicates(["node"])
+    found = texts.select("node", "text").mapInArrow(sets, "node long, found binary").dropDuplicates(["node"])
     return (pairs.join(found.select(F.col("node").alias("a"), F.col("found").alias("left")), "a")
             .join(found.select(F.col("node").alias("b"), F.col("found").alias("right")), "b")
             .where(alike("left", "right")).select("a", "b").checkpoint())
