@@ -23,14 +23,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import connected, sized_side, table
+from ledgerlens.llm.shared import connected, paired_blocks, sized_side, table
 from ledgerlens.llm.shingles import chunks, mix, shingle_sets
 
 #: Documents under one segment content up to which all pairs are compared.
 SMALL_GROUP = 8
+#: Members of a larger group that are compared with as many others at a time.
+CROWD_BLOCK = 2048
 #: Filed entries that one task sorts, about.
 ENTRIES_PER_TASK = 2_000_000
 #: A text of which there are more copies than this share of all documents is filed once.
@@ -95,7 +97,8 @@ def _filings(found: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         first = np.flatnonzero(np.diff(segment[order], prepend=-1))
         content = np.add.reduceat(found[order], first)
         names = segment[order][first]
-        spare = len(first) - n // 4 - 1
+        differ = n // 4 if band == own else (n + BANDS[own] - 1) // 9
+        spare = len(first) - differ - 1
         if spare < 0:
             empty = np.setdiff1d(np.arange(count), names)
             names, content = np.append(names, empty), np.append(content, np.zeros(len(empty), np.uint64))
@@ -183,6 +186,38 @@ def _meet(rows: pa.Table) -> pa.Table:
         "tag": pa.concat_arrays([pa.nulls(len(found), pa.int32()), pa.array(tags[row[crowd]], pa.int32())])})
 
 
+def _tightest(crowds: DataFrame) -> DataFrame:
+    """The memberships ``(a, spot)`` in large groups that have to be searched.
+
+    A partner that isn't found otherwise shares more large groups than the
+    document can spare. So the document may leave out as many as it can
+    spare; it leaves out its largest. Of the groups that two partners share
+    neither leaves out the smallest.
+    """
+    sizes = crowds.groupBy("spot").agg(F.count(F.lit(1)).alias("size"))
+    own = Window.partitionBy("a", "tag")
+    return (crowds.join(sizes, "spot").withColumn("place", F.row_number().over(own.orderBy("size", "spot")))
+            .withColumn("all", F.count(F.lit(1)).over(own))
+            .where("place <= all - greatest(0, (tag & 1048575) - 1)").select("a", "spot").distinct())
+
+
+def _across(rows: pa.Table) -> pa.Table:
+    """Pairs from different components in two blocks of a large group that may overlap enough (see ``_possible``)."""
+    node, part, n, side = (np.asarray(rows[c]) for c in ("a", "a_part", "n", "side"))
+    slots = [np.frombuffer(p, np.uint64) for p in rows["parity"].to_pylist()]
+    width = min(map(len, slots))
+    slots = np.stack([np.bitwise_xor.reduce(s.reshape(-1, width), axis=0) for s in slots])
+    right = np.flatnonzero(side != 0)
+    pairs = [np.empty((0, 2), np.int64)]
+    for i in np.flatnonzero(side != 1):
+        other = right[(part[right] != part[i]) & (5 * n[right] >= 4 * n[i]) & (4 * n[right] <= 5 * n[i])]
+        apart = np.bitwise_count(slots[other] ^ slots[i]).sum(axis=1, dtype=np.int64)
+        other = node[other[9 * apart <= n[other] + n[i]]]
+        pairs.append(np.stack([np.minimum(other, node[i]), np.maximum(other, node[i])], 1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
 def _possible(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Drop the ``pairs`` that can't overlap enough, going by the sizes and parities of their sets; none that can is lost."""
     @F.arrow_udf("boolean")
@@ -250,17 +285,15 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     links = links.unionByName(_linked(_apart(pairs, parts), docs, owners))
     parts = connected(links).checkpoint()
 
-    # Large groups matter to documents that share more of their segments with crowds than they can spare.
-    crowds = met.where("spot is not null")
-    cramped = (crowds.groupBy("a", "tag").count().where("count >= tag & 1048575").select("a", "tag"))
-    crowds = crowds.join(cramped, ["a", "tag"]).select("a", "spot").distinct()
+    # Documents that share more segments with crowds than they can spare are compared within these crowds.
+    crowds = _tightest(met.where("spot is not null").select("a", "spot", "tag"))
     placed = _with_part(crowds, parts, "a").checkpoint()
     split = placed.groupBy("spot").agg(F.min("a_part").alias("low"), F.max("a_part").alias("high")).where("low <> high").select("spot")
-    mixed = placed.join(split, "spot").checkpoint()
-    if not mixed.isEmpty():
-        other = mixed.select("spot", F.col("a").alias("b"), F.col("a_part").alias("b_part"))
-        across = mixed.join(other, "spot").where("a < b and a_part <> b_part").select("a", "b").distinct()
-        links = links.unionByName(_linked(_possible(across.join(pairs, ["a", "b"], "left_anti"), sizes), docs, owners))
+    mixed = placed.join(split, "spot").join(sizes.withColumnRenamed("node", "a"), "a")
+    across = (paired_blocks(mixed, ["spot"], "a", CROWD_BLOCK).groupBy("spot", "first", "second")
+              .applyInArrow(_across, "a long, b long").distinct().checkpoint())
+    if not across.isEmpty():
+        links = links.unionByName(_linked(across, docs, owners))
         parts = connected(links)
 
     named = _with_part(owners.withColumnRenamed("node", "a"), parts, "a")

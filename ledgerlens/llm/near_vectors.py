@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import connected, sized_side, table, unit_draw
+from ledgerlens.llm.shared import connected, paired_blocks, table, unit_draw
 
 #: Vectors that the centres are fitted on, about.
 SAMPLE = 20_000
@@ -124,15 +124,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     placed = cells.select("node", "copies", "label", "dims", "embedding", F.posexplode("cells").alias("place", "cell"))
     placed = placed.withColumn("guest", F.col("place") > 0).drop("place").checkpoint()
     key = ["label", "dims", "cell"]
-    sizes = sized_side(placed.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    # Each vector goes to every pair of blocks that has its own: as left (0), right (1) or both sides (2).
-    pairs = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(other, F.col("block")).alias("first"), F.greatest(other, F.col("block")).alias("second"),
-        F.when(other == F.col("block"), 2).when(F.col("block") < other, 0).otherwise(1).alias("side")))
-    met = (placed.join(sizes, key).withColumn("block", block).withColumn("pair", F.explode(pairs))
-           .select("node", "copies", "embedding", "guest", *key, "pair.first", "pair.second", "pair.side")
-           .groupBy(*key, "first", "second").applyInArrow(_compare(threshold), "node long, links long, low long").checkpoint())
+    met = (paired_blocks(placed, key, "node", BLOCK).groupBy(*key, "first", "second")
+           .applyInArrow(_compare(threshold), "node long, links long, low long").checkpoint())
 
     parts = connected(met.select(F.col("node").alias("a"), F.col("low").alias("b")))
     links = met.groupBy("node").agg(F.sum("links").alias("links"))

@@ -29,6 +29,22 @@ def sized_side(df: DataFrame) -> DataFrame:
     return F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
 
 
+def paired_blocks(rows: DataFrame, key: list[str], item: str, size: int) -> DataFrame:
+    """Rows dealt out so that within each ``key`` every row meets every other one, without a task for a whole key.
+
+    The rows of a key are cut into blocks of about ``size`` by a hash of
+    ``item``. Each row is repeated for every pair of blocks, ``first`` and
+    ``second``, that has its own; ``side`` says whether the row belongs to the
+    first (0), the second (1) or, where both are the same block, to both (2).
+    """
+    sizes = sized_side(rows.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias("_blocks")))
+    pairs = F.transform(F.sequence(F.lit(0), F.col("_blocks") - 1), lambda other: F.struct(
+        F.least(other, F.col("_block")).alias("first"), F.greatest(other, F.col("_block")).alias("second"),
+        F.when(other == F.col("_block"), 2).when(F.col("_block") < other, 0).otherwise(1).alias("side")))
+    return (rows.join(sizes, key).withColumn("_block", F.pmod(F.xxhash64(item), F.col("_blocks")).cast("int"))
+            .withColumn("_pair", F.explode(pairs)).select(*rows.columns, "_pair.*"))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """Components of an undirected graph given as rows ``(a, b)`` of long node ids.
 
