@@ -51,14 +51,14 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def cents(c: Column | str) -> Column:
-    """A dollar amount as whole cents (exact for money kept to two decimals)."""
-    return F.round(_col(c) * F.lit(100.0), 0).cast("long")
+    """A dollar amount in cents as a decimal, to a ten-thousandth of a cent, so that sums don't depend on their order."""
+    return _col(c).try_cast("decimal(28,6)") * F.lit(100)
 
 
 def mean_cents_half_even(total_cents: Column, count: Column) -> Column:
     """Mean of cent amounts rounded to the cent, ties to even, in dollars.
 
-    Integer cent totals make the mean, and so its halfway cases, the same
+    Decimal cent totals make the mean, and so its halfway cases, the same
     whatever order the partitions were summed in.
     """
     return F.rint(total_cents.cast("double") / count.cast("double")) / F.lit(100.0)

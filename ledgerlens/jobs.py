@@ -510,3 +510,13 @@ def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest version of each transaction, computed without a stored table."""
     return latest_versions(delivered_clean(spark, _path(tables_dir, "txns")))
+
+
+def sender_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly return rate of each acquisition cohort."""
+    return ledger.cohort_retention(_txns(spark, tables_dir))
+
+
+def chain_token_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily token shares of each chain's volume."""
+    return ledger.token_mix(_txns(spark, tables_dir))

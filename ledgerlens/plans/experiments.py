@@ -24,8 +24,6 @@ DEFAULT_ALPHA = 0.05
 # Intervals are always 95%, whatever the significance level.
 CI_Z = 1.96
 CI_LEVEL = 0.975
-# Largest design grid expanded in place; grids are parameter tables.
-MAX_DESIGNS = 10_000
 
 RESULT_COLUMNS = ["experiment", "n_control", "n_treatment", "control_metric", "treatment_metric",
                   "absolute_lift", "relative_lift_pct", "statistic", "p_value", "alpha", "significant",
@@ -188,9 +186,8 @@ def ab_test(experiments: DataFrame, observations: DataFrame, as_of: dt.datetime
 def power_analysis(experiments: DataFrame, observations: DataFrame, designs: DataFrame) -> DataFrame:
     """Sample size per arm for a two-proportion test, per proportion experiment and design.
 
-    The baseline is the measured control rate. The design grid is a small
-    parameter table: its size is checked, then it is expanded into each
-    experiment row as literals, so no join of data rows is needed.
+    The baseline is the measured control rate. Every experiment, aggregated to
+    one row, meets every row of the design table, whatever its size.
     """
     registry = experiments.where(F.col("metric_type") == F.lit(PROPORTION)).select("experiment")
     ctrl = (observations.where(F.col("variant") == F.lit(CONTROL))
@@ -198,19 +195,7 @@ def power_analysis(experiments: DataFrame, observations: DataFrame, designs: Dat
             .groupBy("experiment")
             .agg((F.count_if(F.col("value") == F.lit(1.0)) / F.count(F.lit(1))).alias("baseline_rate")))
     base = registry.join(ctrl, "experiment", "left")
-    grid = designs.select("mde_absolute", "power", "alpha", "two_tailed").limit(MAX_DESIGNS + 1).collect()
-    if len(grid) > MAX_DESIGNS:
-        raise ValueError(f"design grid has more than {MAX_DESIGNS} rows")
-    lits = [F.struct(F.lit(r["mde_absolute"]).cast("double").alias("mde_absolute"),
-                     F.lit(r["power"]).cast("double").alias("power"),
-                     F.lit(r["alpha"]).cast("double").alias("alpha"),
-                     F.lit(r["two_tailed"]).cast("boolean").alias("two_tailed")) for r in grid]
-    if not lits:
-        return base.select("experiment", "baseline_rate", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("mde_absolute", "double"), ("power", "double"), ("alpha", "double"), ("two_tailed", "boolean"),
-            ("expected_treatment_rate", "double"), ("n_per_variant", "long"), ("n_total", "long"))]).limit(0)
-    rows = base.select("experiment", "baseline_rate", F.explode(F.array(*lits)).alias("d")).select(
-        "experiment", "baseline_rate", "d.*")
+    rows = base.select("experiment", "baseline_rate").crossJoin(designs.select("mde_absolute", "power", "alpha", "two_tailed"))
     p1, mde = F.col("baseline_rate"), F.col("mde_absolute")
     p2 = p1 + mde
     m = (p1 + p2) / F.lit(2.0)

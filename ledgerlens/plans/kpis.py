@@ -146,6 +146,13 @@ def _distribution(df: DataFrame, by: list[str], amount_col: str, status_col: str
     return exact_percentiles(amounts, "_amt", by, qs, rows_per_segment=rows_per_segment).drop("n")
 
 
+def _daily_volume(df: DataFrame, by: list[str], amount_col: str, timestamp_col: str) -> DataFrame:
+    """Per group and dated day: volume of all rows, summed before any shuffle; senders play no part."""
+    return (df.withColumn("day", F.to_date(F.col(timestamp_col))).where(F.col("day").isNotNull())
+            .groupBy(*by, "day").agg(F.coalesce(F.sum(amount_col), F.lit(0.0)).alias("volume_usd"))
+            .withColumn("active_users", F.lit(None).cast("long")))
+
+
 def _daily(grain: DataFrame, by: list[str]) -> DataFrame:
     """Per group and dated day: volume of all rows and distinct non-null senders."""
     return (grain.where(F.col("_day").isNotNull())
@@ -226,8 +233,8 @@ def revenue_kpis(df: DataFrame, by: Sequence[str] = (), fee_col: str = FEE, amou
     """
     by = list(by)
     totals = group_totals(df, by, amount_col=amount_col, fee_col=fee_col, timestamp_col=timestamp_col)
-    grain = sender_days(df, by, amount_col=amount_col, fee_col=fee_col, timestamp_col=timestamp_col)
-    return _join_all(totals, [_daily_stats(_daily(grain, by), by)], by).select(*by, *_revenue_columns())
+    daily = _daily_volume(df, by, amount_col, timestamp_col)
+    return _join_all(totals, [_daily_stats(daily, by)], by).select(*by, *_revenue_columns())
 
 
 def compliance_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMOUNT, status_col: str = STATUS,

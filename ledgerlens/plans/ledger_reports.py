@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import cents, mean_cents_half_up, ratio_or_null, round_half_up
@@ -201,3 +201,35 @@ def window_metrics(df: DataFrame, rows_per_segment: int = DEFAULT_ROWS_PER_SEGME
     tiled = amount_quartile(ranked, split=overall, carry_from=base)
     return tiled.select(USER, day_of().alias("trade_date"), AMOUNT, "running_total_usd", "rolling_7d_avg_usd",
                         "txn_rank_by_amount", "prev_txn_usd", "amount_delta_usd", "amount_quartile")
+
+
+def cohort_retention(df: DataFrame) -> DataFrame:
+    """Share of each acquisition cohort's senders who are active again in each later week.
+
+    Week 1 begins seven days after the cohort's first day. Weeks without a
+    returning sender are listed up to the last one that the ledger reaches.
+    """
+    days = confirmed(df).where(F.col("timestamp").isNotNull()).select(
+        "from_address", F.to_date("timestamp").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("from_address"))
+    active = (days.withColumn("cohort_date", first)
+              .withColumn("week", F.floor(F.datediff("day", "cohort_date") / 7).cast("int"))
+              .groupBy("cohort_date", "week", "from_address").agg(F.max("day").alias("day"))
+              .groupBy("cohort_date", "week").agg(F.count(F.lit(1)).alias("active_senders"), F.max("day").alias("last_day")))
+    # One row per calendar day from here on.
+    latest = F.max("last_day").over(Window.partitionBy())
+    cohorts = (active.withColumn("last_day", latest).where("week = 0")
+               .withColumn("weeks", F.floor(F.datediff("last_day", "cohort_date") / 7).cast("int")).where("weeks >= 1")
+               .select("cohort_date", F.col("active_senders").alias("cohort_size"), F.explode(F.expr("sequence(1, weeks)")).alias("week")))
+    returned = F.coalesce(F.col("active_senders"), F.lit(0))
+    return cohorts.join(active.drop("last_day"), ["cohort_date", "week"], "left").select(
+        "cohort_date", "week", "cohort_size", returned.alias("active_senders"),
+        (F.lit(100.0) * returned / F.col("cohort_size")).alias("retention_pct"))
+
+
+def token_mix(df: DataFrame) -> DataFrame:
+    """Share of each token in a chain's daily confirmed volume; null where the chain moved nothing that day."""
+    volume = (confirmed(df).groupBy(F.to_date("timestamp").alias("trade_date"), CHAIN, TOKEN)
+              .agg(F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("volume_usd")))
+    total = F.sum("volume_usd").over(Window.partitionBy("trade_date", CHAIN))
+    return volume.withColumn("share_pct", F.when(total != 0, F.lit(100.0) * F.col("volume_usd") / total))

@@ -12,6 +12,7 @@ from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.text import grouped, money, percent, signed
 from ledgerlens.operators.aggregates import report_period
@@ -57,6 +58,8 @@ def kpi_report(df: DataFrame, current: tuple[dt.date, dt.date] | None = None,
         pop = pop.where(F.col("current_period").isNotNull() | F.col("prior_period").isNotNull())
         pop = pop.select(*by, F.struct(*period_changes(F.col("current_period"), F.col("prior_period")),
                                        "current_period", "prior_period").alias("period_over_period"))
+        if by:  # a group may have rows in the prior range only
+            rep = null_safe_join(pop.select(*by), rep, by, broadcast_right=False)
         rep = null_safe_join(rep, pop, by, broadcast_right=False)
     else:
         rep = rep.withColumn("period_over_period", F.lit(None).cast(
@@ -102,48 +105,40 @@ def narrative(kpis: Column, pop: Column) -> Column:
     return F.array_compact(F.array(first, second, third, fourth))
 
 
+def _figure(value: Column, name: str) -> Column:
+    """A record field as text, by the unit that its name ends in."""
+    if name.endswith("_usd"):
+        return money(value)
+    if name.endswith(("_pct", "_pp")) or "_pct_" in name:
+        return percent(value, 2)
+    return grouped(F.coalesce(value.cast("double"), F.lit(0.0)), 2 if name.startswith(("avg", "median")) else 0)
+
+
+def _record_table(record: Column, fields: Sequence[T.StructField]) -> Column:
+    """A Markdown table with one row for each number in a record, named after its field."""
+    rows = [F.concat(F.lit(f"| {f.name.replace('_', ' ')} | "), _figure(record[f.name], f.name), F.lit(" |"))
+            for f in fields if isinstance(f.dataType, T.NumericType)]
+    return F.concat_ws("\n", F.lit("| figure | value |"), F.lit("|:--|--:|"), *rows)
+
+
 def report_markdown(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Adds ``markdown``: header, narrative, transaction, revenue and compliance tables,
-    and a comparison table when the report has one."""
-    k = F.col("kpis")
-    txn, rev, comp = k["transaction"], k["revenue"], k["compliance"]
-    pop = F.col("period_over_period")
-    row = lambda label, value: F.concat(F.lit(f"| {label} | "), value, F.lit(" |"))
-    header = ["| Metric | Value |", "|---|---|"]
-    lines = [
+    """Adds ``markdown``: header, narrative, a table for each KPI family, and one for the comparison if there is one.
+
+    The tables follow the KPI records, so a figure added to a family appears
+    in its statement.
+    """
+    parts = [
         F.concat(F.lit("# "), F.col("title")),
-        F.concat(F.lit("Generated "), F.date_format("generated_at", "yyyy-MM-dd HH:mm:ss"),
-                 F.lit(" by "), F.col("author")),
-        F.concat(F.lit("Period: "), F.coalesce(F.col("period.start").cast("string"), F.lit("N/A")),
-                 F.lit(" to "), F.coalesce(F.col("period.end").cast("string"), F.lit("N/A"))),
-        F.lit(""), F.lit("## Summary"),
-        F.array_join(F.transform("narrative", lambda s: F.concat(F.lit("- "), s)), "\n"),
-        F.lit(""), F.lit("## Transactions"), *[F.lit(h) for h in header],
-        row("Transactions", grouped(F.coalesce(txn["total_transactions"], F.lit(0)), 0)),
-        row("Success rate", percent(F.coalesce(txn["success_rate_pct"], F.lit(0.0)), 1)),
-        row("Confirmed volume", money(txn["total_volume_usd"])),
-        row("Mean confirmed transfer", money(txn["avg_transaction_usd"])),
-        row("99th percentile transfer", money(txn["p99_transaction_usd"])),
-        F.lit(""), F.lit("## Revenue"), *[F.lit(h) for h in header],
-        row("Fee revenue", money(rev["total_fee_revenue_usd"])),
-        row("Take rate", percent(F.coalesce(rev["fee_revenue_pct"], F.lit(0.0)), 4)),
-        row("Mean daily volume", money(rev["avg_daily_volume_usd"])),
-        row("Last day vs a week before", percent(rev["wow_volume_growth_pct"], 2)),
-        F.lit(""), F.lit("## Compliance"), *[F.lit(h) for h in header],
-        row("High-value transfers (at least $10K)", grouped(F.coalesce(comp["high_value_transaction_count"], F.lit(0)), 0)),
-        row("High-value volume", money(comp["high_value_volume_usd"])),
-        row("Flagged for review", grouped(F.coalesce(comp["flagged_for_review"], F.lit(0)), 0)),
-        row("Failed rate", percent(F.coalesce(comp["failed_transaction_rate_pct"], F.lit(0.0)), 3)),
-    ]
-    comparison = F.when(pop.isNotNull(), F.concat_ws(
-        "\n", F.lit(""), F.lit("## Change on prior period"), F.lit("| Metric | Change |"), F.lit("|---|---|"),
-        row("Volume", F.concat(signed(pop["volume_delta_usd"], 2, "$"), F.lit(" ("),
-                               signed(pop["volume_growth_pct"], 1), F.lit("%)"))),
-        row("Transactions", F.concat(signed(pop["transaction_count_delta"], 0), F.lit(" ("),
-                                     signed(pop["transaction_count_growth_pct"], 1), F.lit("%)"))),
-        row("Success rate", F.concat(signed(pop["success_rate_delta_pp"], 2), F.lit(" pp")))))
-    body = F.concat_ws("\n", *lines)
-    return report.withColumn("markdown", F.concat_ws("\n", body, comparison))
+        F.concat(F.lit("*"), F.coalesce(F.col("period.start").cast("string"), F.lit("no data")), F.lit(" – "),
+                 F.coalesce(F.col("period.end").cast("string"), F.lit("no data")), F.lit("*, "), F.col("author"),
+                 F.lit(", "), F.date_format("generated_at", "yyyy-MM-dd HH:mm")),
+        F.array_join("narrative", " ")]
+    for family in report.schema["kpis"].dataType.fields:
+        parts += [F.lit(f"## {family.name.capitalize()} figures"), _record_table(F.col("kpis")[family.name], family.dataType.fields)]
+    change = F.col("period_over_period")
+    parts.append(F.when(change.isNotNull(), F.concat(
+        F.lit("## Change on prior period\n\n"), _record_table(change, report.schema["period_over_period"].dataType.fields))))
+    return report.withColumn("markdown", F.concat_ws("\n\n", *parts))
 
 
 def report_json(report: DataFrame) -> Column:

@@ -62,17 +62,12 @@ def run_scoped_path(spark: SparkSession, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared folder and return it read back.
+    """Write ``df`` once to the shared folder and return it read back.
 
     Used for an intermediate that several branches of one job consume, so the
     input is scanned once and each branch reads only the columns it needs;
-    lineage is cut at the table. Without a configured shared folder the frame
-    is returned as it is.
+    lineage is cut at the table. Spark removes the files once the frame is no
+    longer used, if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
     """
-    spark = df.sparkSession
-    configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getCheckpointDir()
-    if not configured:
-        return df
-    path = run_scoped_path(spark, "intermediate")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    shared_dir(df.sparkSession)
+    return df.checkpoint()

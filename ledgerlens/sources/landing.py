@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens import schemas
-from ledgerlens.functions.parsing import STATUSES, empty_to_null, is_decimal_text, parse_decimal, parse_event_time
+from ledgerlens.functions.parsing import STATUSES, empty_to_null, is_decimal_text, parse_decimal, parse_event_time, stripped
 
 RECORD_KEY = ["source_file", "line_no"]
 # Fields checked, in order; the reason names the first that fails.
@@ -32,9 +32,9 @@ def records(landing: DataFrame) -> DataFrame:
 
 def failure_reason(df: DataFrame) -> Column:
     """The first field that fails validation, or null for a valid record."""
-    hash_text = F.trim(F.coalesce(F.col("transaction_hash"), F.lit("")))
+    hash_text = stripped(F.coalesce(F.col("transaction_hash"), F.lit("")))
     fee = F.coalesce(F.col("gas_fee_usd"), F.lit(""))
-    status = F.lower(F.trim(F.coalesce(F.col("status"), F.lit(""))))
+    status = F.lower(stripped(F.coalesce(F.col("status"), F.lit(""))))
     return (F.when(hash_text == F.lit(""), F.lit("transaction_hash"))
              .when(parse_event_time(F.col("timestamp")).isNull(), F.lit("timestamp"))
              .when(~is_decimal_text(F.col("amount_usd")), F.lit("amount_usd"))
@@ -59,12 +59,12 @@ def typed(valid: DataFrame) -> DataFrame:
     ts = parse_event_time(F.col("timestamp"))
     return valid.select(
         *RECORD_KEY,
-        F.trim(F.col("transaction_hash")).alias("transaction_hash"),
+        stripped(F.col("transaction_hash")).alias("transaction_hash"),
         *[empty_to_null(F.col(c)).alias(c) for c in PASSTHROUGH_TEXT[:4]],
         parse_decimal(F.col("amount_usd")).alias("amount_usd"),
         parse_decimal(empty_to_null(F.col("gas_fee_usd"))).alias("gas_fee_usd"),
         empty_to_null(F.col("tx_type")).alias("tx_type"),
-        F.lower(F.trim(F.col("status"))).alias("status"),
+        F.lower(stripped(F.col("status"))).alias("status"),
         ts.alias("timestamp"),
         F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"),
         F.col("received_at").alias("ingested_at"))

@@ -22,29 +22,15 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-# Largest batch whose keys are broadcast to probe the stored table.
-BROADCAST_KEYS = 2_000_000
-
-
-def append_new(rows: DataFrame, path: str, key: Sequence[str], broadcast_keys: int = BROADCAST_KEYS) -> None:
+def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append the rows whose ``key`` is not yet stored at ``path``.
 
     Appending the same rows again adds nothing, so a replayed batch is harmless.
-    When the batch has at most ``broadcast_keys`` keys they are broadcast and
-    the stored keys are probed where they lie, so the stored table is scanned
-    but never shuffled; larger batches use a shuffled anti-join.
     """
-    spark = rows.sparkSession
     key = list(key)
     fresh = rows.dropDuplicates(key)
-    if table_exists(spark, path):
-        stored = spark.read.parquet(path).select(*key)
-        incoming = fresh.select(*key)
-        if incoming.count() <= broadcast_keys:
-            seen = stored.join(F.broadcast(incoming), key, "left_semi")
-            fresh = fresh.join(F.broadcast(seen), key, "left_anti")
-        else:
-            fresh = fresh.join(stored, key, "left_anti")
+    if table_exists(rows.sparkSession, path):
+        fresh = fresh.join(rows.sparkSession.read.parquet(path).select(*key), key, "left_anti")
     fresh.write.mode("append").parquet(path)
 
 

@@ -27,10 +27,9 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session("local[4]", shuffle_partitions=4, app_name="ledgerlens-tests",
-                            extra={"spark.driver.memory": "6g"})
+                            extra={"spark.driver.memory": "6g",
+                                   "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
 
 

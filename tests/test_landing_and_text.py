@@ -53,6 +53,15 @@ def landing_row(line, tx_hash="0xabc", ts="2024-06-01 00:00:00", amount="10.00",
             dt.datetime(2024, 6, 1, 1))
 
 
+def test_white_space_around_feed_text(spark):
+    rows = [landing_row(1, tx_hash="\t"), landing_row(2, ts="2024-06-01 00:00:00\n"), landing_row(3, amount="10.00\n"),
+            landing_row(4, fee="1.5\n"), landing_row(5, tx_hash="0xdef\t", status="\r\nconfirmed\t")]
+    valid, bad = split_landing(spark.createDataFrame(rows, schemas.LANDING))
+    assert {r.line_no: r.reason for r in bad.collect()} == {1: "transaction_hash", 2: "timestamp", 3: "amount_usd", 4: "gas_fee_usd"}
+    (ok,) = valid.collect()
+    assert (ok.transaction_hash, ok.status) == ("0xdef", "confirmed")
+
+
 def test_first_failing_field_and_parsed_record(spark):
     rows = [
         landing_row(1, tx_hash="  "),
@@ -82,4 +91,5 @@ def test_narrative_quotes_the_kpis(spark):
     assert "$28,010" in text and "10 transactions" in text and "90.0%" in text
     assert "1 high-value transfers" in text and "$20,000" in text and "0 were flagged" in text
     assert "up 1,300.0%" in text and "+$26,000" in text
-    assert "| Transactions | 10 |" in rep.markdown and "| High-value volume | $20,000.00 |" in rep.markdown
+    assert "| total transactions | 10 |" in rep.markdown and "| high value volume usd | $20,000.00 |" in rep.markdown
+    assert "## Users figures" in rep.markdown
