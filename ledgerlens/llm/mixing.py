@@ -71,9 +71,9 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3, seed: int = 17) -> DataFrame:
     """The mixed documents themselves: the columns of ``docs``, each row as often as the mix takes it."""
-    planned = plan_mix(docs, weights, most_repeats, seed).where("mix_copies > 0")
-    copies = F.explode(F.array_repeat(F.lit(1), F.col("mix_copies").cast("int")))
-    return planned.withColumn("mix_copies", copies).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("row"))
+    planned = plan_mix(rows, weights, most_repeats, seed)
+    return planned.select(F.explode(F.array_repeat("row", F.col("mix_copies").cast("int"))).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

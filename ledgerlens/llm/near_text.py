@@ -326,14 +326,14 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     named = [F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")]
     gone = sized_side(marked.where(~stays).select(*named).distinct())
     several = sized_side(marked.where(stays & (F.col("_times") > 1)).select(*named).distinct())
-    rows = docs.withColumn("_text", F.xxhash64("text"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
     def same(side: DataFrame):
-        return (rows["doc_id"] == side["_id"]) & (rows["_text"] == side["_hash"])
+        return (rows["doc_id"] == side["_id"]) & (rows["text_hash"] == side["_hash"])
 
     rows = rows.join(gone, same(gone), "left_anti")
     once = rows.join(several, same(several), "left_anti")
-    return once.unionByName(rows.join(several, same(several), "left_semi").dropDuplicates(["doc_id", "_text"])).drop("_text")
+    return once.unionByName(rows.join(several, same(several), "left_semi").dropDuplicates(["doc_id", "text_hash"])).select("row.*")
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
