@@ -245,27 +245,32 @@ class RangeSplit:
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[SortKey], pos_col: str = "position",
               size_col: str | None = None, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-              split: RangeSplit | None = None, carry_from: DataFrame | None = None) -> DataFrame:
+              split: RangeSplit | None = None, carry_from: DataFrame | None = None,
+              weight: str | None = None) -> DataFrame:
     """Add the 1-based position of each row within its ``by`` group under ``order``.
 
     With ``size_col`` the group's row count is added as well. Equal keys get
-    consecutive positions in either order, as ``row_number`` would.
+    consecutive positions in either order, as ``row_number`` would. With
+    ``weight`` a row stands for that many equal ones and gets the position of
+    the last of them.
     ``carry_from`` may name a cheaper frame with the same rows and key columns
     (for example the input of an earlier stage) to count segments from.
     """
     rs = split or RangeSplit(df, by, order, rows_per_segment)
     seg = rs.assign(df)
     w = rs.window()
-    local = seg.withColumn("_lpos", F.row_number().over(w))
+    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    place = F.row_number().over(w) if weight is None else rows.over(w.rowsBetween(Window.unboundedPreceding, 0))
+    local = seg.withColumn("_lpos", place)
     if size_col:
-        local = local.withColumn("_lsize", F.count(F.lit(1)).over(
+        local = local.withColumn("_lsize", rows.over(
             w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
     if not rs.bounds:
         out = local.withColumn(pos_col, F.col("_lpos").cast("long"))
         if size_col:
             out = out.withColumn(size_col, F.col("_lsize").cast("long"))
         return out.drop("_lpos", "_lsize", SEG)
-    counts = rs.only_split(rs.assign(carry_from) if carry_from is not None else seg).groupBy(SEG, *rs.by).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = rs.only_split(rs.assign(carry_from) if carry_from is not None else seg).groupBy(SEG, *rs.by).agg(rows.alias("_cnt"))
     cw = rs.carry_window()
     carry = (counts
              .withColumn("_before", F.coalesce(F.sum("_cnt").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

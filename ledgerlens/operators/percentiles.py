@@ -1,10 +1,11 @@
 """Exact and approximate percentiles per group.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task. Here the exact form ranks values with the range-split positions and
-reads only the two order statistics around ``(n - 1) q`` for each quantile,
-so a chain or wallet holding a third of the ledger is handled like any
-other. The approximate form uses ``percentile_approx`` (a mergeable
+task. Here the exact form counts how often each value occurs, ranks the
+distinct values with the range-split positions and reads only the two order
+statistics around ``(n - 1) q`` for each quantile. A chain or wallet holding a
+third of the ledger is handled like any other, and so is a value that most
+rows share. The approximate form uses ``percentile_approx`` (a mergeable
 quantile summary), with rank error ``1 / accuracy``.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, asc, positions
+from ledgerlens.session import materialize
 
 STANDARD_QUANTILES = {"median": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -34,22 +36,26 @@ def exact_percentiles(df: DataFrame, value: str, by: Sequence[str] = (),
     values are left out; groups without values give no row.
     """
     by = list(by)
-    vals = df.where(_valid(value)).select(*by, value)
-    ranked = positions(vals, by, [asc(value)], pos_col="_p", size_col="_n", rows_per_segment=rows_per_segment)
+    vals = materialize(df.where(_valid(value)).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_times")))
+    ranked = positions(vals, by, [asc(value)], pos_col="_p", size_col="_n", rows_per_segment=rows_per_segment,
+                       weight="_times")
     n = F.col("_n")
-    p = F.col("_p")
+
+    def covers(position: Column) -> Column:
+        return (position <= F.col("_p")) & (position > F.col("_p") - F.col("_times"))
+
     keep = F.lit(False)
     picks = []
     for name, q in quantiles.items():
         h = (n - F.lit(1)).cast("double") * F.lit(float(q))
         lo = F.floor(h).cast("long") + F.lit(1)
         hi = F.least(lo + F.lit(1), n)
-        keep = keep | (p == lo) | (p == hi)
+        keep = keep | covers(lo) | covers(hi)
         picks.append((name, h, lo, hi))
     aggs = [F.max(n).alias(count_col)]
     for name, _h, lo, hi in picks:
-        aggs.append(F.max(F.when(p == lo, F.col(value))).alias(f"_{name}_lo"))
-        aggs.append(F.max(F.when(p == hi, F.col(value))).alias(f"_{name}_hi"))
+        aggs.append(F.max(F.when(covers(lo), F.col(value))).alias(f"_{name}_lo"))
+        aggs.append(F.max(F.when(covers(hi), F.col(value))).alias(f"_{name}_hi"))
     grouped = ranked.where(keep).groupBy(*by).agg(*aggs)
     out = grouped
     for name, q in quantiles.items():

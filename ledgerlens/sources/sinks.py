@@ -47,6 +47,8 @@ def latest_version(spark: SparkSession, path: str, fmt: str = "parquet") -> str
 def write_version(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of the table at ``path``; returns the version label."""
     version = new_version()
+    if partition_by:  # rows of a folder come together, so that each task writes few files
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -39,54 +39,52 @@ class KeyedTable:
 
     A merge reads the latest version of the buckets the batch touches, keeps
     the greatest ``version`` per key and appends a new version of those
-    buckets (``_bucket=<b>/v=<label>``); readers take the latest version of
-    every bucket. Nothing is deleted, so a merge never removes files it is
-    reading, and merging the same rows again, in any order or batching,
+    buckets (``rows/_bucket=<b>/v=<label>``). Only when these are written does
+    it enter them in ``merges``, and readers take the latest version entered
+    there. So a merge that was cut off stays unseen, no merge removes files it
+    is reading, and merging the same rows again, in any order or batching,
     leaves the same table.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, version: str, buckets: int = 64):
-        self.spark, self.path, self.key, self.version, self.buckets = spark, path, key, version, buckets
+        self.spark, self.key, self.version, self.buckets = spark, key, version, buckets
+        self.rows, self.merges = f"{path}/rows", f"{path}/merges"
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def _latest_folders(self) -> dict[int, str]:
-        """Latest version folder of each bucket, from a file listing (at most ``buckets`` entries)."""
-        if not table_exists(self.spark, f"{self.path}/{BUCKET}=*/{VERSION}=*"):
+    def _latest(self) -> dict[int, str]:
+        """Latest finished version of each bucket (at most ``buckets`` entries)."""
+        if not table_exists(self.spark, self.merges):
             return {}
-        latest: dict[int, str] = {}
-        pattern = f"{self.path}/{BUCKET}=*/{VERSION}=*"
-        for f in self.spark.read.option("basePath", self.path).parquet(pattern).inputFiles():
-            parts = dict(p.split("=", 1) for p in f.split("/") if p.startswith((f"{BUCKET}=", f"{VERSION}=")))
-            if BUCKET in parts and VERSION in parts:
-                b = int(parts[BUCKET])
-                latest[b] = max(latest.get(b, ""), parts[VERSION])
-        return latest
+        entries = self.spark.read.parquet(self.merges)
+        return dict(tuple(r) for r in entries.groupBy("bucket").agg(F.max("label")).collect())
 
     def _read_buckets(self, wanted: set[int] | None = None) -> DataFrame | None:
-        latest = self._latest_folders()
-        folders = [f"{self.path}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(latest.items())
+        folders = [f"{self.rows}/{BUCKET}={b}/{VERSION}={v}" for b, v in sorted(self._latest().items())
                    if wanted is None or b in wanted]
         if not folders:
             return None
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return self.spark.read.option("basePath", self.rows).parquet(*folders)
 
     def read(self) -> DataFrame:
-        rows = self._read_buckets()
-        if rows is None:
-            raise FileNotFoundError(f"no stored version under {self.path}")
-        return rows.drop(BUCKET, VERSION)
+        stored = self._read_buckets()
+        if stored is None:
+            raise FileNotFoundError(f"no stored version under {self.rows}")
+        return stored.drop(BUCKET, VERSION)
 
     def merge(self, batch: DataFrame) -> None:
-        incoming = batch.withColumn(BUCKET, self._bucket())
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        incoming = batch.withColumn(BUCKET, bucket)
         # At most `buckets` values: the touched buckets are listed on the driver.
         touched = {r[0] for r in incoming.select(BUCKET).distinct().collect()}
+        if not touched and self._latest():
+            return
         stored = self._read_buckets(touched)
         candidates = incoming if stored is None else stored.select(*incoming.columns).unionByName(incoming)
-        merged = latest_versions(candidates, self.key, self.version)
-        (merged.withColumn(VERSION, F.lit(new_version()))
-               .write.mode("append").partitionBy(BUCKET, VERSION).parquet(self.path))
+        label = new_version()
+        (latest_versions(candidates, self.key, self.version).hint("rebalance", BUCKET)
+         .withColumn(VERSION, F.lit(label))
+         .write.mode("append").partitionBy(BUCKET, VERSION).parquet(self.rows))
+        entries = self.spark.createDataFrame([(b, label) for b in sorted(touched)], "bucket int, label string")
+        entries.coalesce(1).write.mode("append").parquet(self.merges)
 
 
 class VersionedState:

@@ -157,3 +157,22 @@ def test_two_level_lookup_matches_brute_force(spark, tree_size):
     want = brute_sequences(rows)
     for r in got:
         assert r._prev == want[r.h][1]
+
+
+def test_a_value_that_most_rows_share_is_ranked_as_one(spark):
+    """Nine in ten values are equal: percentiles and top shares stay exact, with a position per distinct value."""
+    values = [5.0] * 900 + [float(i) for i in range(100)]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(values)
+    p = exact_percentiles(df, "v", quantiles={"low": 0.03, "median": 0.5, "high": 0.97}, rows_per_segment=10).first()
+    for name, q in (("low", 0.03), ("median", 0.5), ("high", 0.97)):
+        at = (len(ordered) - 1) * q
+        low = ordered[int(at)]
+        assert p[name] == pytest.approx(low + (at - int(at)) * (ordered[int(at) + 1] - low))
+    assert p.n == 1000
+    share = top_share(df, "v", fraction=0.5, rows_per_segment=10).first()
+    assert (share.members, share.k) == (1000, 500)
+    assert share.top_sum == pytest.approx(sum(ordered[-500:])) and share.all_sum == pytest.approx(sum(values))
+    counted = df.groupBy("v").count()
+    last = {r.v: r.position for r in positions(counted, [], [asc("v")], rows_per_segment=10, weight="count").collect()}
+    assert last == {v: max(i for i, x in enumerate(ordered, 1) if x == v) for v in set(values)}

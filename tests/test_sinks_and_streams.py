@@ -91,6 +91,19 @@ def test_keyed_merge_is_idempotent_in_any_batching(spark):
     assert_same_rows(late_first.read().select(*whole.columns).collect(), expected)
 
 
+def test_keyed_table_ignores_a_merge_that_was_cut_off(spark):
+    path = scratch() + "/k"
+    table = KeyedTable(spark, path, "transaction_hash", "ingested_at", buckets=2)
+    rows = spark.createDataFrame([(f"k{i}", i) for i in range(20)], "transaction_hash string, ingested_at long")
+    table.merge(rows)
+    # Part of a later version that was never entered, as a lost driver leaves it.
+    (rows.limit(1).selectExpr("*", "0 AS _bucket", "'99999999999999999999-x' AS v")
+     .write.mode("append").partitionBy("_bucket", "v").parquet(f"{path}/rows"))
+    assert table.read().count() == 20
+    table.merge(rows.selectExpr("transaction_hash", "ingested_at + 1 AS ingested_at"))
+    assert table.read().agg({"ingested_at": "sum"}).first()[0] == sum(range(1, 21))
+
+
 def test_append_new_adds_each_key_once(spark):
     df = spark.createDataFrame([("f", 1, "a"), ("f", 1, "a"), ("f", 2, "b")], "source_file string, line_no long, v string")
     path = scratch() + "/a"
