@@ -105,8 +105,25 @@ def _filings(found: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
         yield band, spare, mix(content + mix(names.astype(np.uint64) + np.uint64(band << 32)))
 
 
-def _file(docs: DataFrame, tasks: int, common: dict[int, int | None]) -> DataFrame:
-    """Rows ``(task, node, tag, entries)``: what a document files under, dealt to tasks by hash.
+def _tasks_by_band(owners: DataFrame) -> np.ndarray:
+    """The first task of every band, and after them the number of all tasks.
+
+    Documents meet within a band only. With tasks of its own for each band, in
+    proportion to the shingles there, a document's entries go to few tasks
+    however many there are in all, and so travel in few rows.
+    """
+    band = F.size(F.filter(F.lit(BANDS), lambda least: least <= F.col("n"))) - 1
+    held = np.zeros(len(BANDS) + 1)
+    for at, shingles in owners.groupBy(band.alias("band")).agg(F.sum("n")).where("band >= 0").collect():
+        held[at] = shingles
+    filed = held[:-1] + held[1:] / 2
+    least = int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions")) * filed / max(1.0, filed.sum())
+    tasks = np.ceil(np.maximum(least, filed / (2 * ENTRIES_PER_TASK))).astype(np.int64)
+    return np.concatenate([[0], np.cumsum(np.maximum(1, tasks))])
+
+
+def _file(docs: DataFrame, first_task: np.ndarray, common: dict[int, int | None]) -> DataFrame:
+    """Rows ``(task, node, tag, entries)``: what a document files under, dealt to the tasks of the band by hash.
 
     ``tag`` holds the band and how many large groups are too many for the document.
     """
@@ -118,10 +135,11 @@ def _file(docs: DataFrame, tasks: int, common: dict[int, int | None]) -> DataFra
                 if node is None or common.get(node, doc) != doc:
                     continue
                 for band, spare, hashes in _filings(found):
-                    task = (hashes >> np.uint64(32)) % np.uint64(tasks)
+                    start, end = first_task[band:band + 2].tolist()
+                    task = start + ((hashes >> np.uint64(32)) % np.uint64(end - start)).astype(np.int64)
                     order = np.argsort(task, kind="stable")
                     task, entries = task[order], hashes[order].astype(np.uint32)
-                    cuts = np.flatnonzero(np.diff(task.astype(np.int64), prepend=-1))
+                    cuts = np.flatnonzero(np.diff(task, prepend=-1))
                     tag = band << 20 | min(max(0, spare + 1), 0xFFFFF)
                     rows += [(t, node, tag, entries[a:b].tobytes())
                              for t, a, b in zip(task[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(task)])]
@@ -268,13 +286,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     measured = shingle_table(docs).checkpoint()
     owners = (measured.where("node is not null").groupBy("node")
               .agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("copies"), F.first("n_shingles").alias("n"), F.first("parity").alias("parity")).checkpoint())
-    rows, total = owners.agg(F.coalesce(F.sum("copies"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, int(total) // (2 * ENTRIES_PER_TASK) + 1)
+    rows = owners.agg(F.coalesce(F.sum("copies"), F.lit(0))).first()[0]
     # At most 1 / COMMON_SHARE nodes have so many copies.
     common = {r[0]: r[1] for r in owners.where(F.col("copies") > max(8, COMMON_SHARE * rows)).select("node", "owner").collect()}
 
-    met = (_file(docs, tasks, common).groupBy("task")
+    met = (_file(docs, _tasks_by_band(owners), common).groupBy("task")
            .applyInArrow(_meet, "a long, b long, spot long, tag int").checkpoint())
     sizes, owners = owners.select("node", "n", "parity"), owners.select("node", "owner")
     pairs = _possible(met.where("b is not null").select("a", "b").distinct(), sizes)
