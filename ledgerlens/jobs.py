@@ -31,7 +31,7 @@ from ledgerlens.operators.windows import cumulative_users as running_new_users
 from ledgerlens.plans import experiments as exp
 from ledgerlens.plans import kpis
 from ledgerlens.plans import ledger_reports as ledger
-from ledgerlens.plans import reports
+from ledgerlens.plans import oversight, reports
 from ledgerlens.session import run_scoped_path, work_path
 from ledgerlens.sources import landing as land
 from ledgerlens.sources.experiments import read_design_grid, read_experiments, read_looks, read_observations
@@ -520,3 +520,30 @@ def sender_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chain_token_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily token shares of each chain's volume."""
     return ledger.token_mix(_txns(spark, tables_dir))
+
+
+# --- oversight --------------------------------------------------------------------
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every drill-down total of the dashboard."""
+    return oversight.dashboard_cube(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+def settlement_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome and duration of pending transactions per chain."""
+    return oversight.settlement_times(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+def structuring_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Senders who may be splitting payments to stay below the high-value threshold."""
+    return oversight.structuring_alerts(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+def flagged_funds_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses that money from transfers under review could have reached."""
+    return oversight.flagged_funds_trace(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+def experiment_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the arms of each experiment are evenly filled."""
+    return oversight.experiment_balance(*_experiment_tables(spark, tables_dir))

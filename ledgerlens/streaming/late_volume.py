@@ -3,7 +3,7 @@
 A record is on time when it arrives before its event date's midnight plus
 ``24 + lateness_hours`` hours. The state is one row per event date; a day's
 on-time figures are final once any arriving record passes that limit (or
-the input ends), and it is then emitted once to the finals table. Later
+the input ends for good), and it is then emitted once to the finals table. Later
 records for the day only raise its ``late_records`` count.
 """
 
@@ -52,8 +52,12 @@ def report(state: DataFrame) -> DataFrame:
 
 def run(spark: SparkSession, source: str, state_path: str, finals_path: str, checkpoint: str,
         lateness_hours: int = LATENESS_HOURS, max_files_per_trigger: int | None = 1,
-        available_now: bool = True) -> DataFrame:
-    """Returns one row per event date; at the end of the input every day is final."""
+        available_now: bool = True, input_ends: bool = False) -> DataFrame:
+    """Returns one row per event date.
+
+    Days that may still get records on time stay out of the finals table when
+    the job stops, unless ``input_ends`` says that nothing more will arrive.
+    """
     state = VersionedState(spark, state_path)
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -68,5 +72,6 @@ def run(spark: SparkSession, source: str, state_path: str, finals_path: str, che
     if not available_now:
         return query
     final = state.latest()
-    append_new(report(final), finals_path, ["trade_date"])
+    if input_ends:
+        append_new(report(final), finals_path, ["trade_date"])
     return report(final)

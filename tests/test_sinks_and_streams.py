@@ -134,10 +134,13 @@ def test_streaming_upsert_and_alerts_after_restart(spark):
 
 
 def test_late_records_are_counted_not_added(spark):
-    rows = sample_rows()
-    src, root = feed(spark, rows), scratch()
-    late_volume.run(spark, src, f"{root}/state", f"{root}/finals", f"{root}/ckpt")
-    out = {r.trade_date.day: r for r in late_volume.run(spark, src, f"{root}/state", f"{root}/finals", f"{root}/ckpt").collect()}
+    rows = sorted(sample_rows(), key=lambda r: r["ingested_at"])
+    src, root = feed(spark, rows[:40]), scratch()
+    args = (spark, src, f"{root}/state", f"{root}/finals", f"{root}/ckpt")
+    stopped = late_volume.run(*args).count()
+    assert spark.read.parquet(f"{root}/finals").count() < stopped
+    delivered(spark, rows[40:]).coalesce(1).write.parquet(src.replace("*", "later"))
+    out = {r.trade_date.day: r for r in late_volume.run(*args, input_ends=True).collect()}
     assert out[2].late_records >= 1
     confirmed = [r for r in rows if r["status"] == "confirmed"]
     on_time = [r for r in confirmed if (r["ingested_at"] - r["timestamp"].replace(hour=0, minute=0, second=0,
@@ -146,7 +149,8 @@ def test_late_records_are_counted_not_added(spark):
     assert sum(r.txn_count for r in out.values()) == len(on_time)
     assert sum(r.late_records for r in out.values()) == len(confirmed) - len(on_time)
     finals = spark.read.parquet(f"{root}/finals")
-    assert finals.count() == finals.select("trade_date").distinct().count() == len(out)
+    assert {r.trade_date.day: r.txn_count for r in finals.collect()} == {d: r.txn_count for d, r in out.items()}
+    assert finals.count() == len(out)
 
 
 def test_continuous_stream_returns_its_query(spark):
