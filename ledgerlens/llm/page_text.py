@@ -1,24 +1,20 @@
-"""Main text of web pages, found through the template that pages of one host share.
+"""Main text of web pages: all that stands outside menus, notices and the like.
 
-Elements that occur equally often on every page of a host form a class: the
-frame, with one of each per page, and the repeated parts that nest in it.
-What the frame leaves open are slots. The slot that holds most of the text,
-not counting menus, notices and the like, is where the host puts its
-articles; its text is extracted from every page.
+A page can hold its article in several places, such as a headline beside the
+box with the paragraphs. The text of all of them is returned in page order.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import sized_side, table
+from ledgerlens.llm.shared import table
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -97,73 +93,21 @@ def _aside(tag: str, attributes: str) -> bool:
     return tag in ASIDE_TAGS or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(_names(attributes))
 
 
-def page_elements(page: str) -> dict[str, tuple[int, int]]:
-    """For every path of elements outside asides: how often it occurs and how many characters of text are below it."""
-    times, below = Counter(), Counter()
-    for path, aside, text in _blocks(page):
-        if aside:
-            continue
-        if text:
-            for depth in range(1, len(path) + 1):
-                below["/".join(path[:depth])] += len(text)
-        else:
-            times["/".join(path)] += 1
-    return {path: (n, below[path]) for path, n in times.items()}
-
-
-def slot_text(page: str, slot: str | None) -> str:
-    """Text below ``slot``, a block per line; of the whole page without its asides, if the page lacks the slot."""
-    everything, inside = [], []
-    for path, aside, text in _blocks(page):
-        if text and not aside:
-            everything.append(text)
-            if slot is not None and ("/".join(path) + "/").startswith(slot + "/"):
-                inside.append(text)
-    return "\n".join(inside or everything)
-
-
-def article_slots(pages: DataFrame, frame_share: float = 0.8, text_share: float = 0.9) -> DataFrame:
-    """``(host, slot)``: where each host puts its articles.
-
-    The vector of an element's occurrences over a host's pages is summed up in
-    one random number per page, so equal sums mean equal vectors and no list
-    of pages is kept. A class is valid if its elements occur once on at least
-    ``frame_share`` of the pages; of its slots the innermost that still holds
-    ``text_share`` of the text is taken.
-    """
-    @F.arrow_udf("array<struct<path:string,times:int,chars:long>>")
-    def elements(texts: pa.Array) -> pa.Array:
-        return pa.array([[{"path": p, "times": n, "chars": c} for p, (n, c) in page_elements(t.as_py() or "").items()] for t in texts],
-                        pa.list_(pa.struct([("path", pa.string()), ("times", pa.int32()), ("chars", pa.int64())])))
-
-    found = pages.select("host", F.xxhash64("page_id", "url").alias("page"), F.explode(elements("html")).alias("e")).select("host", "page", "e.*")
-    mark = F.pmod(F.col("page"), F.lit((1 << 31) - 1)).cast("decimal(38,0)")
-    vectors = found.groupBy("host", "path").agg(
-        F.sum(mark * F.col("times")).alias("vector"), F.count(F.lit(1)).alias("pages"),
-        F.sum(F.when(F.col("times") == 1, 1).otherwise(0)).alias("once"), F.sum("chars").alias("chars"))
-    host, same = Window.partitionBy("host"), Window.partitionBy("host", "vector")
-    ranked = (vectors.withColumn("all_pages", F.max("pages").over(host)).withColumn("all_chars", F.max("chars").over(host))
-              .withColumn("members", F.count(F.lit(1)).over(same))
-              .where((F.col("once") >= frame_share * F.col("all_pages")) & (F.col("chars") >= text_share * F.col("all_chars"))))
-    depth = F.size(F.split("path", "/"))
-    return ranked.groupBy("host").agg(F.max_by("path", F.struct(depth, F.col("members"), F.col("path"))).alias("slot"))
+def slot_text(page: str) -> str:
+    """All text outside asides in page order, a block per line."""
+    return "\n".join(text for _, aside, text in _blocks(page) if text and not aside)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (``page_id``, ``url``, ``html``) with ``text``, the main text; a column of that name is replaced.
 
-    Null or empty html gives an empty text. Pages without a readable url
-    share one template.
+    Null or empty html gives an empty text.
     """
     @F.arrow_udf("string")
-    def text(pages: pa.Array, slots: pa.Array) -> pa.Array:
-        return pa.array([slot_text(p.as_py() or "", s.as_py()) for p, s in zip(pages, slots)], pa.string())
-
-    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    pages = pages.withColumn("_host", host)
-    slots = sized_side(article_slots(pages.select(F.col("_host").alias("host"), "page_id", "url", "html")))
-    return (pages.join(slots.withColumnRenamed("host", "_of").withColumnRenamed("slot", "_slot"), F.col("_host") == F.col("_of"), "left")
-            .withColumn("text", text("html", "_slot")).drop("_host", "_of", "_slot"))
+    def text(pages: pa.Array) -> pa.Array:
+        return pa.array([slot_text(p.as_py() or "") for p in pages], pa.string())
+
+    return pages.withColumn("text", text("html"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
