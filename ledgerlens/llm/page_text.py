@@ -1,20 +1,25 @@
-"""Main text of web pages: all that stands outside menus, notices and the like.
+"""Main text of web pages, found through the template that pages of one host share.
 
-A page can hold its article in several places, such as a headline beside the
-box with the paragraphs. The text of all of them is returned in page order.
+Elements and blocks of text that occur equally often on every page of a host
+form a class. Large classes that occur on most pages are the host's template;
+what differs from page to page fills its slots. A page's main text is what
+stands in the slots, in page order. Names of elements are a hint where a slot
+holds something else than the article, such as a menu or an advertisement.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import table
+from ledgerlens.llm.shared import sized_side, table
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -23,11 +28,15 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold the article, by tag and by words in class, id or role.
+#: Elements that seldom hold the article, by tag and by words in class, id or role.
 ASIDE_TAGS = set("nav header footer aside form button dialog menu head".split())
 ASIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments cookie cookies consent "
                   "disclaimer footer form header masthead menu modal nav navbar navigation newsletter notice popup promo "
                   "promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: How surely an element is an aside. One that only may be, as "article-header", loses no more than its blocks of mere links.
+NO, MAYBE, YES = range(3)
+#: Pages from which a host's template is told, and from which text that repeats among paragraphs that differ belongs to it.
+LEAST_PAGES, SURE_PAGES = 3, 10
 #: Opening one of these closes an open one of the same kind.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -36,26 +45,29 @@ _BOUND = set("article aside body div dl footer form header html main nav ol sect
 
 def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """``(path of elements, whether within an aside, text)`` of each element begun and each block of text."""
-    stack: list[tuple[str, str, bool]] = []
+    stack: list[tuple[str, str, int]] = []
     words: list[str] = []
-
-    def place() -> tuple[tuple[str, ...], bool]:
-        return tuple(s[1] for s in stack), bool(stack) and stack[-1][2]
+    linked, plain = False, False
 
     def flush() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+        nonlocal plain
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            yield *place(), text
+            yield tuple(s[1] for s in stack), bool(stack) and stack[-1][2] > (MAYBE if plain else NO), text
+        plain = False
 
     for _, closing, tag, rest, text in _PART.findall(page):
         if text:
             words.append(html.unescape(text))
+            plain = plain or not linked and not text.isspace()
             continue
         tag = tag.lower()
+        if tag == "a":
+            linked = not closing
         if tag == "br":
             words.append(" ")
-        if not tag or tag in INLINE and not (tag != "br" and _aside(tag, rest)):
+        if not tag or tag in INLINE and not (tag != "br" and _aside(tag, rest) == YES):
             if not (closing and any(s[0] == tag for s in stack)):
                 continue
         yield from flush()
@@ -71,43 +83,116 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                 break
             if stack[i][0] in _BOUND:
                 break
-        inner = re.match("(?:main|article)$", tag) is not None
-        within = bool(stack) and stack[-1][2]
         names = ".".join(sorted(_names(rest)))
-        # A header within an article holds its title.
-        aside = within or _aside(tag, rest) and not (tag == "header" and any(s[0] in ("article", "main") for s in stack)) and not inner
+        aside = max(stack[-1][2] if stack else NO, _aside(tag, rest))
+        # A header within an article holds its title, and so does a main heading anywhere.
+        if tag in ("main", "article", "h1") or tag == "header" and any(s[0] in ("article", "main") for s in stack):
+            aside = NO
         stack.append((tag, f"{tag}.{names}" if names else tag, aside))
-        yield *place(), ""
+        yield tuple(s[1] for s in stack), aside == YES, ""
         if tag in VOID or rest.endswith("/") and tag not in _BOUND:
             stack.pop()
     yield from flush()
 
 
 def _names(attributes: str) -> set[str]:
+    """Words of the names; those of one name stay joined by hyphens."""
     if "=" not in attributes:
         return set()
-    return {w for value in _NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower()) if w}
+    found = (re.sub(r"[^a-z]+", "-", name).strip("-") for value in _NAMES.findall(attributes) for name in value.lower().split())
+    return {name for name in found if name}
+
 
+def _aside(tag: str, attributes: str) -> int:
+    if tag in ASIDE_TAGS:
+        return YES
+    if tag in ("html", "body"):
+        return NO
+    names = [set(name.split("-")) for name in _names(attributes)]
+    return YES if any(n <= ASIDE_NAMES for n in names) else MAYBE if any(n & ASIDE_NAMES for n in names) else NO
 
-def _aside(tag: str, attributes: str) -> bool:
-    return tag in ASIDE_TAGS or tag not in ("html", "body") and not ASIDE_NAMES.isdisjoint(_names(attributes))
 
+def _token(path: tuple[str, ...], text: str = "") -> int:
+    """Number of an element, or of a block of text at its place, that is the same on every page."""
+    return int.from_bytes(hashlib.blake2b("\0".join((*path, "", text)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
-def slot_text(page: str) -> str:
-    """All text outside asides in page order, a block per line."""
-    return "\n".join(text for _, aside, text in _blocks(page) if text and not aside)
+
+def page_tokens(page: str) -> list[tuple[int, int, int, int | None, int]]:
+    """``(token, place, times, blocks, content)`` of the page's elements and blocks of text outside asides.
+
+    ``place`` is the token of the element that holds the text, or the element's
+    own; ``blocks`` is the number of texts right below an element, null for a
+    text. ``content`` is equal on pages with all the same text.
+    """
+    times, blocks, texts = Counter(), Counter(), []
+    for path, aside, text in _blocks(page):
+        if not aside:
+            place = _token(path)
+            times[_token(path, text) if text else place, place] += 1
+            if text:
+                blocks[place] += 1
+                texts.append(text)
+    content = _token((), "\n".join(texts))
+    return [(token, place, n, blocks[place] if token == place else None, content) for (token, place), n in times.items()]
+
+
+def slot_text(page: str, template: set[int]) -> str:
+    """Text in the slots of ``template`` in page order, a block per line, without asides."""
+    return "\n".join(text for path, aside, text in _blocks(page)
+                     if text and not aside and not (template and _token(path, text) in template))
+
+
+def host_templates(pages: DataFrame, frame_share: float = 0.8) -> DataFrame:
+    """``(host, template)``: the blocks of text that belong to each host's template.
+
+    The vector of a token's occurrences over a host's pages is summed up in
+    one random number per page, so equal sums mean equal vectors and no list
+    of pages is kept. A class belongs to the template if it has more than one
+    token and occurs on at least ``frame_share`` of the pages. Its text counts
+    where the element holds nothing but such text; among paragraphs that
+    differ, only if seen on ``SURE_PAGES``. Text of pages that are all copies
+    of one another is no template.
+    """
+    names = ("token", "place", "times", "blocks", "content")
+
+    @F.arrow_udf("array<struct<token:long,place:long,times:long,blocks:long,content:long>>")
+    def tokens(texts: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(names, t)) for t in page_tokens(p.as_py() or "")] for p in texts],
+                        pa.list_(pa.struct([(n, pa.int64()) for n in names])))
+
+    sizes = sized_side(pages.where("html is not null").groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
+                       .where(F.col("all_pages") >= LEAST_PAGES))
+    found = (pages.join(sizes, "host", "left_semi")
+             .select("host", F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 24)).alias("mark"), F.explode(tokens("html")).alias("t"))
+             .select("host", "mark", "t.*"))
+    vectors = found.groupBy("host", "token", "place").agg(
+        F.sum(F.col("mark") * F.col("times")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"),
+        F.sum("blocks").alias("blocks"), (F.min("content") != F.max("content")).alias("differ"))
+    # Few tokens of a host are on most of its pages, however many pages it has.
+    frequent = (vectors.join(sizes, "host").where(F.col("pages") >= frame_share * F.col("all_pages"))
+                .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("host", "vector"))))
+    repeated = F.col("blocks").isNull() & F.col("differ") & (F.col("members") > 1)
+    place = Window.partitionBy("host", "place")
+    filled = F.sum(F.when(repeated, F.col("times"))).over(place) >= frame_share * F.max("blocks").over(place)
+    return (frequent.withColumn("filled", filled).where(repeated & (F.col("filled") | (F.col("pages") >= SURE_PAGES)))
+            .groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (``page_id``, ``url``, ``html``) with ``text``, the main text; a column of that name is replaced.
 
-    Null or empty html gives an empty text.
+    Null or empty html gives an empty text. Pages without a readable url
+    share one template.
     """
     @F.arrow_udf("string")
-    def text(pages: pa.Array) -> pa.Array:
-        return pa.array([slot_text(p.as_py() or "") for p in pages], pa.string())
-
-    return pages.withColumn("text", text("html"))
+    def text(pages: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array([slot_text(p.as_py() or "", set(t.as_py() or ())) for p, t in zip(pages, templates)], pa.string())
+
+    host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
+    pages = pages.withColumn("_host", host)
+    templates = sized_side(host_templates(pages.select(F.col("_host").alias("host"), "page_id", "url", "html")))
+    return (pages.join(templates.select(F.col("host").alias("_of"), F.col("template").alias("_template")), F.col("_host") == F.col("_of"), "left")
+            .withColumn("text", text("html", "_template")).drop("_host", "_of", "_template"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
