@@ -16,8 +16,11 @@ from ledgerlens.session import run_scoped_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts whose language can't be told: null texts and texts without a letter."""
-    told = language_id.identify(docs, language_id.train(docs))
+    """Drop null texts and texts without a letter, whose language can't be told; without labelled texts to learn from, only those go as well."""
+    model = language_id.train(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    told = language_id.identify(docs, model)
     return told.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 
