@@ -1,11 +1,12 @@
 """Find credentials in texts: known shapes, and tokens that look drawn at random.
 
 Known shapes are assignments to a secret-like name, access key ids and long
-runs of hex digits. Any other long token of mixed letters and digits is
+runs of hex digits. Any other long token with a letter is
 tested for randomness over the alphabet it seems to be written in: are its
 characters uniform, do they switch between the halves of the alphabet as
-often as chance has it, and are neighbours uncorrelated? Ordinary identifiers
-fail a test. Failing is declared with false-discovery control over all tokens
+often as chance has it, are neighbours uncorrelated, and are pairs of letters
+that are common in words as rare as chance has it? Ordinary identifiers and
+long words fail a test. Failing is declared with false-discovery control over all tokens
 of like length, since a short token can't fail as clearly as a long one; what
 doesn't fail is reported.
 """
@@ -27,17 +28,24 @@ KNOWN = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 RANDOM = "random"
-TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"(?<![A-Za-z0-9+/_-])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
 #: Alphabets from narrow to wide; a token is held to the first that has all its characters.
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "upper hex": "0123456789ABCDEF",
+    "upper letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    "lower letters": "abcdefghijklmnopqrstuvwxyz",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "lower": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "letters": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base62": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "+-/0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ_abcdefghijklmnopqrstuvwxyz",
 }
+#: Pairs of letters that make up two thirds or more of the pairs in words of English, French, German and Spanish.
+WORD_PAIRS = ("th he in er an re nd on en at ou ed ha to or it is hi es ng as st te et ti of le se ar nt ve al de ri ro io ic me ne ea "
+              "ra ce li ch ll be ma si om ur ge ei ie sc un ht di ss au rs sp ke el ns ta la da ue qu ai eu il us em ci do ad os ca ac "
+              "co pa po pr tr tu ut no na mi so lo ec ab ol id ig sh ct rt tt ni im am ir ts ee")
 #: Token lengths from which on p-values are judged together.
 LENGTHS = (20, 28, 40, 64, 128)
 FALSE_DISCOVERIES = 0.01
@@ -75,7 +83,7 @@ def known_spans(text: Column) -> list[Column]:
 
 
 def structure_p(token: Column) -> Column:
-    """Smallest p-value, corrected for three tests, that a random token would look as structured as this one."""
+    """Smallest p-value, corrected for four tests, that a random token would look as structured as this one."""
     p = F.lit(None).cast("double")
     for letters in reversed(ALPHABETS.values()):
         p = F.when(F.length(F.translate(token, letters, "")) == 0, _battery(token, letters)).otherwise(p)
@@ -103,7 +111,20 @@ def _battery(token: Column, letters: str) -> Column:
     products = F.aggregate(F.zip_with(F.slice(places, 1, F.length(token) - 1), F.slice(places, 2, F.length(token) - 1),
                                       lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
     serial = products / (F.sqrt(n - 1) * ((size * size - 1) / 12))
-    return F.least(F.lit(1.0), 3 * F.least(normal_cdf(-uneven), normal_two_sided_p(runs), normal_two_sided_p(serial)))
+    return F.least(F.lit(1.0), 4 * F.least(normal_cdf(-uneven), normal_two_sided_p(runs), normal_two_sided_p(serial), _wordlike_p(token, letters)))
+
+
+def _wordlike_p(token: Column, letters: str) -> Column:
+    """Bound (Chernoff's) on the chance that a random token has as many ``WORD_PAIRS``, in either case, as this one."""
+    times = {c: letters.lower().count(c) for c in letters.lower()}
+    chance = sum(times.get(a, 0) * times.get(b, 0) for a, b in WORD_PAIRS.split()) / len(letters) ** 2
+    if not chance:
+        return F.lit(1.0)
+    small, pairs = F.lower(token), F.length(token) - 1
+    common = F.size(F.filter(F.sequence(F.lit(1), pairs), lambda i: F.instr(F.lit(WORD_PAIRS), small.substr(i, F.lit(2))) > 0))
+    share = common / pairs
+    rest = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - chance))).otherwise(0.0)
+    return F.when(share > chance, F.exp(-pairs * (share * F.log(share / chance) + rest))).otherwise(1.0)
 
 
 def _band(token: Column) -> Column:
