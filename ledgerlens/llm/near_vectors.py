@@ -22,9 +22,6 @@ from ledgerlens.llm.shared import connected, paired_blocks, table, unit_draw
 SAMPLE = 20_000
 #: Vectors for each cell, and the most cells; larger cells only mean more blocks.
 PER_CELL, MOST_CELLS = 500, 1024
-#: Distance from a border within which a vector is compared in the next cell too.
-#: Copies at cosine 0.98 lie 0.2 apart, of which a small part falls in the direction across the border.
-BORDER = 0.1
 BLOCK = 2048
 
 
@@ -47,8 +44,13 @@ def _unit_rows(lists: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _cells(distinct: DataFrame, count: int) -> Callable:
-    """A function that gives the cell of each vector, and then the lower cells whose border is near."""
+def _cells(distinct: DataFrame, count: int, threshold: float) -> Callable:
+    """A function that gives the cell of each vector, and then the lower cells that may hold a vector it links to.
+
+    Vectors of length one with a cosine of ``threshold`` lie sqrt(2 - 2 * threshold)
+    apart, so no link reaches a cell whose border is further away.
+    """
+    border = max(0.0, 2 - 2 * threshold) ** 0.5 + 1e-6
     spark = distinct.sparkSession
     sample = distinct.where(unit_draw("node", seed=1) < min(1.0, SAMPLE / max(1, count))).select("dims", "embedding").toArrow()
     centres = {}
@@ -67,7 +69,7 @@ def _cells(distinct: DataFrame, count: int) -> Callable:
                 continue
             close = middle @ _unit_rows(pa.array([vector.as_py()]))[0]
             home = int(close.argmax())
-            lower = np.flatnonzero(close[home] - close[:home] <= BORDER * np.linalg.norm(middle[home] - middle[:home], axis=1))
+            lower = np.flatnonzero(close[home] - close[:home] <= border * np.linalg.norm(middle[home] - middle[:home], axis=1))
             found.append([home, *lower.tolist()])
         return pa.array(found, pa.list_(pa.int32()))
 
@@ -120,7 +122,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     if not count:
         return named.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
 
-    cells = distinct.withColumn("cells", _cells(distinct, count)("embedding"))
+    cells = distinct.withColumn("cells", _cells(distinct, count, threshold)("embedding"))
     placed = cells.select("node", "copies", "label", "dims", "embedding", F.posexplode("cells").alias("place", "cell"))
     placed = placed.withColumn("guest", F.col("place") > 0).drop("place").checkpoint()
     key = ["label", "dims", "cell"]
