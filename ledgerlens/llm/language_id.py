@@ -1,12 +1,14 @@
 """Tell the language of a text: its family first, then the language within the family.
 
-Both steps use linear support vector machines, one against the rest, over how
-often short runs of letters occur in the whole text. Close relatives are thus
-told apart by machines that saw only each other.
+Both steps use linear support vector machines over how often short runs of
+letters occur in the whole text: one against the rest for families, and one
+for each pair of languages within a family, which vote. Close relatives are
+thus told apart by machines that saw only each other.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +77,16 @@ def _against_rest(rows: np.ndarray, names: np.ndarray) -> tuple[list[str], np.nd
     return classes, np.array([fit_svm(rows, names == c) if len(classes) > 1 else np.zeros(rows.shape[1] + 1) for c in classes])
 
 
+def _against_each_other(rows: np.ndarray, names: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """The classes, and a machine for each pair of them in the order of ``combinations``, positive for the first."""
+    classes = sorted(set(names.tolist()))
+    machines = []
+    for a, b in combinations(classes, 2):
+        both = (names == a) | (names == b)
+        machines.append(fit_svm(rows[both], names[both] == a))
+    return classes, np.array(machines).reshape(-1, rows.shape[1] + 1)
+
+
 def family_of(language: str) -> str:
     return next((family for family, members in FAMILIES.items() if language in members), "other")
 
@@ -103,7 +115,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: in
     runs = np.stack([np.frombuffer(r, np.float32) for r in rows["runs"].to_pylist()]).astype(float)
     kinds = np.array([family_of(n) for n in names.tolist()])
     families, family_weights = _against_rest(runs, kinds)
-    within = {f: _against_rest(runs[kinds == f], names[kinds == f]) for f in families}
+    within = {f: _against_each_other(runs[kinds == f], names[kinds == f]) for f in families}
     return LanguageModel(families, family_weights, {f: c for f, (c, _) in within.items()}, {f: w for f, (_, w) in within.items()})
 
 
@@ -116,10 +128,22 @@ def _chosen(runs: np.ndarray, classes: list[str], weights: np.ndarray) -> tuple[
     return classes[first], float(1 / (1 + np.exp(-2 * (margins[first] - margins[second]))))
 
 
+def _voted(runs: np.ndarray, classes: list[str], weights: np.ndarray) -> tuple[str, float]:
+    """The class that wins most pairs, by the sum of margins if equal, and a score from its closest pair."""
+    if len(classes) == 1:
+        return classes[0], 1.0
+    margins = np.zeros((len(classes), len(classes)))
+    first, second = np.triu_indices(len(classes), 1)
+    margins[first, second] = weights[:, :-1] @ runs + weights[:, -1]
+    margins -= margins.T
+    best = max(range(len(classes)), key=lambda c: ((margins[c] > 0).sum(), margins[c].sum()))
+    return classes[best], float(1 / (1 + np.exp(-4 * np.delete(margins[best], best).min())))
+
+
 def predict(model: LanguageModel, text: str) -> tuple[str, float]:
     runs = letter_runs(text)
     family, sure = _chosen(runs, model.families, model.family_weights)
-    language, surer = _chosen(runs, model.languages[family], model.language_weights[family])
+    language, surer = _voted(runs, model.languages[family], model.language_weights[family])
     return language, sure * surer
 
 
