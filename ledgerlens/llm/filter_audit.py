@@ -140,7 +140,7 @@ def filter_orders(faults: DataFrame, labels: DataFrame) -> DataFrame:
         return F.aggregate("sets", F.lit(0).cast("long"), lambda sum_, s: sum_ + F.when(where(s["fails"]), s[of] * share(s["fails"])).otherwise(0))
 
     own = lambda fails: fails.contains(F.col("own"))
-    passed = lambda fails: F.translate(fails, F.col("before"), "") == fails
+    passed = lambda fails: F.call_function("translate", fails, F.col("before"), F.lit("")) == fails
     here = lambda fails: own(fails) & passed(fails)
     first = lambda fails: (F.lit(factorial(len(FILTERS))) / F.length(fails)).cast("long")  # orders in which one of these filters comes before the others
     return steps.select(
