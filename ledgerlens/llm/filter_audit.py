@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import table
+from ledgerlens.llm.shared import sized_side, table
 
 SPACES = r"[\x20\x09-\x0D]+"
 FILTERS = "ABCDE"
@@ -106,8 +106,8 @@ def document_faults(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     flagged = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text_faults(text).alias("fails"), F.xxhash64(text).alias("hash")).checkpoint()
-    doubtful = possible_repeats(flagged.where("doc_id is not null").select("doc_id", "hash")).checkpoint()
-    named = doubtful.select(F.col("doc_id").alias("id"), F.col("hash").alias("sum")).distinct()
+    doubtful = possible_repeats(flagged.where("doc_id is not null").select("doc_id", "hash"))
+    named = sized_side(doubtful.select(F.col("doc_id").alias("id"), F.col("hash").alias("sum")).distinct())
     texts = docs.select("doc_id", text.alias("text"))
     full = texts.join(named, (texts["doc_id"] == named["id"]) & (F.xxhash64("text") == named["sum"]), "left_semi")
     first = full.groupBy("text").agg(F.min("doc_id").alias("id")).select("id", F.xxhash64("text").alias("sum")).distinct()
