@@ -44,7 +44,7 @@ def daily_volume_filled(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     daily = daily_volume(df, by)
     spine = (daily.groupBy(*by).agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
                   .select(*by, F.explode(F.sequence("_first", "_last")).alias("day")))
-    filled = null_safe_join(spine, daily, [*by, "day"], how="left", broadcast_right=False)
+    filled = null_safe_join(spine, daily, [*by, "day"], how="left")
     return filled.select(*by, "day", F.coalesce("volume_usd", F.lit(0.0)).alias("volume_usd"))
 
 

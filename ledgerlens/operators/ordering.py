@@ -2,56 +2,39 @@
 
 A plain ``Window.partitionBy(sender)`` puts every row of a sender in one
 task, and an unpartitioned window (``ntile`` over the table, a global
-``row_number``) puts every row of the table there. Ledgers have hot
-wallets holding a large share of all rows, so neither holds at scale.
-
-``RangeSplit`` cuts the ordered key space ``(group columns, order keys)``
-into segments of bounded size, like the range partitioner behind
-``orderBy``: boundaries are drawn once from a sample, frozen as literals
-and looked up by a binary search that runs inside the JVM. A segment id is
-therefore a pure function of the row, stable under task retries and equal
-in every branch of a plan. Rows are then windowed per ``(segment, group)``
-and the few groups that span several segments (at most one per boundary)
-get their offsets from a small table of per-segment totals, whose size is
-bounded by the number of boundaries and is therefore safe to broadcast.
-
-Boundaries only affect balance, never results.
+``row_number``) puts every row of the table there. Ledgers have hot wallets
+holding a large share of all rows, so neither holds at scale. Three ways
+avoid it:
+
+- ``ranked_values`` counts how often each value occurs and ranks distinct
+  values, first by bands of close values and then within each band.
+- ``positions`` lets Spark sort the rows over all tasks and adds up how many
+  rows each of the sorted parts holds.
+- ``running_values`` cuts a group's rows by day and carries totals and last
+  rows from one day to the next.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
-from dataclasses import dataclass
-from typing import Sequence
+from typing import NamedTuple, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Target number of rows per segment: large enough that ordinary groups are
-# never split, small enough that one task sorts a segment in memory.
-DEFAULT_ROWS_PER_SEGMENT = 1_000_000
-SEG = "_seg"
+from ledgerlens.session import materialize
 
+#: Bands of values between a number and its double.
+BANDS_PER_DOUBLING = 1024
 
-@dataclass(frozen=True)
-class SortKey:
-    """One sort column. Defaults follow SQL: ascending with nulls first, descending with nulls last."""
 
-    column: str
-    descending: bool = False
-    nulls_last: bool | None = None
+class SortKey(NamedTuple):
+    """One sort column: ascending with nulls first, or descending with nulls last."""
 
-    @property
-    def _nulls_last(self) -> bool:
-        return self.descending if self.nulls_last is None else self.nulls_last
+    name: str
+    descending: bool = False
 
-    def spark_order(self) -> Column:
-        c = F.col(self.column)
-        if self.descending:
-            return c.desc_nulls_last() if self._nulls_last else c.desc_nulls_first()
-        return c.asc_nulls_last() if self._nulls_last else c.asc_nulls_first()
+    def column(self) -> Column:
+        return F.col(self.name).desc_nulls_last() if self.descending else F.col(self.name).asc_nulls_first()
 
 
 def asc(column: str) -> SortKey:
@@ -62,231 +45,70 @@ def desc(column: str) -> SortKey:
     return SortKey(column, descending=True)
 
 
-def _zero(dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.StringType):
-        return F.lit("")
-    if isinstance(dtype, T.BooleanType):
-        return F.lit(False)
-    if isinstance(dtype, T.TimestampNTZType):
-        return F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    if isinstance(dtype, T.TimestampType):
-        return F.lit("1970-01-01 00:00:00").cast(T.TimestampType())
-    if isinstance(dtype, T.DateType):
-        return F.lit("1970-01-01").cast(T.DateType())
-    return F.lit(0).cast(dtype)
-
-
-def _comparable(key: SortKey, dtype: T.DataType) -> list[Column]:
-    """Non-null columns whose ascending lexicographic order is the requested order of ``key``."""
-    c = F.col(key.column)
-    flag = c.isNull() if key._nulls_last else c.isNotNull()
-    if key.descending:
-        if not isinstance(dtype, T.NumericType):
-            raise ValueError(f"descending order on {dtype.simpleString()} is not supported: {key.column}")
-        value = F.coalesce(-c, _zero(dtype))
-    else:
-        value = F.coalesce(c, _zero(dtype))
-    return [flag, value]
-
-
-def _literal(value, dtype: T.DataType) -> Column:
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)) and isinstance(value, _dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, T.DateType) and isinstance(value, _dt.date):
-        return F.lit(value.isoformat()).cast(dtype)
-    return F.lit(value).cast(dtype)
-
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join on ``keys`` treating nulls as equal; ``right``'s copies of the keys are dropped.
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left",
-                   broadcast_right: bool = True) -> DataFrame:
-    """Join on ``keys`` treating nulls as equal; ``right``'s copies of the keys are dropped."""
+    Without keys every row of ``left`` meets the single row of ``right``.
+    """
     renamed = right
     for k in keys:
         renamed = renamed.withColumnRenamed(k, f"_r_{k}")
-    if broadcast_right:
-        renamed = F.broadcast(renamed)
     if keys:
         cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
         joined = left.join(renamed, on=cond, how=how)
     else:
-        joined = left.join(renamed, how="left" if how == "left" else how)
+        joined = left.join(F.broadcast(renamed), how=how)
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-# Boundaries per comparison tree: trees up to this size compile to compact
-# code; two levels of trees give up to TREE_SIZE * (TREE_SIZE + 1) segments.
-TREE_SIZE = 255
-MAX_SAMPLE = 500_000
-
-
-def _tree(key: Column, bound_at, lo: int, hi: int) -> Column:
-    """Number of boundaries ``bound_at(i)`` (sorted, ``lo <= i < hi``) at or below ``key``, plus ``lo``."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(key < bound_at(mid), _tree(key, bound_at, lo, mid)).otherwise(_tree(key, bound_at, mid + 1, hi))
+def value_band(value: Column) -> Column:
+    """A whole number that never falls as ``value`` grows; numbers in one band differ by less than a thousandth."""
+    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1100.0)) * BANDS_PER_DOUBLING) + 2_000 * BANDS_PER_DOUBLING
+    return F.when(value == 0, 0).when(value > 0, size).otherwise(-size).cast("long")
 
 
-class RangeSplit:
-    """Frozen range boundaries over ``(by..., order...)`` drawn from a sample of ``df``.
+def ranked_values(df: DataFrame, value: str, by: Sequence[str] = (), *measures: Column, times: Column | None = None) -> DataFrame:
+    """The distinct values of each group, how often each occurs, and how many rows of the group lie before it.
 
-    ``assign(frame)`` adds the segment id to any frame holding the key columns,
-    so one split can serve several stages built on the same rows. The segment
-    is found by a balanced tree of comparisons against literal boundaries,
-    compiled with the rest of the stage; above ``tree_size`` boundaries a
-    first tree picks a cell and a broadcast table of at most ``tree_size``
-    boundaries per cell finishes the search.
+    Returns ``by``, ``value``, ``measures`` (aggregates per value), ``_times``,
+    ``_before`` and the group's size ``_n``. Null comes before all numbers.
+    ``times`` is what a value counts, by default its rows. However many rows
+    share a group or a value, a task sorts the bands of one group or the
+    distinct values of one band.
     """
-
-    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[SortKey],
-                 rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT, count: int | None = None,
-                 oversample: int = 20, seed: int = 7, tree_size: int = TREE_SIZE):
-        self.by = list(by)
-        self.order = list(order)
-        self.tree_size = tree_size
-        types = {f.name: f.dataType for f in df.schema.fields}
-        self._by_types = [types[c] for c in self.by]
-        fields: list[Column] = []
-        for c in self.by:
-            fields += _comparable(SortKey(c), types[c])
-        for k in self.order:
-            fields += _comparable(k, types[k.column])
-        self._key = F.struct(*[f.alias(f"k{i}") for i, f in enumerate(fields)])
-        self.count = df.count() if count is None else count
-        max_segments = tree_size * (tree_size + 1) + 1
-        segments = min(max_segments, max(1, math.ceil(self.count / max(1, rows_per_segment))))
-        self.bounds: list[tuple] = []
-        key_type = df.select(self._key.alias("k")).schema["k"].dataType
-        self._key_type = key_type
-        self._field_types = [f.dataType for f in key_type.fields]
-        if segments > 1:
-            # The sample is collected to pick boundaries: at most about
-            # MAX_SAMPLE keys, and never fewer than two per segment.
-            per_segment = max(2, min(oversample, MAX_SAMPLE // segments))
-            fraction = min(1.0, per_segment * segments / max(1, self.count))
-            sample = [r["k"] for r in df.select(self._key.alias("k")).sample(False, fraction, seed).orderBy("k").collect()]
-            picks: list[tuple] = []
-            for i in range(1, segments):
-                if not sample:
-                    break
-                cand = tuple(sample[min(len(sample) - 1, int(i * len(sample) / segments))])
-                if not picks or cand != picks[-1]:
-                    picks.append(cand)
-            self.bounds = picks
-        self._spark = df.sparkSession
-
-    @property
-    def segments(self) -> int:
-        return len(self.bounds) + 1
-
-    def _literal(self, b: tuple) -> Column:
-        return F.struct(*[_literal(v, t).alias(f"k{i}") for i, (v, t) in enumerate(zip(b, self._field_types))])
-
-    def assign(self, frame: DataFrame) -> DataFrame:
-        m = len(self.bounds)
-        if m == 0:
-            return frame.withColumn(SEG, F.lit(0))
-        key = self._key
-        if m <= self.tree_size:
-            return frame.withColumn(SEG, _tree(key, lambda i: self._literal(self.bounds[i]), 0, m))
-        # Two levels: every (f + 1)-th boundary is a cell boundary; each cell
-        # holds the f boundaries before its upper cell boundary.
-        f = self.tree_size
-        coarse = [self.bounds[j] for j in range(f, m, f + 1)]
-        cells = []
-        for c in range(len(coarse) + 1):
-            chunk = self.bounds[c * (f + 1): c * (f + 1) + f]
-            filler = chunk[-1] if chunk else self.bounds[max(0, c * (f + 1) - 1)]
-            cells.append((c, [*chunk, *([filler] * (f - len(chunk)))], len(chunk)))
-        schema = T.StructType([T.StructField("_cell", T.IntegerType()),
-                               T.StructField("_fine", T.ArrayType(self._key_type)),
-                               T.StructField("_fine_n", T.IntegerType())])
-        table = self._spark.createDataFrame(cells, schema)
-        with_cell = frame.withColumn("_cell", _tree(key, lambda i: self._literal(coarse[i]), 0, len(coarse)))
-        # One row per cell, at most TREE_SIZE + 1 cells of TREE_SIZE boundaries.
-        joined = with_cell.join(F.broadcast(table), "_cell")
-        fine = _tree(key, lambda i: F.element_at(F.col("_fine"), i + 1), 0, f)
-        seg = F.col("_cell") * F.lit(f + 1) + F.least(fine, F.col("_fine_n"))
-        return joined.withColumn(SEG, seg).drop("_cell", "_fine", "_fine_n")
-
-    def split_groups(self) -> DataFrame | None:
-        """Groups that may span several segments: those named by a boundary (bounded by their count)."""
-        if not self.bounds:
-            return None
-        seen = []
-        for b in self.bounds:
-            values = []
-            for i in range(len(self.by)):
-                present, value = b[2 * i], b[2 * i + 1]
-                values.append(value if present else None)
-            t = tuple(values)
-            if t not in seen:
-                seen.append(t)
-        schema = T.StructType([T.StructField(c, t) for c, t in zip(self.by, self._by_types)])
-        return self._spark.createDataFrame(seen, schema)
-
-    def only_split(self, frame: DataFrame) -> DataFrame:
-        """Rows of ``frame`` whose group may span segments (all rows when there is no grouping)."""
-        groups = self.split_groups()
-        if groups is None:
-            return frame.limit(0)
-        if not self.by:
-            return frame
-        return null_safe_join(frame, groups, self.by, how="left_semi")
-
-    def window(self) -> Window:
-        return Window.partitionBy(SEG, *self.by).orderBy(*[k.spark_order() for k in self.order])
-
-    def carry_window(self) -> Window:
-        return Window.partitionBy(*self.by).orderBy(SEG)
+    by = list(by)
+    counted = df.groupBy(*by, value).agg((F.count(F.lit(1)) if times is None else times).alias("_times"), *measures)
+    counted = materialize(counted.withColumn("_band", value_band(F.col(value).cast("double"))))
+    earlier = Window.partitionBy(*by).orderBy(F.col("_band").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    bands = counted.groupBy(*by, "_band").agg(F.sum("_times").alias("_size"))
+    bands = bands.select(*by, "_band", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_below"),
+                         F.sum("_size").over(Window.partitionBy(*by)).alias("_n"))
+    smaller = Window.partitionBy(*by, "_band").orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    within = counted.withColumn("_before", F.coalesce(F.sum("_times").over(smaller), F.lit(0)))
+    return (null_safe_join(within, bands, [*by, "_band"])
+            .withColumn("_before", F.col("_before") + F.col("_below")).drop("_band", "_below"))
 
 
 def positions(df: DataFrame, by: Sequence[str], order: Sequence[SortKey], pos_col: str = "position",
-              size_col: str | None = None, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-              split: RangeSplit | None = None, carry_from: DataFrame | None = None,
-              weight: str | None = None) -> DataFrame:
-    """Add the 1-based position of each row within its ``by`` group under ``order``.
-
-    With ``size_col`` the group's row count is added as well. Equal keys get
-    consecutive positions in either order, as ``row_number`` would. With
-    ``weight`` a row stands for that many equal ones and gets the position of
-    the last of them.
-    ``carry_from`` may name a cheaper frame with the same rows and key columns
-    (for example the input of an earlier stage) to count segments from.
+              size_col: str | None = None) -> DataFrame:
+    """Add the 1-based position of each row within its ``by`` group under ``order``, and the group's size if asked.
+
+    Equal keys get consecutive positions in either order, as ``row_number``
+    would. The sorted rows are stored once; then only their number per part,
+    and per group where there are groups, is needed.
     """
-    rs = split or RangeSplit(df, by, order, rows_per_segment)
-    seg = rs.assign(df)
-    w = rs.window()
-    rows = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    place = F.row_number().over(w) if weight is None else rows.over(w.rowsBetween(Window.unboundedPreceding, 0))
-    local = seg.withColumn("_lpos", place)
-    if size_col:
-        local = local.withColumn("_lsize", rows.over(
-            w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    if not rs.bounds:
-        out = local.withColumn(pos_col, F.col("_lpos").cast("long"))
-        if size_col:
-            out = out.withColumn(size_col, F.col("_lsize").cast("long"))
-        return out.drop("_lpos", "_lsize", SEG)
-    counts = rs.only_split(rs.assign(carry_from) if carry_from is not None else seg).groupBy(SEG, *rs.by).agg(rows.alias("_cnt"))
-    cw = rs.carry_window()
-    carry = (counts
-             .withColumn("_before", F.coalesce(F.sum("_cnt").over(cw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-             .withColumn("_gsize", F.sum("_cnt").over(Window.partitionBy(*rs.by)))
-             .drop("_cnt"))
-    joined = null_safe_join(local, carry, [SEG, *rs.by])
-    out = joined.withColumn(pos_col, (F.col("_lpos") + F.coalesce(F.col("_before"), F.lit(0))).cast("long"))
-    if size_col:
-        out = out.withColumn(size_col, F.coalesce(F.col("_gsize"), F.col("_lsize")).cast("long"))
-    return out.drop("_lpos", "_lsize", "_before", "_gsize", SEG)
-
-
-def _last_n(arr: Column, n: int | Column) -> Column:
-    """The last ``n`` elements of ``arr`` (all of it when shorter)."""
-    n = F.lit(n) if isinstance(n, int) else n
-    return F.slice(arr, F.greatest(F.size(arr) - n + F.lit(1), F.lit(1)), n)
+    keys = [*(asc(c).column() for c in by), *(k.column() for k in order)]
+    stored = materialize(df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id()))
+    part, place = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+    # One row per partition of the sorted rows.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows")).select(
+        "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first"), F.sum("_rows").over(Window.partitionBy()).alias("_n"))
+    placed = stored.withColumn("_part", part).join(F.broadcast(parts), "_part").withColumn("_pos", F.col("_first") + place + 1).drop("_part", "_first", "_at")
+    if by:
+        groups = placed.groupBy(*by).agg((F.min("_pos") - 1).alias("_first"), F.count(F.lit(1)).alias("_n"))
+        placed = null_safe_join(placed.drop("_n"), groups, by).withColumn("_pos", F.col("_pos") - F.col("_first")).drop("_first")
+    return placed.withColumnsRenamed({"_pos": pos_col} | ({"_n": size_col} if size_col else {})).drop("_n")
 
 
 def tile_of(position: Column, size: Column, tiles: int) -> Column:
@@ -303,75 +125,33 @@ def tile_of(position: Column, size: Column, tiles: int) -> Column:
     return F.when(in_big, first).otherwise(rest).cast("int")
 
 
-def running_values(df: DataFrame, by: Sequence[str], order: Sequence[SortKey], value: str,
-                   frame_rows: int = 7, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-                   split: RangeSplit | None = None, carry_from: DataFrame | None = None) -> DataFrame:
-    """Per group in ``order``: running sum, previous value and mean over the last ``frame_rows`` rows.
+def running_values(df: DataFrame, by: Sequence[str], order: Sequence[SortKey], value: str, frame_rows: int = 7) -> DataFrame:
+    """Per group in ``order``, whose first key is a timestamp: running sum, previous value and mean of the last ``frame_rows`` rows.
 
-    Adds ``_running_sum`` (sum of non-null values so far, null while there
-    are none), ``_prev`` (the preceding row's value, null on the first row)
-    and ``_rolling_avg`` (mean of the non-null values among this row and the
-    ``frame_rows - 1`` before it). Rows near the start of a segment of a group
-    that spans segments are completed from the end of the earlier segments.
+    Adds ``_running_sum`` (sum of non-null values so far, null while there are
+    none), ``_prev`` (the preceding row's value, null on the first row) and
+    ``_rolling_avg`` (mean of the non-null values among this row and the
+    ``frame_rows - 1`` before it). A task sorts one day of a group.
     """
-    back = frame_rows - 1
-    rs = split or RangeSplit(df, by, order, rows_per_segment)
-    seg = rs.assign(df)
-    w = rs.window()
-    v = F.col(value)
-    running = w.rowsBetween(Window.unboundedPreceding, 0)
-    rolling = w.rowsBetween(-back, 0)
-    local = (seg
-             .withColumn("_lpos", F.row_number().over(w))
-             .withColumn("_lsum", F.sum(v).over(running))
-             .withColumn("_prev", F.lag(v, 1).over(w))
-             .withColumn("_rsum", F.sum(v).over(rolling))
-             .withColumn("_rcnt", F.count(v).over(rolling)))
-    if not rs.bounds:
-        return (local
-                .withColumn("_running_sum", F.col("_lsum"))
-                .withColumn("_rolling_avg", F.try_divide(F.col("_rsum"), F.col("_rcnt").cast("double")))
-                .drop("_lpos", "_lsum", "_rsum", "_rcnt", SEG))
-
-    # Per segment of a split group: its value total and its last `back` values in order.
-    split_rows = rs.only_split(rs.assign(carry_from) if carry_from is not None else seg)
-    rev = Window.partitionBy(SEG, *rs.by).orderBy(*[
-        SortKey(k.column, not k.descending, not k._nulls_last).spark_order() for k in rs.order])
-    tails = (split_rows
-             .withColumn("_rpos", F.row_number().over(rev))
-             .where(F.col("_rpos") <= back)
-             .groupBy(SEG, *rs.by)
-             .agg(F.sort_array(F.collect_list(F.struct((-F.col("_rpos")).alias("o"), v.alias("v")))).alias("_tail")))
-    totals = split_rows.groupBy(SEG, *rs.by).agg(F.sum(v).alias("_segsum"))
-    cw = rs.carry_window()
-    earlier = cw.rowsBetween(Window.unboundedPreceding, -1)
-    carry = (totals.join(tails, on=[SEG, *rs.by], how="left") if not rs.by else
-             null_safe_join(totals, tails, [SEG, *rs.by], broadcast_right=False))
-    carry = (carry
-             .withColumn("_before_sum", F.sum("_segsum").over(earlier))
-             .withColumn("_before_tail", _last_n(
-                 F.flatten(F.collect_list(F.transform("_tail", lambda s: s["v"])).over(cw.rowsBetween(-back, -1))),
-                 back))
-             .select(SEG, *rs.by, "_before_sum", "_before_tail"))
-    j = null_safe_join(local, carry, [SEG, *rs.by])
-    tail = F.coalesce(F.col("_before_tail"), F.array().cast("array<double>"))
-    # Number of earlier-segment rows that fall in this row's frame.
-    need = F.greatest(F.lit(0), F.lit(frame_rows) - F.col("_lpos"))
-    take = F.least(need, F.size(tail))
-    picked = F.when(take > 0, _last_n(tail, take)).otherwise(F.array().cast("array<double>"))
-    extra_sum = F.aggregate(picked, F.lit(None).cast("double"),
-                            lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + x))
-    extra_cnt = F.size(F.filter(picked, lambda x: x.isNotNull()))
-    rsum = F.when(F.col("_rsum").isNull() & extra_sum.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(F.col("_rsum"), F.lit(0.0)) + F.coalesce(extra_sum, F.lit(0.0)))
-    rcnt = F.col("_rcnt") + extra_cnt
-    last_before = F.element_at(F.when(F.size(tail) > 0, tail), -1)
-    prev = F.when((F.col("_lpos") == 1) & (F.size(tail) > 0), last_before).otherwise(F.col("_prev"))
-    lsum, bsum = F.col("_lsum"), F.col("_before_sum")
-    run = F.when(lsum.isNull() & bsum.isNull(), F.lit(None).cast("double")).otherwise(
-        F.coalesce(lsum, F.lit(0.0)) + F.coalesce(bsum, F.lit(0.0)))
-    return (j
-            .withColumn("_running_sum", run.cast("double"))
-            .withColumn("_prev", prev)
-            .withColumn("_rolling_avg", F.try_divide(rsum, rcnt.cast("double")))
-            .drop("_lpos", "_lsum", "_rsum", "_rcnt", "_before_sum", "_before_tail", SEG))
+    by, back = list(by), frame_rows - 1
+    day = Window.partitionBy(*by, "_day").orderBy(*(k.column() for k in order))
+    so_far, recent = day.rowsBetween(Window.unboundedPreceding, 0), day.rowsBetween(-back, 0)
+    rows = df.withColumn("_day", F.to_date(order[0].name)).withColumns({
+        "_sum": F.sum(value).over(so_far), "_recent": F.collect_list(F.struct(F.col(value).alias("v"))).over(recent),
+        "_is_last": F.lead(F.lit(True)).over(day).isNull()})
+
+    # One row per group and day: what the following days need to know.
+    days = Window.partitionBy(*by).orderBy(F.col("_day").asc_nulls_first())
+    last = rows.where("_is_last").select(*by, "_day", "_sum", "_recent")
+    tails = F.flatten(F.collect_list("_recent").over(days.rowsBetween(-back, -1)))
+    carry = last.select(*by, "_day", F.sum("_sum").over(days.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"), tails.alias("_tail"))
+
+    joined = null_safe_join(rows, carry, [*by, "_day"])
+    values = F.reverse(F.concat("_tail", "_recent"))
+    frame = F.filter(F.slice(values, 1, frame_rows)["v"], lambda v: v.isNotNull())
+    total = F.aggregate(frame, F.lit(0.0), lambda a, b: a + b)
+    return joined.withColumns({
+        "_running_sum": F.coalesce(F.col("_carried") + F.col("_sum"), "_carried", "_sum"),
+        "_prev": F.get(values, F.lit(1))["v"],
+        "_rolling_avg": F.when(F.size(frame) > 0, total / F.size(frame)),
+    }).drop("_day", "_sum", "_recent", "_is_last", "_carried", "_tail")

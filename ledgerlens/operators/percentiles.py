@@ -1,12 +1,12 @@
 """Exact and approximate percentiles per group.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task. Here the exact form counts how often each value occurs, ranks the
-distinct values with the range-split positions and reads only the two order
-statistics around ``(n - 1) q`` for each quantile. A chain or wallet holding a
-third of the ledger is handled like any other, and so is a value that most
-rows share. The approximate form uses ``percentile_approx`` (a mergeable
-quantile summary), with rank error ``1 / accuracy``.
+task. Here the exact form counts how often each value occurs, finds where each
+distinct value stands among all rows, and reads only the two order statistics
+around ``(n - 1) q`` for each quantile. A chain or wallet holding a third of
+the ledger is handled like any other, and so is a value that most rows share.
+The approximate form uses ``percentile_approx`` (a mergeable quantile summary),
+with rank error ``1 / accuracy``.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from typing import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, asc, positions
-from ledgerlens.session import materialize
+from ledgerlens.operators.ordering import ranked_values
 
 STANDARD_QUANTILES = {"median": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -27,8 +26,7 @@ def _valid(value: str) -> Column:
 
 
 def exact_percentiles(df: DataFrame, value: str, by: Sequence[str] = (),
-                      quantiles: Mapping[str, float] = STANDARD_QUANTILES, count_col: str = "n",
-                      rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+                      quantiles: Mapping[str, float] = STANDARD_QUANTILES, count_col: str = "n") -> DataFrame:
     """One row per group with values: ``count_col`` and one column per quantile.
 
     For values sorted ``x0 .. x(n-1)`` and ``h = (n - 1) q`` the result is
@@ -36,13 +34,11 @@ def exact_percentiles(df: DataFrame, value: str, by: Sequence[str] = (),
     values are left out; groups without values give no row.
     """
     by = list(by)
-    vals = materialize(df.where(_valid(value)).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_times")))
-    ranked = positions(vals, by, [asc(value)], pos_col="_p", size_col="_n", rows_per_segment=rows_per_segment,
-                       weight="_times")
+    ranked = ranked_values(df.where(_valid(value)), value, by)
     n = F.col("_n")
 
     def covers(position: Column) -> Column:
-        return (position <= F.col("_p")) & (position > F.col("_p") - F.col("_times"))
+        return (position > F.col("_before")) & (position <= F.col("_before") + F.col("_times"))
 
     keep = F.lit(False)
     picks = []

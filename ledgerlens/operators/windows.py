@@ -2,8 +2,8 @@
 
 Chain-level windows run over daily aggregates (one row per chain and day),
 so a window partition is a chain's calendar, never its transactions.
-Per-sender windows run over transactions and go through the range split
-of ``ordering``, so a hot wallet is spread over many tasks.
+Per-sender windows run over transactions and go through ``ordering``, so a
+hot wallet is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.columns import AMOUNT, CHAIN, HASH, TIME, USER
-from ledgerlens.operators.ordering import (
-    DEFAULT_ROWS_PER_SEGMENT, RangeSplit, SortKey, asc, desc, positions, running_values, tile_of,
-)
+from ledgerlens.operators.ordering import SortKey, asc, desc, positions, running_values, tile_of
 
 ROLLING_ROWS = 7
 
@@ -52,46 +50,31 @@ AMOUNT_ORDER_DESC = [desc(AMOUNT), asc(HASH), asc(TIME)]
 AMOUNT_ORDER_ASC = [asc(AMOUNT), asc(HASH), asc(TIME), asc(USER)]
 
 
-def sender_sequences(df: DataFrame, by: Sequence[str] = (USER,),
-                     rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT, count: int | None = None,
-                     split: RangeSplit | None = None, carry_from: DataFrame | None = None) -> DataFrame:
+def sender_sequences(df: DataFrame, by: Sequence[str] = (USER,), tie: Sequence[SortKey] = ()) -> DataFrame:
     """Per sender in time order: running total, seven-row mean, previous amount and change."""
-    rs = split or RangeSplit(df, by, TIME_ORDER, rows_per_segment, count=count)
-    out = running_values(df, by, rs.order, AMOUNT, frame_rows=ROLLING_ROWS, split=rs, carry_from=carry_from)
+    out = running_values(df, by, [*TIME_ORDER, *tie], AMOUNT, frame_rows=ROLLING_ROWS)
     return (out.withColumnRenamed("_running_sum", "running_total_usd")
                .withColumnRenamed("_rolling_avg", "rolling_7d_avg_usd")
                .withColumnRenamed("_prev", "prev_txn_usd")
                .withColumn("amount_delta_usd", F.col(AMOUNT) - F.col("prev_txn_usd")))
 
 
-def amount_rank(df: DataFrame, by: Sequence[str] = (USER,), rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-                count: int | None = None, split: RangeSplit | None = None,
-                carry_from: DataFrame | None = None) -> DataFrame:
+def amount_rank(df: DataFrame, by: Sequence[str] = (USER,), tie: Sequence[SortKey] = ()) -> DataFrame:
     """Numbers each sender's rows 1, 2, ... by amount descending (nulls last), hash ascending."""
-    rs = split or RangeSplit(df, by, AMOUNT_ORDER_DESC, rows_per_segment, count=count)
-    out = positions(df, by, rs.order, pos_col="txn_rank_by_amount", split=rs, carry_from=carry_from)
+    out = positions(df, by, [*AMOUNT_ORDER_DESC, *tie], pos_col="txn_rank_by_amount")
     return out.withColumn("txn_rank_by_amount", F.col("txn_rank_by_amount").cast("int"))
 
 
-def amount_quartile(df: DataFrame, tiles: int = 4, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT,
-                    count: int | None = None, by: Sequence[str] = (), split: RangeSplit | None = None,
-                    carry_from: DataFrame | None = None) -> DataFrame:
+def amount_quartile(df: DataFrame, tiles: int = 4, by: Sequence[str] = (), tie: Sequence[SortKey] = ()) -> DataFrame:
     """Equal-count buckets by amount (null first, then hash) over all rows, earlier buckets larger."""
-    rs = split or RangeSplit(df, by, AMOUNT_ORDER_ASC, rows_per_segment, count=count)
-    out = positions(df, by, rs.order, pos_col="_qpos", size_col="_qn", split=rs, carry_from=carry_from)
+    out = positions(df, by, [*AMOUNT_ORDER_ASC, *tie], pos_col="_qpos", size_col="_qn")
     return (out.withColumn("amount_quartile", tile_of(F.col("_qpos"), F.col("_qn"), tiles))
                .drop("_qpos", "_qn"))
 
 
-def ordered_positions(df: DataFrame, order: Sequence[SortKey], pos_col: str = "row_pos",
-                      rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
-    """Rows numbered 1..n in ``order`` over the whole table, returned sorted by position.
-
-    Positions come from range segments; the final sort is Spark's distributed
-    range sort on the position column.
-    """
-    out = positions(df, [], order, pos_col=pos_col, rows_per_segment=rows_per_segment)
-    return out.orderBy(pos_col)
+def ordered_positions(df: DataFrame, order: Sequence[SortKey], pos_col: str = "row_pos") -> DataFrame:
+    """Rows numbered 1..n in ``order`` over the whole table, returned sorted by position."""
+    return positions(df, [], order, pos_col=pos_col).orderBy(pos_col)
 
 
 # Reference SQL (DuckDB, over the delivered ``txns`` table) for the window metrics above.

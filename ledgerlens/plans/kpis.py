@@ -21,7 +21,7 @@ from ledgerlens.operators.columns import (
     AMOUNT, CONFIRMED, FAILED, FEE, HIGH_VALUE_USD, REVIEW_MULTIPLE, STATUS, TIME, USER,
 )
 from ledgerlens.operators.filters import status_is
-from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, null_safe_join
+from ledgerlens.operators.ordering import null_safe_join
 from ledgerlens.operators.percentiles import (
     STANDARD_QUANTILES, approx_percentiles, exact_percentiles, percentiles_sql,
 )
@@ -139,11 +139,11 @@ def _user_columns() -> list[Column]:
 
 
 def _distribution(df: DataFrame, by: list[str], amount_col: str, status_col: str, qs: Mapping[str, float],
-                  approximate: bool, rows_per_segment: int) -> DataFrame:
+                  approximate: bool) -> DataFrame:
     amounts = df.where(_confirmed_flag(df, status_col)).select(*by, F.col(amount_col).alias("_amt"))
     if approximate:
         return approx_percentiles(amounts, "_amt", by, qs).drop("n")
-    return exact_percentiles(amounts, "_amt", by, qs, rows_per_segment=rows_per_segment).drop("n")
+    return exact_percentiles(amounts, "_amt", by, qs).drop("n")
 
 
 def _daily_volume(df: DataFrame, by: list[str], amount_col: str, timestamp_col: str) -> DataFrame:
@@ -178,7 +178,7 @@ def _daily_stats(daily: DataFrame, by: list[str]) -> DataFrame:
                  .withColumn("_base", F.when(F.col("_days") >= 8, F.coalesce("_basevol", F.lit(0.0)))))
 
 
-def _user_stats(grain: DataFrame, by: list[str], rows_per_segment: int) -> DataFrame:
+def _user_stats(grain: DataFrame, by: list[str]) -> DataFrame:
     """Per group: sender count, mean and median activity, cent total and the top-tenth share."""
     per_user = (grain.where(F.col("_user").isNotNull())
                 .groupBy(*by, "_user")
@@ -188,24 +188,24 @@ def _user_stats(grain: DataFrame, by: list[str], rows_per_segment: int) -> DataF
         F.avg("txn_count").alias("_avg_txn"),
         F.sum(cents("total_volume_usd")).alias("_vol_cents"))
     median = exact_percentiles(per_user.withColumn("_cnt", F.col("txn_count").cast("double")), "_cnt", by,
-                               {"_median": 0.5}, rows_per_segment=rows_per_segment).drop("n")
-    share = top_share(per_user, "total_volume_usd", by, rows_per_segment=rows_per_segment)
+                               {"_median": 0.5}).drop("n")
+    share = top_share(per_user, "total_volume_usd", by)
     out = activity
     for part in (median, share):
-        out = null_safe_join(out, part, by, broadcast_right=False)
+        out = null_safe_join(out, part, by)
     return out
 
 
 def _join_all(base: DataFrame, parts: list[DataFrame], by: list[str]) -> DataFrame:
     for part in parts:
-        base = null_safe_join(base, part, by, broadcast_right=False)
+        base = null_safe_join(base, part, by)
     return base
 
 
 def transaction_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMOUNT,
                      status_col: str = STATUS, quantiles: Mapping[str, float] | None = None,
                      approximate: bool = False, as_of: dt.datetime | None = None,
-                     with_clock: bool = True, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+                     with_clock: bool = True) -> DataFrame:
     """Counts, success rate and the distribution of confirmed amounts per group.
 
     Percentiles are exact (linear interpolation at ``(n - 1) q``) unless
@@ -214,7 +214,7 @@ def transaction_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AM
     by = list(by)
     qs = dict(STANDARD_QUANTILES if quantiles is None else quantiles)
     totals = group_totals(df, by, amount_col=amount_col, status_col=status_col)
-    dist = _distribution(df, by, amount_col, status_col, qs, approximate, rows_per_segment)
+    dist = _distribution(df, by, amount_col, status_col, qs, approximate)
     cols = [*by, *_transaction_columns(qs)]
     if with_clock:
         cols.append(_clock(as_of).alias("computed_at"))
@@ -249,7 +249,7 @@ def compliance_kpis(df: DataFrame, by: Sequence[str] = (), amount_col: str = AMO
 
 
 def user_kpis(df: DataFrame, by: Sequence[str] = (), user_col: str = USER, amount_col: str = AMOUNT,
-              timestamp_col: str = TIME, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+              timestamp_col: str = TIME) -> DataFrame:
     """Per-sender activity, daily active senders and the top-tenth volume share, per group.
 
     The caller's columns are never modified; a group without senders has
@@ -259,12 +259,11 @@ def user_kpis(df: DataFrame, by: Sequence[str] = (), user_col: str = USER, amoun
     # Several branches read the day-and-sender grain; it is computed once.
     grain = materialize(sender_days(df, by, amount_col=amount_col, user_col=user_col, timestamp_col=timestamp_col))
     groups = group_totals(df, by, amount_col=amount_col, user_col=user_col, timestamp_col=timestamp_col).select(*by)
-    parts = [_user_stats(grain, by, rows_per_segment), _daily_stats(_daily(grain, by), by)]
+    parts = [_user_stats(grain, by), _daily_stats(_daily(grain, by), by)]
     return _join_all(groups, parts, by).select(*by, *_user_columns())
 
 
-def all_kpis(df: DataFrame, by: Sequence[str] = (), as_of: dt.datetime | None = None,
-             rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def all_kpis(df: DataFrame, by: Sequence[str] = (), as_of: dt.datetime | None = None) -> DataFrame:
     """The four families as structs ``transaction``, ``revenue``, ``compliance``, ``users`` per group.
 
     One group-level aggregation, one day-and-sender pre-aggregation and one
@@ -276,8 +275,8 @@ def all_kpis(df: DataFrame, by: Sequence[str] = (), as_of: dt.datetime | None =
     totals = group_totals(df, by)
     # Several branches read the day-and-sender grain; it is computed once.
     grain = materialize(sender_days(df, by))
-    parts = [_distribution(df, by, AMOUNT, STATUS, qs, False, rows_per_segment),
-             _daily_stats(_daily(grain, by), by), _user_stats(grain, by, rows_per_segment)]
+    parts = [_distribution(df, by, AMOUNT, STATUS, qs, False),
+             _daily_stats(_daily(grain, by), by), _user_stats(grain, by)]
     j = _join_all(totals, parts, by)
     return j.select(
         *by,

@@ -2,8 +2,7 @@
 
 Each report aggregates before it windows: the rolling and cumulative
 figures run over daily or cohort rows, never over raw transactions, and the
-per-transaction metrics go through the range split so no wallet or table
-is sorted in one task. Each ``*_SQL`` constant states the same answer in
+per-transaction metrics never sort a wallet or the table in one task. Each ``*_SQL`` constant states the same answer in
 DuckDB's dialect over the delivered ``txns`` table, for testing.
 """
 
@@ -18,14 +17,12 @@ from ledgerlens.functions.numeric import cents, mean_cents_half_up, ratio_or_nul
 from ledgerlens.operators.aggregates import address_exposure, daily_chain_volume, user_lifetime
 from ledgerlens.operators.columns import AMOUNT, CHAIN, HASH, TIME, TOKEN, USER, day_of
 from ledgerlens.operators.filters import confirmed, risk_tier
-from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, RangeSplit, asc
+from ledgerlens.operators.ordering import asc
+from ledgerlens.operators.ranking import TOP_ADDRESSES, rank_within, top_by
+from ledgerlens.operators.windows import amount_quartile, amount_rank, cumulative_users, rolling_daily, sender_sequences
+from ledgerlens.session import materialize
 
 ROW_ID = "_row_id"
-from ledgerlens.operators.ranking import TOP_ADDRESSES, rank_within, top_by
-from ledgerlens.operators.windows import (
-    AMOUNT_ORDER_ASC, AMOUNT_ORDER_DESC, TIME_ORDER, amount_quartile, amount_rank, cumulative_users,
-    rolling_daily, sender_sequences,
-)
 
 # Delivered rows with NaN money as null, shared by the reference SQL below.
 CLEAN_TXNS_SQL = """
@@ -177,30 +174,19 @@ FROM r ORDER BY v DESC, from_address ASC NULLS FIRST LIMIT 100
 """
 
 
-def window_metrics(df: DataFrame, rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+def window_metrics(df: DataFrame) -> DataFrame:
     """Per confirmed transaction: the sender's running total, seven-row mean, amount rank,
     previous amount and change, and the amount's quartile over the whole table.
-
-    Three orders are needed (sender by time, sender by amount, table by
-    amount); the three range splits are drawn from the same base rows, and
-    their segment totals are counted on those rows rather than on the
-    output of earlier stages.
     """
     # Identical repeat rows are interchangeable in each order, but the three
     # orders must agree on which copy comes first, or a copy could pair one
-    # order's figure with another copy's. A row id, fixed at the scan, breaks
-    # those ties the same way in all three.
-    base = confirmed(df).select(HASH, USER, TIME, AMOUNT).withColumn(ROW_ID, F.monotonically_increasing_id())
-    n = base.count()
+    # order's figure with another copy's. A stored row id breaks those ties the
+    # same way in all three.
+    base = materialize(confirmed(df).select(HASH, USER, TIME, AMOUNT).withColumn(ROW_ID, F.monotonically_increasing_id()))
     tie = [asc(ROW_ID)]
-    by_time = RangeSplit(base, [USER], TIME_ORDER + tie, rows_per_segment, count=n)
-    by_amount = RangeSplit(base, [USER], AMOUNT_ORDER_DESC + tie, rows_per_segment, count=n)
-    overall = RangeSplit(base, [], AMOUNT_ORDER_ASC + tie, rows_per_segment, count=n)
-    seq = sender_sequences(base, split=by_time, carry_from=base)
-    ranked = amount_rank(seq, split=by_amount, carry_from=base)
-    tiled = amount_quartile(ranked, split=overall, carry_from=base)
-    return tiled.select(USER, day_of().alias("trade_date"), AMOUNT, "running_total_usd", "rolling_7d_avg_usd",
-                        "txn_rank_by_amount", "prev_txn_usd", "amount_delta_usd", "amount_quartile")
+    out = amount_quartile(amount_rank(sender_sequences(base, tie=tie), tie=tie), tie=tie)
+    return out.select(USER, day_of().alias("trade_date"), AMOUNT, "running_total_usd", "rolling_7d_avg_usd",
+                      "txn_rank_by_amount", "prev_txn_usd", "amount_delta_usd", "amount_quartile")
 
 
 def cohort_retention(df: DataFrame) -> DataFrame:

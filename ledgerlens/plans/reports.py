@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.text import grouped, money, percent, signed
 from ledgerlens.operators.aggregates import report_period
-from ledgerlens.operators.ordering import DEFAULT_ROWS_PER_SEGMENT, null_safe_join
+from ledgerlens.operators.ordering import null_safe_join
 from ledgerlens.plans.kpis import _clock, all_kpis, period_changes, transaction_kpis
 
 DEFAULT_TITLE = "Weekly Ledger KPI Report"
@@ -25,8 +25,7 @@ DEFAULT_AUTHOR = "Ledger Analytics"
 
 def kpi_report(df: DataFrame, current: tuple[dt.date, dt.date] | None = None,
                prior: tuple[dt.date, dt.date] | None = None, by: Sequence[str] = (),
-               title: str = DEFAULT_TITLE, author: str = DEFAULT_AUTHOR, as_of: dt.datetime | None = None,
-               rows_per_segment: int = DEFAULT_ROWS_PER_SEGMENT) -> DataFrame:
+               title: str = DEFAULT_TITLE, author: str = DEFAULT_AUTHOR, as_of: dt.datetime | None = None) -> DataFrame:
     """One nested report row per group: title, author, period, KPI families,
     optional period-over-period comparison and narrative.
 
@@ -38,8 +37,8 @@ def kpi_report(df: DataFrame, current: tuple[dt.date, dt.date] | None = None,
     day = F.to_date(F.col("timestamp"))
     cur_rows = df.where((day >= F.lit(current[0])) & (day <= F.lit(current[1]))) if current else df
     period = report_period(cur_rows, by)
-    kpis = all_kpis(cur_rows, by, as_of=as_of, rows_per_segment=rows_per_segment)
-    rep = null_safe_join(kpis, period, by, broadcast_right=False)
+    kpis = all_kpis(cur_rows, by, as_of=as_of)
+    rep = null_safe_join(kpis, period, by)
     has_pop = prior is not None and current is not None
     if has_pop:
         # Both periods' transaction KPIs come from one pass grouped by period;
@@ -47,20 +46,19 @@ def kpi_report(df: DataFrame, current: tuple[dt.date, dt.date] | None = None,
         period = (F.when((day >= F.lit(current[0])) & (day <= F.lit(current[1])), F.lit("current"))
                    .when((day >= F.lit(prior[0])) & (day <= F.lit(prior[1])), F.lit("prior")))
         tagged = df.withColumn("_period", period).where(F.col("_period").isNotNull())
-        both = transaction_kpis(tagged, [*by, "_period"], with_clock=False, rows_per_segment=rows_per_segment)
+        both = transaction_kpis(tagged, [*by, "_period"], with_clock=False)
         fields = [c for c in both.columns if c not in (*by, "_period")]
         packed = both.select(*by, "_period", F.struct(*fields).alias("_k"))
         cur_k = packed.where(F.col("_period") == "current").select(*by, F.col("_k").alias("current_period"))
         pri_k = packed.where(F.col("_period") == "prior").select(*by, F.col("_k").alias("prior_period"))
         keys = _groups_of(df, by)
-        pop = null_safe_join(null_safe_join(keys, cur_k, by, broadcast_right=False), pri_k, by,
-                             broadcast_right=False)
+        pop = null_safe_join(null_safe_join(keys, cur_k, by), pri_k, by)
         pop = pop.where(F.col("current_period").isNotNull() | F.col("prior_period").isNotNull())
         pop = pop.select(*by, F.struct(*period_changes(F.col("current_period"), F.col("prior_period")),
                                        "current_period", "prior_period").alias("period_over_period"))
         if by:  # a group may have rows in the prior range only
-            rep = null_safe_join(pop.select(*by), rep, by, broadcast_right=False)
-        rep = null_safe_join(rep, pop, by, broadcast_right=False)
+            rep = null_safe_join(pop.select(*by), rep, by)
+        rep = null_safe_join(rep, pop, by)
     else:
         rep = rep.withColumn("period_over_period", F.lit(None).cast(
             "struct<volume_delta_usd:double,volume_growth_pct:double,transaction_count_delta:bigint,"

@@ -65,17 +65,15 @@ def test_percentiles_interpolate(spark):
     assert (p.median, round(p.p95, 10), round(p.p99, 10)) == (2.5, 8.95, 9.79)
 
 
-@pytest.mark.parametrize("segment_rows", [1_000_000, 2])
-def test_quartiles_of_six_rows(spark, segment_rows):
+def test_quartiles_of_six_rows(spark):
     df = ledger(spark, [txn(i, float(i)) for i in range(6)])
-    got = [r.amount_quartile for r in amount_quartile(df, rows_per_segment=segment_rows).orderBy("amount_usd").collect()]
+    got = [r.amount_quartile for r in amount_quartile(df).orderBy("amount_usd").collect()]
     assert got == [1, 1, 2, 2, 3, 4]
 
 
-@pytest.mark.parametrize("segment_rows", [1_000_000, 1])
-def test_rank_ties_share_and_skip(spark, segment_rows):
+def test_rank_ties_share_and_skip(spark):
     df = spark.createDataFrame([("a", 5.0), ("b", 5.0), ("c", 1.0)], "from_address string, v double")
-    got = sorted((r.from_address, r.volume_rank) for r in volume_rank(df, "v", rows_per_segment=segment_rows).collect())
+    got = sorted((r.from_address, r.volume_rank) for r in volume_rank(df, "v").collect())
     assert got == [("a", 1), ("b", 1), ("c", 3)]
 
 

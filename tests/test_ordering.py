@@ -1,7 +1,8 @@
-"""The range-split operators give the same answers as a brute-force computation, whatever the segment size.
+"""Ordered operators give the same answers as a brute-force computation.
 
 Inputs have a hot sender holding a third of the rows, null senders, null
-amounts and many equal amounts, so segments cut through groups and ties.
+amounts and times, many equal amounts and several days, so groups and ties
+are spread over bands, days and sorted parts.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.ordering import RangeSplit, asc, desc, positions, running_values, tile_of
+from ledgerlens.operators.ordering import asc, desc, positions, ranked_values, running_values, tile_of, value_band
 from ledgerlens.operators.percentiles import exact_percentiles
 from ledgerlens.operators.ranking import top_share
 
@@ -52,14 +53,13 @@ def brute_sequences(rows):
     return out
 
 
-@pytest.mark.parametrize("seed,segment_rows", [(1, 25), (2, 60), (3, 1_000_000)])
-def test_running_values_match_brute_force(spark, seed, segment_rows):
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_running_values_match_brute_force(spark, seed):
     rows = skewed_rows(seed)
     df = spark.createDataFrame(rows, SCHEMA)
-    split = RangeSplit(df, ["u"], [asc("ts"), asc("h")], segment_rows)
-    assert (split.segments > 1) == (segment_rows < 1_000_000)
-    got = running_values(df, ["u"], [asc("ts"), asc("h")], "a", split=split).collect()
+    got = running_values(df, ["u"], [asc("ts"), asc("h")], "a").collect()
     want = brute_sequences(rows)
+    assert len(got) == len(rows)
     for r in got:
         run, prev, avg = want[r.h]
         assert r._running_sum == pytest.approx(run) if run is not None else r._running_sum is None
@@ -67,11 +67,11 @@ def test_running_values_match_brute_force(spark, seed, segment_rows):
         assert r._rolling_avg == pytest.approx(avg) if avg is not None else r._rolling_avg is None
 
 
-@pytest.mark.parametrize("seed,segment_rows", [(4, 20), (5, 1_000_000)])
-def test_positions_are_a_permutation_in_order(spark, seed, segment_rows):
+@pytest.mark.parametrize("seed", [4, 5])
+def test_positions_are_a_permutation_in_order(spark, seed):
     rows = skewed_rows(seed)
     df = spark.createDataFrame(rows, SCHEMA)
-    got = positions(df, ["u"], [desc("a"), asc("h")], size_col="n", rows_per_segment=segment_rows).collect()
+    got = positions(df, ["u"], [desc("a"), asc("h")], size_col="n").collect()
     groups = {}
     for r in got:
         groups.setdefault(r.u, []).append(r)
@@ -83,11 +83,10 @@ def test_positions_are_a_permutation_in_order(spark, seed, segment_rows):
         assert keys == sorted(keys)
 
 
-@pytest.mark.parametrize("segment_rows", [7, 1_000_000])
-def test_global_tiles_match_ntile_rule(spark, segment_rows):
+def test_global_tiles_match_ntile_rule(spark):
     rows = skewed_rows(6, 203)
     df = spark.createDataFrame(rows, SCHEMA)
-    out = positions(df, [], [asc("a"), asc("h")], size_col="n", rows_per_segment=segment_rows)
+    out = positions(df, [], [asc("a"), asc("h")], size_col="n")
     got = {r.h: r.t for r in out.select("h", tile_of(F.col("position"), F.col("n"), 4).alias("t")).collect()}
     order = sorted(rows, key=lambda r: (r[3] is not None, r[3] or 0.0, r[0]))
     n, q, rem = len(order), len(order) // 4, len(order) % 4
@@ -108,11 +107,10 @@ def brute_percentile(values, q):
     return xs[lo] + (h - lo) * (xs[hi] - xs[lo])
 
 
-@pytest.mark.parametrize("segment_rows", [15, 1_000_000])
-def test_grouped_percentiles_match_brute_force(spark, segment_rows):
+def test_grouped_percentiles_match_brute_force(spark):
     rows = skewed_rows(7)
     df = spark.createDataFrame(rows, SCHEMA)
-    got = {r.u: r for r in exact_percentiles(df, "a", ["u"], rows_per_segment=segment_rows).collect()}
+    got = {r.u: r for r in exact_percentiles(df, "a", ["u"]).collect()}
     by_user = {}
     for r in rows:
         if r[3] is not None:
@@ -128,7 +126,7 @@ def test_top_share_matches_brute_force(spark):
     rnd = random.Random(8)
     sums = [(f"u{i}", float(rnd.choice([1, 2, 2, 3, rnd.randint(1, 100)]))) for i in range(57)]
     df = spark.createDataFrame(sums, "u string, v double")
-    r = top_share(df, "v", rows_per_segment=5).first()
+    r = top_share(df, "v").first()
     vals = sorted((v for _u, v in sums), reverse=True)
     assert (r.members, r.k, r.top_sum, r.all_sum) == (57, 5, sum(vals[:5]), sum(vals))
 
@@ -137,26 +135,27 @@ def test_results_do_not_depend_on_partitioning(spark):
     rows = skewed_rows(9)
     one = spark.createDataFrame(rows, SCHEMA).coalesce(1)
     many = spark.createDataFrame(rows, SCHEMA).repartition(7)
-    a = running_values(one, ["u"], [asc("ts"), asc("h")], "a", rows_per_segment=30).select("h", "_running_sum", "_prev")
-    b = running_values(many, ["u"], [asc("ts"), asc("h")], "a", rows_per_segment=30).select("h", "_running_sum", "_prev")
+    a = running_values(one, ["u"], [asc("ts"), asc("h")], "a").select("h", "_running_sum", "_prev")
+    b = running_values(many, ["u"], [asc("ts"), asc("h")], "a").select("h", "_running_sum", "_prev")
     assert sorted(a.collect()) == sorted(b.collect())
 
 
-@pytest.mark.parametrize("tree_size", [2, 3, 255])
-def test_two_level_lookup_matches_brute_force(spark, tree_size):
+def test_bands_never_fall_as_values_grow(spark):
+    rnd = random.Random(10)
+    values = sorted({0.0, -0.0, float("-inf"), float("inf"), 5e-324, -5e-324, 1.7e308, 9999.99, 10_000.0, 10_000.01}
+                    | {rnd.choice([-1, 1]) * 2 ** rnd.uniform(-1000, 1000) for _ in range(3000)} | {i / 100 for i in range(-2000, 2000)})
+    bands = [r.b for r in spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double").select("i", value_band(F.col("v")).alias("b")).orderBy("i").collect()]
+    assert bands == sorted(bands) and len(set(bands)) > 3000
+
+
+def test_ranked_values_match_brute_force(spark):
     rows = skewed_rows(10, 500)
-    df = spark.createDataFrame(rows, SCHEMA)
-    split = RangeSplit(df, ["u"], [asc("ts"), asc("h")], 12, tree_size=tree_size)
-    assert split.segments > tree_size + 1 or tree_size == 255
-    seg = {r.h: r._seg for r in split.assign(df).collect()}
-    bounds = split.bounds
-    key = lambda r: (r[1] is not None, r[1] or "", r[2] is not None, r[2] or dt.datetime(1970, 1, 1), True, r[0])
-    for r in rows:
-        assert seg[r[0]] == sum(1 for b in bounds if tuple(b) <= key(r))
-    got = running_values(df, ["u"], [asc("ts"), asc("h")], "a", split=split).collect()
-    want = brute_sequences(rows)
-    for r in got:
-        assert r._prev == want[r.h][1]
+    found = {(r.u, r.a): (r._times, r._before, r._n) for r in ranked_values(spark.createDataFrame(rows, SCHEMA), "a", ["u"]).collect()}
+    size = lambda a: float("-inf") if a is None else a
+    for (user, value), figures in found.items():
+        own = [size(r[3]) for r in rows if r[1] == user]
+        assert figures == (own.count(size(value)), sum(a < size(value) for a in own), len(own))
+    assert set(found) == {(r[1], r[3]) for r in rows}
 
 
 def test_a_value_that_most_rows_share_is_ranked_as_one(spark):
@@ -164,15 +163,14 @@ def test_a_value_that_most_rows_share_is_ranked_as_one(spark):
     values = [5.0] * 900 + [float(i) for i in range(100)]
     df = spark.createDataFrame([(v,) for v in values], "v double")
     ordered = sorted(values)
-    p = exact_percentiles(df, "v", quantiles={"low": 0.03, "median": 0.5, "high": 0.97}, rows_per_segment=10).first()
+    p = exact_percentiles(df, "v", quantiles={"low": 0.03, "median": 0.5, "high": 0.97}).first()
     for name, q in (("low", 0.03), ("median", 0.5), ("high", 0.97)):
         at = (len(ordered) - 1) * q
         low = ordered[int(at)]
         assert p[name] == pytest.approx(low + (at - int(at)) * (ordered[int(at) + 1] - low))
     assert p.n == 1000
-    share = top_share(df, "v", fraction=0.5, rows_per_segment=10).first()
+    share = top_share(df, "v", fraction=0.5).first()
     assert (share.members, share.k) == (1000, 500)
     assert share.top_sum == pytest.approx(sum(ordered[-500:])) and share.all_sum == pytest.approx(sum(values))
-    counted = df.groupBy("v").count()
-    last = {r.v: r.position for r in positions(counted, [], [asc("v")], rows_per_segment=10, weight="count").collect()}
+    last = {r.v: r._before + r._times for r in ranked_values(df, "v").collect()}
     assert last == {v: max(i for i, x in enumerate(ordered, 1) if x == v) for v in set(values)}

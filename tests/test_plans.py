@@ -26,20 +26,21 @@ def test_daily_revenue_pushes_status_filter_and_prunes_columns(spark, small_dir)
     assert "to_address" not in schema and "tx_type" not in schema and "ingested_at" not in schema
 
 
-def test_global_quartile_windows_by_segment(spark, small_dir):
+def test_global_quartile_sorts_over_all_tasks(spark, small_dir):
     rows = confirmed(load_transactions_from(spark, f"{small_dir}/txns.parquet", view=None)).select(
         "transaction_hash", "from_address", "timestamp", "amount_usd")
-    text = formatted(amount_quartile(rows, rows_per_segment=100))
-    windows = re.findall(r"row_number\(\) windowspecdefinition\(([^,]*),", text)
-    assert windows and all("_seg" in w for w in windows)
+    text = formatted(amount_quartile(rows))
+    # The only windows run over one row per sorted part.
+    windows = re.findall(r"windowspecdefinition\(([^)]*)\)", text)
+    assert windows and all("amount_usd" not in w and "transaction_hash" not in w for w in windows)
 
 
-def test_sender_windows_partition_by_segment_and_sender(spark, small_dir):
+def test_sender_windows_partition_by_sender_and_day(spark, small_dir):
     rows = confirmed(load_transactions_from(spark, f"{small_dir}/txns.parquet", view=None)).select(
         "transaction_hash", "from_address", "timestamp", "amount_usd")
-    text = formatted(sender_sequences(rows, rows_per_segment=100))
+    text = formatted(sender_sequences(rows))
     specs = re.findall(r"sum\(amount_usd#\d+\) windowspecdefinition\(([^)]*?), timestamp", text)
-    assert specs and all("_seg" in s and "from_address" in s for s in specs)
+    assert specs and all("_day" in s and "from_address" in s for s in specs)
 
 
 def test_top_addresses_is_a_bounded_top_k(spark, small_dir):
