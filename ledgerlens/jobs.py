@@ -31,7 +31,7 @@ from ledgerlens.operators.windows import cumulative_users as running_new_users
 from ledgerlens.plans import experiments as exp
 from ledgerlens.plans import kpis
 from ledgerlens.plans import ledger_reports as ledger
-from ledgerlens.plans import oversight, reports
+from ledgerlens.plans import activity, flows, oversight, reports, robust_tests
 from ledgerlens.session import run_scoped_path, work_path
 from ledgerlens.sources import landing as land
 from ledgerlens.sources.experiments import read_design_grid, read_experiments, read_looks, read_observations
@@ -547,3 +547,45 @@ def flagged_funds_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 def experiment_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the arms of each experiment are evenly filled."""
     return oversight.experiment_balance(*_experiment_tables(spark, tables_dir))
+
+
+def circular_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-value transfers whose funds could be back with their sender within a day."""
+    return flows.circular_transfers(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+def address_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of the money in circulation flows towards each address."""
+    return flows.address_influence(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+# --- activity ---------------------------------------------------------------------
+
+def sender_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bursts of activity per sender."""
+    return activity.sender_sessions(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+def active_sender_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store one summary of active senders per day and count distinct senders over every span of days from these."""
+    sketches = activity.daily_sender_sketches(read_delivered(spark, _path(tables_dir, "txns")))
+    return activity.active_senders(replace_table(sketches, work_path(spark, "stored", "daily_senders")))
+
+
+def volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a chain's confirmed volume was unusual for the weekday."""
+    return activity.volume_anomalies(read_delivered(spark, _path(tables_dir, "txns")))
+
+
+# --- experiments whose metrics or looks break the usual assumptions ----------------
+
+def rank_sum_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return robust_tests.rank_sum_test(*_experiment_tables(spark, tables_dir))
+
+
+def bootstrap_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return robust_tests.bootstrap_intervals(*_experiment_tables(spark, tables_dir))
+
+
+def always_valid_test(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return robust_tests.always_valid_test(read_looks(spark, _path(tables_dir, "exp_looks")))
