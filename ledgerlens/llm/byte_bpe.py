@@ -27,8 +27,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Bytes from which on a piece is merged alone with a heap, as its matrix rounds would cost the square of its length.
 LONG_PIECE = 1024
-#: Distinct words that a worker remembers before it starts anew.
-REMEMBERED = 800_000
+#: Bytes of words that a worker remembers, about, before it starts anew. Each word costs ``_PER_WORD`` beside its text.
+REMEMBERED = 40_000_000
+_PER_WORD = 200
 _CELLS = 1 << 20
 _WORDS_AT_ONCE = 200_000
 _LONG_TEXT = 1 << 21
@@ -146,6 +147,7 @@ class Vocabulary:
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
+        self.held = 0
         self.pool, self.starts_of, self.sizes_of = (np.empty(0, t) for t in (np.int32, np.int64, np.int64))
 
     def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,9 +183,10 @@ class Vocabulary:
 
     def learn(self, keys: Iterable[str]) -> None:
         """Find and remember the ids of words (see ``_keys``) that aren't known yet."""
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.forget()
         new = [k for k in dict.fromkeys(keys) if k not in self.known]
+        self.held += sum(map(len, new)) * 4 + len(new) * _PER_WORD
         split = _splitter().findall
         pieces = [split(k[1:] if k[:1] == " " else " " + k) for k in new]
         every = list(itertools.chain.from_iterable(pieces))

@@ -110,7 +110,7 @@ def _tasks_by_band(owners: DataFrame) -> np.ndarray:
 
     Documents meet within a band only. With tasks of its own for each band, in
     proportion to the shingles there, a document's entries go to few tasks
-    however many there are in all, and so travel in few rows.
+    however many there are in all.
     """
     band = F.size(F.filter(F.lit(BANDS), lambda least: least <= F.col("n"))) - 1
     held = np.zeros(len(BANDS) + 1)
@@ -123,29 +123,29 @@ def _tasks_by_band(owners: DataFrame) -> np.ndarray:
 
 
 def _file(docs: DataFrame, first_task: np.ndarray, common: dict[int, int | None]) -> DataFrame:
-    """Rows ``(task, node, tag, entries)``: what a document files under, dealt to the tasks of the band by hash.
+    """Rows ``(task, node, tag, entry)``: what a document files under, dealt to the tasks of the band by hash.
 
     ``tag`` holds the band and how many large groups are too many for the document.
+    There is one row per entry, so their number doesn't depend on that of the tasks.
     """
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in _parts(batches):
-            rows: list[tuple[int, int, int, bytes]] = []
+            rows = [(np.empty(0, np.uint64), 0, 0, 0, 1)]
             for doc, found in zip(ids, shingle_sets(texts)):
                 node = _node(found) if len(found) >= BANDS[0] else None
                 if node is None or common.get(node, doc) != doc:
                     continue
                 for band, spare, hashes in _filings(found):
                     start, end = first_task[band:band + 2].tolist()
-                    task = start + ((hashes >> np.uint64(32)) % np.uint64(end - start)).astype(np.int64)
-                    order = np.argsort(task, kind="stable")
-                    task, entries = task[order], hashes[order].astype(np.uint32)
-                    cuts = np.flatnonzero(np.diff(task, prepend=-1))
-                    tag = band << 20 | min(max(0, spare + 1), 0xFFFFF)
-                    rows += [(t, node, tag, entries[a:b].tobytes())
-                             for t, a, b in zip(task[cuts].tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(task)])]
-            yield _batch(rows, task=pa.int32(), node=pa.int64(), tag=pa.int32(), entries=pa.binary())
+                    rows.append((hashes, node, band << 20 | min(max(0, spare + 1), 0xFFFFF), start, end - start))
+            hashes, *others = zip(*rows)
+            node, tag, start, tasks = (np.repeat(np.array(x, np.int64), [len(h) for h in hashes]) for x in others)
+            hashes = np.concatenate(hashes)
+            task = start + ((hashes >> np.uint64(32)) % tasks.astype(np.uint64)).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"task": task.astype(np.int32), "node": node, "tag": tag.astype(np.int32),
+                                              "entry": hashes.astype(np.uint32).view(np.int32)})
 
-    return docs.select("doc_id", "text").mapInArrow(filed, "task int, node long, tag int, entries binary")
+    return docs.select("doc_id", "text").mapInArrow(filed, "task int, node long, tag int, entry int")
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str | None]]]:
@@ -168,14 +168,10 @@ def _meet(rows: pa.Table) -> pa.Table:
     Small groups give all their pairs ``(a, b)``. Larger ones link every member
     to the least one and list the membership as well, in ``spot``, ``tag``.
     """
-    blobs = rows["entries"].combine_chunks()
     tags, nodes = np.asarray(rows["tag"]), np.asarray(rows["node"])
-    sizes = np.diff(np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset:blobs.offset + len(blobs) + 1]) // 4
-    keys = np.frombuffer(b"".join(blobs.to_pylist()), np.uint32).astype(np.int64)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    keys |= (tags[row].astype(np.int64) >> 20) << 32
-    order = np.argsort(keys, kind="stable")
-    keys, row = keys[order], row[order]
+    keys = np.asarray(rows["entry"]).view(np.uint32).astype(np.int64) | (tags.astype(np.int64) >> 20) << 32
+    row = np.argsort(keys, kind="stable")
+    keys = keys[row]
     again = np.flatnonzero((keys[1:] == keys[:-1]))
     shared = np.unique(np.concatenate([again, again + 1]))
     keys, row = keys[shared], row[shared]
