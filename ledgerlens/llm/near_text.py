@@ -34,7 +34,7 @@ SMALL_GROUP = 8
 #: Members of a larger group that are compared with as many others at a time.
 CROWD_BLOCK = 2048
 #: Filed entries that one task sorts, about.
-ENTRIES_PER_TASK = 2_000_000
+ENTRIES_PER_TASK = 500_000
 #: A text of which there are more copies than this share of all documents is filed once.
 COMMON_SHARE = 1e-4
 #: Least sizes of the bands. A partner is at most a quarter larger, so it lies in the same band or the next.
@@ -286,7 +286,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # At most 1 / COMMON_SHARE nodes have so many copies.
     common = {r[0]: r[1] for r in owners.where(F.col("copies") > max(8, COMMON_SHARE * rows)).select("node", "owner").collect()}
 
-    met = (_file(docs, _tasks_by_band(owners), common).groupBy("task")
+    first_task = _tasks_by_band(owners)
+    met = (_file(docs, first_task, common).repartition(int(first_task[-1]), "task").groupBy("task")
            .applyInArrow(_meet, "a long, b long, spot long, tag int").checkpoint())
     sizes, owners = owners.select("node", "n", "parity"), owners.select("node", "owner")
     pairs = _possible(met.where("b is not null").select("a", "b").distinct(), sizes)
