@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import table
+from ledgerlens.llm.shared import bound_batches, table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -282,6 +282,7 @@ def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
 
 def encode(spark: SparkSession, text: Column, ranks_file: bytes) -> Column:
     """Token ids of ``text`` as ``array<int>``; null and empty text give an empty array."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(ranks_file)
 
     @F.arrow_udf("array<int>")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import table, unit_draw
+from ledgerlens.llm.shared import bound_batches, table, unit_draw
 
 #: Families by language code; a language that isn't listed belongs to the family "other".
 FAMILIES = {
@@ -97,6 +97,7 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: in
     About ``per_language`` documents of each language are taken, by a hash of
     ``doc_id``, so the driver holds a bounded number of feature rows.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.where("lang is not null and text is not null")
     sizes = {r[0]: r[1] for r in labelled.groupBy("lang").count().collect()}
     share = F.lit(0.0)
@@ -167,10 +168,10 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
         guess = told(text)
     lettered = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return (docs.withColumn("_guess", guess)
-            .withColumn("lang_pred", F.when(lettered & F.col("_guess").isNotNull(), F.col("_guess.language")).otherwise(UNKNOWN))
-            .withColumn("lang_score", F.when(F.col("lang_pred") != UNKNOWN, F.col("_guess.score")).otherwise(0.0))
-            .drop("_guess"))
+    own = F.struct(*(c for c in docs.columns if c not in ("lang_pred", "lang_score")))
+    return docs.select(own.alias("row"), lettered.alias("lettered"), guess.alias("guess")).select(
+        "row.*", F.coalesce(F.when(F.col("lettered"), F.col("guess.language")), F.lit(UNKNOWN)).alias("lang_pred"),
+        F.coalesce(F.when(F.col("lettered"), F.col("guess.score")), F.lit(0.0)).alias("lang_score"))
 
 
 def held_out(doc_id: Column) -> Column:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import connected, paired_blocks, sized_side, table
+from ledgerlens.llm.shared import bound_batches, connected, paired_blocks, sized_side, table
 from ledgerlens.llm.shingles import chunks, mix, shingle_sets
 
 #: Documents under one segment content up to which all pairs are compared.
@@ -278,6 +278,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     ``doc_id`` take part; their own id counts only if the component has no
     other.
     """
+    bound_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     measured = shingle_table(docs).checkpoint()
     owners = (measured.where("node is not null").groupBy("node")

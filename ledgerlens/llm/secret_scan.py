@@ -178,11 +178,11 @@ def scan(docs: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataF
         return F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"))
 
     known = F.transform(F.concat(*known_spans(text)), plain)
-    new = F.filter("_judged", lambda s: random(s) & ~F.exists(
-        "_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return (docs.withColumn("_known", known).withColumn("_judged", judged)
-            .withColumn("secret_spans", F.array_sort(F.concat("_known", F.transform(new, plain))))
-            .drop("_known", "_judged"))
+    new = F.filter("judged", lambda s: random(s) & ~F.exists(
+        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "secret_spans"))
+    return docs.select(own.alias("row"), known.alias("known"), judged.alias("judged")).select(
+        "row.*", F.array_sort(F.concat("known", F.transform(new, plain))).alias("secret_spans"))
 
 
 def redact(docs: DataFrame, mark: str = "[SECRET]", false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
@@ -196,9 +196,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]", false_discoveries: float = F
 
     rest = F.aggregate("secret_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
                        lambda acc: F.concat(acc["out"], text.substr(acc["at"] + 1, F.length(text))))
-    found = scan(docs, false_discoveries)
-    return found.withColumn("text", F.when(F.size("secret_spans") > 0, rest).otherwise(text)).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    found = scan(docs.select("text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")), false_discoveries)
+    clean = F.when(F.size("secret_spans") > 0, rest).otherwise(text)
+    return found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")
 
 
 def _listed(spans: Column) -> Column:

@@ -7,12 +7,25 @@ from pyspark.sql import functions as F
 
 #: Rows up to which a side of narrow rows (a few dozen bytes each) is sent to every executor.
 BROADCAST_ROWS = 100_000
+#: Bytes of rows that go to a Python function at once.
+BATCH_BYTES = 1 << 22
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Cut what Python functions get at once by bytes, for the rest of the session.
+
+    By default up to 64 MB of texts go together, which executors hold several
+    times over. A limit that the session's owner has set stays.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(name) == f"{1 << 26}b":
+        spark.conf.set(name, str(BATCH_BYTES))
+
+
 def unit_draw(*key: Column | str, seed: int) -> Column:
     """A number strictly between 0 and 1 that depends on ``key`` and ``seed`` alone."""
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11)
