@@ -20,8 +20,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language_id.train(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    told = language_id.identify(docs, model)
-    return told.where(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
+    told = language_id.identify(docs.select("text", F.struct(*docs.columns).alias("row")), model)
+    return told.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
