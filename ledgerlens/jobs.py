@@ -93,7 +93,7 @@ def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def persist_transactions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the analytics table partitioned by year/month/day and return it read back."""
-    return persist_transactions(_txns(spark, tables_dir), work_path(spark, "stored", "transactions"))
+    return persist_transactions(_txns(spark, tables_dir), work_path(spark, "stored", "transactions"), view="stored_transactions")
 
 
 EXAMPLE_ADHOC_SQL = """
@@ -284,7 +284,7 @@ def amount_quartile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- ledger reports ---------------------------------------------------------------
 
 def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    return replace_table(df, work_path(spark, "published", name))
+    return replace_table(df, work_path(spark, "published", name), view=name)
 
 
 def daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -411,7 +411,7 @@ def _full_report(spark: SparkSession, tables_dir: str, by: list[str], name: str)
     t = _txns(spark, tables_dir)
     current, prior = _weeks(t)
     r = reports.report_markdown(reports.kpi_report(t, current, prior, by=by))
-    stored = replace_table(r, work_path(spark, "published", name))
+    stored = replace_table(r, work_path(spark, "published", name), view=name)
     write_json_lines(stored.drop("markdown"), work_path(spark, "published", f"{name}_json"))
     return stored.select(*by, "title", "author", "generated_at", F.col("period.start").alias("period_start"),
                          F.col("period.end").alias("period_end"), "narrative", "markdown",

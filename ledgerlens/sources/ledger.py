@@ -48,14 +48,15 @@ def delivered_clean(spark: SparkSession, path: str) -> DataFrame:
     return clean_money(read_delivered(spark, path))
 
 
-def persist_transactions(df: DataFrame, path: str) -> DataFrame:
+def persist_transactions(df: DataFrame, path: str, view: str | None = None) -> DataFrame:
     """Store the table partitioned by year, month and day as the new contents at ``path``.
 
     Each write adds a version and readers see only the latest, so writing
-    twice still reads as one copy. Rows with null date parts land in Spark's
+    twice still reads as one copy; ``view`` names it in the catalog for plain
+    reads. Rows with null date parts land in Spark's
     null partition and are kept. Returns the stored table read back.
     """
-    version = write_version(df.select(*schemas.TRANSACTION_COLUMNS), path, partition_by=["year", "month", "day"])
+    version = write_version(df.select(*schemas.TRANSACTION_COLUMNS), path, partition_by=["year", "month", "day"], view=view)
     stored = df.sparkSession.read.schema(schemas.TRANSACTIONS).parquet(f"{path}/{VERSION}={version}")
     return stored.select(*schemas.TRANSACTION_COLUMNS)
 
