@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.numeric import ratio_or_null
 from ledgerlens.functions.text import grouped, money, percent, signed
 from ledgerlens.operators.aggregates import report_period
 from ledgerlens.operators.ordering import null_safe_join
@@ -78,29 +79,30 @@ def _groups_of(df: DataFrame, by: list[str]) -> DataFrame:
 
 
 def narrative(kpis: Column, pop: Column) -> Column:
-    """Two to four summary sentences; the high-value and comparison sentences appear only when they apply."""
-    txn, rev, comp = kpis["transaction"], kpis["revenue"], kpis["compliance"]
-    first = F.concat(
-        F.lit("Volume across all statuses came to "), money(rev["total_volume_usd"], 0),
-        F.lit(" over "), grouped(F.coalesce(txn["total_transactions"], F.lit(0)), 0),
-        F.lit(" transactions, "), grouped(F.coalesce(txn["success_rate_pct"], F.lit(0.0)), 1),
-        F.lit("% of them confirmed."))
-    second = F.concat(
-        F.lit("Network fees earned "), money(rev["total_fee_revenue_usd"], 0),
-        F.lit(", a take rate of "), F.format_number(F.coalesce(rev["fee_revenue_pct"], F.lit(0.0)), 3),
-        F.lit("% of volume."))
-    hv = F.coalesce(comp["high_value_transaction_count"], F.lit(0))
-    third = F.when(hv > 0, F.concat(
-        grouped(hv, 0), F.lit(" high-value transfers (at least $10K) moved "),
-        money(comp["high_value_volume_usd"], 0), F.lit("; "),
-        grouped(F.coalesce(comp["flagged_for_review"], F.lit(0)), 0),
-        F.lit(" were flagged for compliance review.")))
-    growth = F.coalesce(pop["volume_growth_pct"], F.lit(0.0))
-    fourth = F.when(pop.isNotNull(), F.concat(
-        F.lit("Volume was "), F.when(growth >= 0, F.lit("up")).otherwise(F.lit("down")), F.lit(" "),
-        grouped(F.abs(growth), 1), F.lit("% on the prior period ("),
-        signed(pop["volume_delta_usd"], 0, "$"), F.lit(").")))
-    return F.array_compact(F.array(first, second, third, fourth))
+    """Two or three lines: what changed most on the prior period if there is one, where the money went, and how busy it was."""
+    def number(family: str, name: str) -> Column:
+        return F.coalesce(kpis[family][name].cast("double"), F.lit(0.0))
+
+    def size_and_text(label: str, name: str, unit: str) -> Column:
+        value = F.coalesce(pop[name], F.lit(0.0))
+        return F.struct((-F.abs(value)).alias("rank"), F.concat(F.lit(f"{label} "), F.format_string(f"%+.1f{unit}", value)).alias("text"))
+
+    moves = F.transform(F.array_sort(F.array(
+        size_and_text("volume", "volume_growth_pct", "%%"), size_and_text("transactions", "transaction_count_growth_pct", "%%"),
+        size_and_text("success rate", "success_rate_delta_pp", " points"))), lambda move: move["text"])
+    changed = F.when(pop.isNotNull(), F.concat(
+        F.lit("Changes, largest first: "), F.array_join(moves, ", "), F.lit("; in dollars "), signed(pop["volume_delta_usd"], 0, "$"), F.lit(".")))
+    volume, large = number("revenue", "total_volume_usd"), number("compliance", "high_value_volume_usd")
+    spent = F.concat(
+        F.lit("Money: "), money(volume, 0), F.lit(" moved, "), money(large, 0), F.lit(" or "),
+        percent(F.coalesce(ratio_or_null(100 * large, volume), F.lit(0.0)), 1), F.lit(" of it in high-value transfers; fees took "), money(number("revenue", "total_fee_revenue_usd"), 0),
+        F.lit(" ("), percent(number("revenue", "fee_revenue_pct"), 3), F.lit(")."))
+    busy = F.concat(
+        F.lit("Activity: "), grouped(number("transaction", "total_transactions"), 0), F.lit(" transactions with a success rate of "),
+        percent(number("transaction", "success_rate_pct"), 1), F.lit(", among them "),
+        grouped(number("compliance", "high_value_transaction_count"), 0), F.lit(" of high value and "),
+        grouped(number("compliance", "flagged_for_review"), 0), F.lit(" to review."))
+    return F.array_compact(F.array(changed, spent, busy))
 
 
 def _figure(value: Column, name: str) -> Column:

@@ -89,7 +89,7 @@ def test_narrative_quotes_the_kpis(spark):
                                      (dt.date(2024, 6, 1), dt.date(2024, 6, 7)))).first()
     text = " ".join(rep.narrative)
     assert "$28,010" in text and "10 transactions" in text and "90.0%" in text
-    assert "1 high-value transfers" in text and "$20,000" in text and "0 were flagged" in text
-    assert "up 1,300.0%" in text and "+$26,000" in text
+    assert "1 of high value" in text and "$20,000 or 71.4%" in text and "0 to review" in text
+    assert "volume +1300.0%, transactions +150.0%, success rate -10.0 points" in text and "+$26,000" in text
     assert "| total transactions | 10 |" in rep.markdown and "| high value volume usd | $20,000.00 |" in rep.markdown
     assert "## Users figures" in rep.markdown
