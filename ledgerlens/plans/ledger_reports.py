@@ -184,7 +184,8 @@ def window_metrics(df: DataFrame) -> DataFrame:
     # same way in all three.
     base = materialize(confirmed(df).select(HASH, USER, TIME, AMOUNT).withColumn(ROW_ID, F.monotonically_increasing_id()))
     tie = [asc(ROW_ID)]
-    out = amount_quartile(amount_rank(sender_sequences(base, tie=tie), tie=tie), tie=tie)
+    # The two that store sorted rows come first, while rows are narrow.
+    out = sender_sequences(amount_rank(amount_quartile(base, tie=tie), tie=tie), tie=tie)
     return out.select(USER, day_of().alias("trade_date"), AMOUNT, "running_total_usd", "rolling_7d_avg_usd",
                       "txn_rank_by_amount", "prev_txn_usd", "amount_delta_usd", "amount_quartile")
 
