@@ -3,19 +3,23 @@
 The words of every source are counted first; the share a source should have
 then fixes how often its documents repeat. A rate of 2.3 writes each document
 twice and a third copy for 30% of them, chosen by a hash of the document, so
-a rerun writes the same mix.
+a rerun writes the same mix. A few long documents can hold most of a small
+source, where one draw per document may miss the wanted share by far. So every
+source tries several seeds and keeps the one that comes nearest to its target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import sized_side, table, unit_draw
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Seeds that each source tries.
+SEEDS = 16
 
 
 def source_targets(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3) -> DataFrame:
@@ -49,6 +53,28 @@ def source_targets(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_r
     ).otherwise(F.col("weight") * F.col("open_level")).alias("mix_target"))
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _rate() -> Column:
+    return F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(0.0)
+
+
+def _nearest_seeds(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with ``mix_seed``, the seed whose extra copies bring the source nearest to its target.
+
+    All seeds are tried in one pass that keeps a sum for each of them.
+    """
+    known = docs.join(targets, docs["source"].eqNullSafe(targets["mix_key"])).select(
+        *targets.columns, _size().alias("size"), F.xxhash64("doc_id", "text").alias("document"), (_rate() - F.floor(_rate())).alias("chance"))
+    extra = [F.sum(F.when(unit_draw("document", seed=seed + i) < F.col("chance"), F.col("size")).otherwise(0)).alias(f"extra_{i}")
+             for i in range(SEEDS)]
+    wanted = F.col("mix_target") - F.floor(_rate()) * F.col("mix_source_size")
+    misses = F.array(*[F.struct(F.abs(F.col(f"extra_{i}") - wanted).alias("miss"), F.lit(seed + i).alias("seed")) for i in range(SEEDS)])
+    return known.groupBy(*targets.columns).agg(*extra).select(*targets.columns, F.array_min(misses)["seed"].alias("mix_seed"))
+
+
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats: float = 3, seed: int = 17) -> DataFrame:
     """``docs`` with the number of times each document enters the mix.
 
@@ -57,15 +83,15 @@ def plan_mix(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), most_repeats
     words. Null is a source like any other. Repeated rows get the same number
     of copies; an empty table stays empty.
     """
-    own = ["mix_size", "mix_key", "mix_source_size", "mix_target", "mix_copies"]
+    own = ["mix_size", "mix_key", "mix_source_size", "mix_target", "mix_copies", "mix_seed"]
     docs = docs.drop(*own)
     targets = sized_side(source_targets(docs, weights, most_repeats))
-    rate = F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(0.0)
-    extra = unit_draw("doc_id", "text", seed=seed) < rate - F.floor(rate)
+    targets = sized_side(_nearest_seeds(docs, targets, seed))
+    extra = unit_draw(F.xxhash64("doc_id", "text"), seed=F.col("mix_seed")) < _rate() - F.floor(_rate())
     return (
-        docs.join(targets, docs["source"].eqNullSafe(targets["mix_key"])).drop("mix_key")
-        .withColumn("mix_size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-        .withColumn("mix_copies", F.floor(rate) + extra.cast("long"))
+        docs.join(targets, docs["source"].eqNullSafe(targets["mix_key"]))
+        .withColumn("mix_size", _size()).withColumn("mix_copies", F.floor(_rate()) + extra.cast("long"))
+        .drop("mix_key", "mix_seed")
     )
 
 

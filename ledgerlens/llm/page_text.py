@@ -3,8 +3,10 @@
 Elements and blocks of text that occur equally often on every page of a host
 form a class. Large classes that occur on most pages are the host's template;
 what differs from page to page fills its slots. A page's main text is what
-stands in the slots, in page order. Names of elements are a hint where a slot
-holds something else than the article, such as a menu or an advertisement.
+stands in the slots, in page order, with the repeated text among it, such as
+headings that every article has. A box of repeated text alone is no part of
+the article. Names of elements are a hint where a slot holds something else
+than the article, such as a menu or an advertisement.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ import hashlib
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.shared import sized_side, table
+from ledgerlens.llm.shared import BROADCAST_ROWS, sized_side, table
 
 _PART = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|textarea|select|iframe|title)\b.*?(?:</\1\s*>|\Z)"
@@ -35,28 +38,65 @@ ASIDE_NAMES = set("ad ads advert advertisement adverts banner breadcrumb breadcr
                   "promotion related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 #: How surely an element is an aside. One that only may be, as "article-header", loses no more than its blocks of mere links.
 NO, MAYBE, YES = range(3)
-#: Pages from which a host's template is told, and from which text that repeats among paragraphs that differ belongs to it.
-LEAST_PAGES, SURE_PAGES = 3, 10
+#: Pages from which a host's template is told: two that share a text may be copies as well.
+LEAST_PAGES = 3
 #: Opening one of these closes an open one of the same kind.
 SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
 _BOUND = set("article aside body div dl footer form header html main nav ol section table ul".split())
 
 
-def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
-    """``(path of elements, whether within an aside, text)`` of each element begun and each block of text."""
-    stack: list[tuple[str, str, int]] = []
+_HEADINGS = {f"h{i}" for i in range(1, 7)}
+
+
+class Part(NamedTuple):
+    """An element begun (``text`` is empty) or a block of text."""
+    place: int
+    """Number of the path of elements, equal for equal paths on every page."""
+    aside: bool
+    text: str
+    box: int
+    """The innermost box, such as a ``div`` or a list, that is or holds it; 0 is the page."""
+    outer: int | None
+    """The box around that box."""
+    heading: bool
+
+
+class _Element(NamedTuple):
+    tag: str
+    place: int
+    aside: int
+    box: int
+    outer: int | None
+
+
+def _parts(page: str) -> Iterator[Part]:
+    """Elements and blocks of text in page order. The time taken doesn't depend on how deep elements are nested."""
+    stack = [_Element("", 0, NO, 0, None)]
+    open_tags: Counter[str] = Counter()
     words: list[str] = []
-    linked, plain = False, False
+    linked, plain, boxes = False, False, 0
 
-    def flush() -> Iterator[tuple[tuple[str, ...], bool, str]]:
+    def flush() -> Iterator[Part]:
         nonlocal plain
         text = " ".join("".join(words).split())
         words.clear()
         if text:
-            yield tuple(s[1] for s in stack), bool(stack) and stack[-1][2] > (MAYBE if plain else NO), text
+            top = stack[-1]
+            yield Part(top.place, top.aside > (MAYBE if plain else NO), text, top.box, top.outer, top.tag in _HEADINGS)
         plain = False
 
+    def close(tags: set[str], within: set[str]) -> None:
+        """Close the innermost open element of ``tags`` and all in it, unless one of ``within`` comes first."""
+        if any(open_tags[tag] for tag in tags):
+            for i in range(len(stack) - 1, 0, -1):
+                if stack[i].tag in tags:
+                    open_tags.subtract(element.tag for element in stack[i:])
+                    del stack[i:]
+                    return
+                if stack[i].tag in within:
+                    return
+
     for _, closing, tag, rest, text in _PART.findall(page):
         if text:
             words.append(html.unescape(text))
@@ -68,30 +108,27 @@ def _blocks(page: str) -> Iterator[tuple[tuple[str, ...], bool, str]]:
         if tag == "br":
             words.append(" ")
         if not tag or tag in INLINE and not (tag != "br" and _aside(tag, rest) == YES):
-            if not (closing and any(s[0] == tag for s in stack)):
+            if not (closing and open_tags[tag]):
                 continue
         yield from flush()
         if closing:
-            at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if at is not None:
-                del stack[at:]
+            close({tag}, set())
             continue
-        ends = SIBLINGS.get(tag, {"p"} if tag in _BOUND or re.fullmatch(r"h[1-6]", tag) else set())
-        for i in range(len(stack) - 1, -1, -1):
-            if stack[i][0] in ends:
-                del stack[i:]
-                break
-            if stack[i][0] in _BOUND:
-                break
-        names = ".".join(sorted(_names(rest)))
-        aside = max(stack[-1][2] if stack else NO, _aside(tag, rest))
+        close(SIBLINGS.get(tag, {"p"} if tag in _BOUND or tag in _HEADINGS else set()), _BOUND)
+        names, top = ".".join(sorted(_names(rest))), stack[-1]
+        aside = max(top.aside, _aside(tag, rest))
         # A header within an article holds its title, and so does a main heading anywhere.
-        if tag in ("main", "article", "h1") or tag == "header" and any(s[0] in ("article", "main") for s in stack):
+        if tag in ("main", "article", "h1") or tag == "header" and (open_tags["article"] or open_tags["main"]):
             aside = NO
-        stack.append((tag, f"{tag}.{names}" if names else tag, aside))
-        yield tuple(s[1] for s in stack), aside == YES, ""
-        if tag in VOID or rest.endswith("/") and tag not in _BOUND:
-            stack.pop()
+        box, outer = top.box, top.outer
+        if tag in _BOUND:
+            boxes += 1
+            box, outer = boxes, top.box
+        element = _Element(tag, _token(top.place, "element", f"{tag}.{names}"), aside, box, outer)
+        yield Part(element.place, aside == YES, "", box, outer, tag in _HEADINGS)
+        if not (tag in VOID or rest.endswith("/") and tag not in _BOUND):
+            stack.append(element)
+            open_tags[tag] += 1
     yield from flush()
 
 
@@ -112,34 +149,63 @@ def _aside(tag: str, attributes: str) -> int:
     return YES if any(n <= ASIDE_NAMES for n in names) else MAYBE if any(n & ASIDE_NAMES for n in names) else NO
 
 
-def _token(path: tuple[str, ...], text: str = "") -> int:
-    """Number of an element, or of a block of text at its place, that is the same on every page."""
-    return int.from_bytes(hashlib.blake2b("\0".join((*path, "", text)).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+def _token(place: int, kind: str, content: str) -> int:
+    """Number of an element or a block of text at its place that is the same on every page."""
+    name = f"{place} {kind} {content}".encode("utf-8", "replace")
+    return int.from_bytes(hashlib.blake2b(name, digest_size=8).digest(), "big", signed=True)
 
 
-def page_tokens(page: str) -> list[tuple[int, int, int, int | None, int]]:
-    """``(token, place, times, blocks, content)`` of the page's elements and blocks of text outside asides.
+def page_tokens(page: str) -> list[tuple[int, bool, int, int]]:
+    """``(token, is text, times, content)`` of the page's elements and blocks of text outside asides.
 
-    ``place`` is the token of the element that holds the text, or the element's
-    own; ``blocks`` is the number of texts right below an element, null for a
-    text. ``content`` is equal on pages with all the same text.
+    ``content`` is equal on pages with all the same text.
     """
-    times, blocks, texts = Counter(), Counter(), []
-    for path, aside, text in _blocks(page):
-        if not aside:
-            place = _token(path)
-            times[_token(path, text) if text else place, place] += 1
-            if text:
-                blocks[place] += 1
-                texts.append(text)
-    content = _token((), "\n".join(texts))
-    return [(token, place, n, blocks[place] if token == place else None, content) for (token, place), n in times.items()]
+    parts = [part for part in _parts(page) if not part.aside]
+    times = Counter((_token(part.place, "text", part.text), True) if part.text else (part.place, False) for part in parts)
+    content = _token(0, "page", "\n".join(part.text for part in parts if part.text))
+    return [(token, is_text, n, content) for (token, is_text), n in times.items()]
 
 
 def slot_text(page: str, template: set[int]) -> str:
-    """Text in the slots of ``template`` in page order, a block per line, without asides."""
-    return "\n".join(text for path, aside, text in _blocks(page)
-                     if text and not aside and not (template and _token(path, text) in template))
+    """Text of the article in page order, a block per line: what fills the slots of ``template``, and repeated text among it."""
+    outer: dict[int, int | None] = {0: None}
+    texts = []
+    for part in _parts(page):
+        if part.text and not part.aside:
+            texts.append(part)
+        outer.setdefault(part.box, part.outer)
+    return "\n".join(part.text for part in (_article(texts, outer, template) if template else texts))
+
+
+def _article(texts: list[Part], outer: dict[int, int | None], template: set[int]) -> Iterator[Part]:
+    """The blocks that fill slots, and those of the template that belong to them.
+
+    Repeated text belongs to the slots right beside it in its box. A repeated
+    heading also belongs to slots in boxes below its own; in a box of mere
+    headings it counts as part of the box around, if it stands between slots.
+    """
+    fills = [_token(part.place, "text", part.text) not in template for part in texts]
+    slots = [at for at, own in enumerate(fills) if own]
+    beside = {texts[at].box for at in slots}
+    above = _enclosing(beside, outer)
+    worded = _enclosing((part.box for part in texts if not part.heading), outer)
+    owner: dict[int, int] = {}
+    for box, around in outer.items():
+        owner[box] = box if box in worded or around is None else owner[around]
+    for at, part in enumerate(texts):
+        box = owner[part.box]
+        if part.box in beside or part.heading and box in above and (box == part.box or slots[0] < at < slots[-1]):
+            yield part
+
+
+def _enclosing(boxes: Iterable[int], outer: dict[int, int | None]) -> set[int]:
+    """``boxes`` and all boxes around them."""
+    found: set[int] = set()
+    for box in boxes:
+        while box is not None and box not in found:
+            found.add(box)
+            box = outer[box]
+    return found
 
 
 def host_templates(pages: DataFrame, frame_share: float = 0.8) -> DataFrame:
@@ -148,33 +214,28 @@ def host_templates(pages: DataFrame, frame_share: float = 0.8) -> DataFrame:
     The vector of a token's occurrences over a host's pages is summed up in
     one random number per page, so equal sums mean equal vectors and no list
     of pages is kept. A class belongs to the template if it has more than one
-    token and occurs on at least ``frame_share`` of the pages. Its text counts
-    where the element holds nothing but such text; among paragraphs that
-    differ, only if seen on ``SURE_PAGES``. Text of pages that are all copies
-    of one another is no template.
+    token and occurs on at least ``frame_share`` of the pages. Text of pages
+    that are all copies of one another is no template.
     """
-    names = ("token", "place", "times", "blocks", "content")
+    names = ("token", "is_text", "times", "content")
+    kinds = (pa.int64(), pa.bool_(), pa.int64(), pa.int64())
 
-    @F.arrow_udf("array<struct<token:long,place:long,times:long,blocks:long,content:long>>")
+    @F.arrow_udf("array<struct<token:long,is_text:boolean,times:long,content:long>>")
     def tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([[dict(zip(names, t)) for t in page_tokens(p.as_py() or "")] for p in texts],
-                        pa.list_(pa.struct([(n, pa.int64()) for n in names])))
+        return pa.array([[dict(zip(names, t)) for t in page_tokens(p.as_py() or "")] for p in texts], pa.list_(pa.struct(list(zip(names, kinds)))))
 
     sizes = sized_side(pages.where("html is not null").groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
                        .where(F.col("all_pages") >= LEAST_PAGES))
     found = (pages.join(sizes, "host", "left_semi")
              .select("host", F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 24)).alias("mark"), F.explode(tokens("html")).alias("t"))
              .select("host", "mark", "t.*"))
-    vectors = found.groupBy("host", "token", "place").agg(
-        F.sum(F.col("mark") * F.col("times")).alias("vector"), F.count(F.lit(1)).alias("pages"), F.sum("times").alias("times"),
-        F.sum("blocks").alias("blocks"), (F.min("content") != F.max("content")).alias("differ"))
+    vectors = found.groupBy("host", "token", "is_text").agg(
+        F.sum(F.col("mark") * F.col("times")).alias("vector"), F.count(F.lit(1)).alias("pages"),
+        (F.min("content") != F.max("content")).alias("differ"))
     # Few tokens of a host are on most of its pages, however many pages it has.
     frequent = (vectors.join(sizes, "host").where(F.col("pages") >= frame_share * F.col("all_pages"))
                 .withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("host", "vector"))))
-    repeated = F.col("blocks").isNull() & F.col("differ") & (F.col("members") > 1)
-    place = Window.partitionBy("host", "place")
-    filled = F.sum(F.when(repeated, F.col("times"))).over(place) >= frame_share * F.max("blocks").over(place)
-    return (frequent.withColumn("filled", filled).where(repeated & (F.col("filled") | (F.col("pages") >= SURE_PAGES)))
+    return (frequent.where(F.col("is_text") & F.col("differ") & (F.col("members") > 1))
             .groupBy("host").agg(F.collect_list("token").alias("template")))
 
 
@@ -182,7 +243,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` (``page_id``, ``url``, ``html``) with ``text``, the main text; a column of that name is replaced.
 
     Null or empty html gives an empty text. Pages without a readable url
-    share one template.
+    share one template. Repeated rows get equal texts.
     """
     @F.arrow_udf("string")
     def text(pages: pa.Array, templates: pa.Array) -> pa.Array:
@@ -190,8 +251,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.withColumn("_host", host)
-    templates = sized_side(host_templates(pages.select(F.col("_host").alias("host"), "page_id", "url", "html")))
-    return (pages.join(templates.select(F.col("host").alias("_of"), F.col("template").alias("_template")), F.col("_host") == F.col("_of"), "left")
+    templates = host_templates(pages.select(F.col("_host").alias("host"), "page_id", "url", "html")).select(
+        F.col("host").alias("_of"), F.col("template").alias("_template")).checkpoint()
+    if (templates.agg(F.sum(F.size("_template") + 1)).first()[0] or 0) <= BROADCAST_ROWS:
+        templates = F.broadcast(templates)
+    return (pages.join(templates, F.col("_host") == F.col("_of"), "left")
             .withColumn("text", text("html", "_template")).drop("_host", "_of", "_template"))
 
 

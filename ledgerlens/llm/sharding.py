@@ -42,6 +42,20 @@ def with_new_shard(tree: Sequence[Shard], weight: float = 1.0) -> list[Shard]:
                          max(s.shard for s in tree) + 1, weight)]
 
 
+def cluster_tree(shards: int, laid_out: int = 40) -> list[Shard]:
+    """The tree of a cluster that began with ``laid_out`` equal shards and has ``shards`` now.
+
+    Shards added since then have a rack and region of their own each, so every
+    step from ``laid_out`` on moves keys into the new shard and nowhere else.
+    """
+    if shards < laid_out:
+        raise ValueError(f"a cluster laid out with {laid_out} shards can't have {shards}")
+    tree = even_tree(laid_out)
+    for _ in range(shards - laid_out):
+        tree = with_new_shard(tree)
+    return tree
+
+
 def _children(tree: Sequence[Shard], parent: str | None, child: str) -> dict[int, list[tuple[int, float]]]:
     found: dict[int, dict[int, float]] = {}
     for s in tree:
@@ -95,17 +109,18 @@ def number_slots(rows: DataFrame, shard: str = "shard", order: Sequence[str] = (
             .withColumn("slot", F.col("slot") + F.col("_start")).drop("_run", "_at", "_of", "_start"))
 
 
-def shard_map(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+def shard_map(spark: SparkSession, tables_dir: str, shards: int = 40, laid_out: int = 40) -> DataFrame:
     """Shard and slot of every document, and the shard it would have with one shard more.
 
     The key is ``doc_id`` alone: documents stay where they are when texts,
-    sizes or other documents change. Null text counts as empty.
+    sizes or other documents change. Null text counts as empty. Repeated rows
+    share a shard and have slots of their own.
     """
-    tree = even_tree(shards)
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("key").alias("law"))
-    placed = place(place(rows, "doc_id", tree), "doc_id", with_new_shard(tree), "grown_shard").checkpoint()
+    placed = place(rows, "doc_id", cluster_tree(shards, laid_out))
+    placed = place(placed, "doc_id", cluster_tree(shards + 1, laid_out), "grown_shard").checkpoint()
     return number_slots(placed, order=["doc_id", "text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")

@@ -26,7 +26,7 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(name, str(BATCH_BYTES))
 
 
-def unit_draw(*key: Column | str, seed: int) -> Column:
+def unit_draw(*key: Column | str, seed: int | Column) -> Column:
     """A number strictly between 0 and 1 that depends on ``key`` and ``seed`` alone."""
     hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *key), 11)
     return (hashed.cast("double") + F.lit(0.5)) * F.lit(2.0 ** -53)
