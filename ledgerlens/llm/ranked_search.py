@@ -3,8 +3,13 @@
 Each task turns its documents into small inverted indexes, one after another.
 Every list of an index knows the best score a word can reach in each block of
 documents. Summed over the words of a query these bounds tell which blocks can
-still hold one of its k best documents; the others are skipped. Word weights
-come from all documents, so the best of every task merge exactly.
+still hold one of its k best documents; the others are skipped. Like documents
+lie side by side in an index, which keeps the bounds of their blocks tight.
+A first search of some documents gives every query a score that its k best
+reach at least, and all tasks start from it. Queries are taken in groups: what
+frequent words add to bounds and scores is then a product of small matrices,
+and only rare words need their lists. Word weights come from all documents, so
+the best of every task merge exactly.
 """
 
 from __future__ import annotations
@@ -25,6 +30,15 @@ K1, B = 1.2, 0.75
 WORDS_PER_PASS = 3_000_000
 SHARD_CHARACTERS = 1 << 23
 BLOCK = 32
+#: One in so many documents is searched first.
+FIRST_SEARCH = 16
+#: Queries that are scored together.
+TOGETHER = 256
+#: Share of an index's documents from which on a word is frequent.
+FREQUENT = 0.04
+#: Decimals of a score. Sums of equal texts may differ beyond them, as their order does.
+DECIMALS = 9
+_SLACK = 1e-8
 _BITS = 24
 
 
@@ -38,9 +52,9 @@ class Queries(NamedTuple):
 class Index:
     """Inverted index of a few thousand documents over the words that queries ask for."""
 
-    def __init__(self, texts: list[str | None], words: np.ndarray):
+    def __init__(self, ids: np.ndarray, texts: list[str | None], words: np.ndarray):
         hashes, begins = _all_words(texts)
-        self.lengths = np.diff(begins)
+        self.ids, self.lengths = ids, np.diff(begins)
         at = np.searchsorted(words, hashes)
         at[at == len(words)] = 0
         known = words[at] == hashes
@@ -50,6 +64,7 @@ class Index:
 
     def weigh(self, weights: np.ndarray, mean_length: float) -> None:
         """Score of each posting, and the best score of each word in each block."""
+        self._put_like_documents_together()
         long = K1 * (1 - B + B * self.lengths[self.doc] / mean_length)
         self.scores = weights[self.word] * self.times * (K1 + 1) / (self.times + long)
         spots = self.word << _BITS | self.doc // BLOCK
@@ -58,25 +73,70 @@ class Index:
         self.block = self.doc[self.first] // BLOCK
         self.best = np.maximum.reduceat(self.scores, self.first) if len(spots) else self.scores
         self.word_first = np.searchsorted(self.word[self.first], np.arange(len(weights) + 1))
+        self._spread_frequent_words(len(weights))
+        named, self.owner = np.unique(self.ids, return_inverse=True)
+        self.repeated = len(named) < len(self.ids)
 
-    def search(self, places: np.ndarray, k: int, floor: float) -> tuple[np.ndarray, np.ndarray]:
-        """Documents that may be among the ``k`` best, with their scores; none below ``floor`` needs to be found."""
-        lists = _runs(self.word_first[places], self.word_first[places + 1])
-        blocks = self.block[lists]
-        bounds = np.bincount(blocks, self.best[lists], minlength=-(-len(self.lengths) // BLOCK))
-        totals = np.zeros(len(self.lengths))
-        order = np.argsort(-bounds)
-        for part in (order[:4], order[4:]):
-            live = np.zeros(len(bounds), bool)
-            live[part[(bounds[part] >= floor * (1 - 1e-9)) & (bounds[part] > 0)]] = True
-            if live.any():
-                use = lists[live[blocks]]
-                postings = _runs(self.first[use], self.after[use])
-                totals += np.bincount(self.doc[postings], self.scores[postings], minlength=len(totals))
-            if len(totals) >= k:
-                floor = max(floor, np.partition(totals, -k)[-k])
-        found = np.flatnonzero((totals >= floor) & (totals > 0))
-        return found, totals[found]
+    def _put_like_documents_together(self) -> None:
+        """Number the documents by their most frequent word, which tells languages apart, and then by length."""
+        frequent = np.full(len(self.lengths), -1)
+        rising = np.argsort(self.times, kind="stable")
+        frequent[self.doc[rising]] = self.word[rising]
+        order = np.lexsort((self.lengths, frequent))
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        self.ids, self.lengths, self.doc = self.ids[order], self.lengths[order], place[self.doc]
+        sort = np.argsort(self.word << _BITS | self.doc)
+        self.word, self.doc, self.times = self.word[sort], self.doc[sort], self.times[sort]
+
+    def _spread_frequent_words(self, words: int) -> None:
+        """Matrices of the scores and bounds of frequent words, block by block; ``column`` is a word's place there, else -1."""
+        frequent = np.flatnonzero(np.bincount(self.word, minlength=words) >= FREQUENT * len(self.lengths))
+        self.column = np.full(words, -1)
+        self.column[frequent] = np.arange(len(frequent))
+        self.spread = np.zeros((-(-len(self.lengths) // BLOCK), len(frequent), BLOCK))
+        of = self.column[self.word]
+        self.spread[self.doc[of >= 0] // BLOCK, of[of >= 0], self.doc[of >= 0] % BLOCK] = self.scores[of >= 0]
+        self.spread_best = self.spread.max(axis=2).T
+
+    def search(self, places: list[np.ndarray], k: int, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(query, id, score)`` of all documents that may be among a query's ``k`` best; none below its floor needs to be found."""
+        blocks, queries = len(self.spread), len(places)
+        word, query = np.concatenate(places), np.repeat(np.arange(queries), [len(p) for p in places])
+        column = self.column[word]
+        asks = np.zeros((queries, self.spread.shape[1]))
+        asks[query[column >= 0], column[column >= 0]] = 1
+        word, query = word[column < 0], query[column < 0]
+
+        starts, ends = self.word_first[word], self.word_first[word + 1]
+        lists, query = _runs(starts, ends), np.repeat(query, ends - starts)
+        spot = query * blocks + self.block[lists]
+        bounds = asks @ self.spread_best + np.bincount(spot, self.best[lists], queries * blocks).reshape(queries, blocks)
+        live = (bounds >= floors[:, None] - _SLACK) & (bounds > 0)
+
+        totals = np.zeros((queries, blocks * BLOCK))
+        for block in np.flatnonzero(live.any(axis=0)):
+            rows = np.flatnonzero(live[:, block])
+            totals[rows, block * BLOCK:(block + 1) * BLOCK] = asks[rows] @ self.spread[block]
+        use = live.ravel()[spot]
+        starts, ends = self.first[lists[use]], self.after[lists[use]]
+        postings = _runs(starts, ends)
+        spot = np.repeat(query[use], ends - starts) * totals.shape[1] + self.doc[postings]
+        totals += np.bincount(spot, self.scores[postings], totals.size).reshape(totals.shape)
+
+        hits = (totals >= floors[:, None] - _SLACK) & (totals > 0)
+        for row in np.flatnonzero(hits.sum(axis=1) > k):
+            hits[row] &= totals[row] >= self._kth(totals[row, :len(self.ids)], k) - _SLACK
+        query, doc = np.nonzero(hits)
+        return query, self.ids[doc], np.round(totals[query, doc], DECIMALS)
+
+    def _kth(self, totals: np.ndarray, k: int) -> float:
+        """The ``k``-th best score; an id that repeats counts once."""
+        if self.repeated:
+            best = np.zeros(self.owner.max() + 1)
+            np.maximum.at(best, self.owner, totals)
+            totals = best
+        return np.partition(totals, -k)[-k] if len(totals) >= k else 0.0
 
 
 def _all_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +155,7 @@ def _runs(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[str | None]]]:
     for batch in batches:
-        ids, at = np.array(batch["doc_id"].to_pylist(), object), 0
+        ids, at = np.asarray(batch["doc_id"]), 0
         for texts in chunks((t.as_py() for t in batch["text"]), SHARD_CHARACTERS):
             yield ids[at:at + len(texts)], texts
             at += len(texts)
@@ -107,7 +167,7 @@ def _frequencies(queries) -> Callable:
         words = queries.value.words
         having, docs, length = np.zeros(len(words), np.int64), 0, 0
         for ids, texts in _shards(batches):
-            index = Index(texts, words)
+            index = Index(ids, texts, words)
             having += np.bincount(index.word, minlength=len(words))
             docs, length = docs + len(ids), length + int(index.lengths.sum())
         used = np.flatnonzero(having)
@@ -115,26 +175,44 @@ def _frequencies(queries) -> Callable:
     return counted
 
 
-def _search(queries, weights, mean_length: float, k: int) -> Callable:
+def _search(queries, weights, mean_length: float, k: int, floors=None) -> Callable:
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The ``k`` best documents of this task for each query."""
+        """The ``k`` best documents of this task for each query, as far as they reach its floor."""
         asked = queries.value
-        best: list[list[tuple[float, int]]] = [[] for _ in asked.ids]
+        least = np.zeros(len(asked.ids)) if floors is None else floors.value.copy()
+        best: list[dict[int, float]] = [{} for _ in asked.ids]
         for ids, texts in _shards(batches):
-            index = Index(texts, asked.words)
+            index = Index(ids, texts, asked.words)
             index.weigh(weights.value, mean_length)
-            for q, places in enumerate(asked.places):
-                floor = -best[q][-1][0] if len(best[q]) == k else 0.0
-                found, scores = index.search(places, k, floor)
-                if len(found):
-                    named = [(-s, i) for s, i in zip(scores.tolist(), ids[found].tolist()) if i is not None]
-                    best[q] = sorted(best[q] + named)[:k]
-        rows = [(int(asked.ids[q]), i, -s) for q, top in enumerate(best) for s, i in top]
+            for at in range(0, len(asked.places), TOGETHER):
+                part = slice(at, at + TOGETHER)
+                changed = set()
+                for q, i, score in zip(*(x.tolist() for x in index.search(asked.places[part], k, least[part]))):
+                    best[at + q][i] = max(score, best[at + q].get(i, 0.0))
+                    changed.add(at + q)
+                for q in changed:
+                    if len(best[q]) >= k:
+                        best[q] = dict(sorted(best[q].items(), key=lambda hit: (-hit[1], hit[0]))[:k])
+                        least[q] = max(least[q], min(best[q].values()))
+        rows = [(int(asked.ids[q]), i, score) for q, top in enumerate(best) for i, score in top.items()]
         yield pa.RecordBatch.from_pydict({name: pa.array([r[n] for r in rows], kind) for n, (name, kind) in enumerate(
             (("query_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())))})
     return searched
 
 
+def _ranked(found: DataFrame) -> DataFrame:
+    """Add ``rank``, by score and then ``doc_id``; rows of one document count once, with the best score."""
+    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
+    return found.groupBy("query_id", "doc_id").agg(F.max("score").alias("score")).withColumn("rank", place)
+
+
+def _floors(found: DataFrame, ids: np.ndarray, k: int) -> np.ndarray:
+    """For each of ``ids`` the score of its ``k``-th best document so far, 0 if there are fewer."""
+    reached = _ranked(found).where(F.col("rank") == k).select("query_id", "score").toArrow()
+    score = dict(zip(reached["query_id"].to_pylist(), reached["score"].to_pylist()))
+    return np.array([score.get(i, 0.0) for i in ids.tolist()])
+
+
 def _passes(queries: DataFrame) -> Iterator[Queries]:
     """The queries in groups of bounded size, dealt by a hash of their id."""
     @F.arrow_udf("binary")
@@ -156,11 +234,14 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """``(query_id, rank, doc_id, score)``: the ``k`` best documents for each query (``query_id``, ``text``).
 
     A query is all distinct words of its text. Equal scores rank by
-    ``doc_id``. Documents that share no word with a query aren't listed, nor
-    are documents without an id; queries without words or id have no results.
+    ``doc_id``. Documents that share no word with a query aren't listed;
+    queries without words or id have no results. Documents without an id take
+    no part. Rows with one id take one place, that of the best among them.
     """
-    spark, docs = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
-    found = spark.createDataFrame([], "query_id long, doc_id long, score double")
+    spark, docs = docs.sparkSession, docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_SEARCH)) == 0)
+    kind = "query_id long, doc_id long, score double"
+    found = spark.createDataFrame([], kind)
     for asked in _passes(queries):
         shared = spark.sparkContext.broadcast(asked)
         counts = docs.mapInArrow(_frequencies(shared), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
@@ -169,10 +250,10 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         having = np.zeros(len(asked.words))
         having[word[word >= 0]] = n[word >= 0]
         weights = spark.sparkContext.broadcast(np.log(1 + (total - having + 0.5) / (having + 0.5)))
-        found = found.unionByName(docs.mapInArrow(_search(shared, weights, length / max(1, total), k),
-                                                  "query_id long, doc_id long, score double"))
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-    return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
+        asking = (shared, weights, length / max(1, total), k)
+        floors = spark.sparkContext.broadcast(_floors(some.mapInArrow(_search(*asking), kind), asked.ids, k))
+        found = found.unionByName(docs.mapInArrow(_search(*asking, floors), kind))
+    return _ranked(found).where(F.col("rank") <= k).select("query_id", "rank", "doc_id", "score")
 
 
 def similar_by_words(spark: SparkSession, tables_dir: str) -> DataFrame:
