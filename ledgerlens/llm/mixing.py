@@ -68,7 +68,7 @@ def _nearest_seeds(docs: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """
     known = docs.join(targets, docs["source"].eqNullSafe(targets["mix_key"])).select(
         *targets.columns, _size().alias("size"), F.xxhash64("doc_id", "text").alias("document"), (_rate() - F.floor(_rate())).alias("chance"))
-    extra = [F.sum(F.when(unit_draw("document", seed=seed + i) < F.col("chance"), F.col("size")).otherwise(0)).alias(f"extra_{i}")
+    extra = [F.sum((unit_draw("document", seed=seed + i) < F.col("chance")).cast("long") * F.col("size")).alias(f"extra_{i}")
              for i in range(SEEDS)]
     wanted = F.col("mix_target") - F.floor(_rate()) * F.col("mix_source_size")
     misses = F.array(*[F.struct(F.abs(F.col(f"extra_{i}") - wanted).alias("miss"), F.lit(seed + i).alias("seed")) for i in range(SEEDS)])
