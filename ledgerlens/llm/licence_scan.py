@@ -3,9 +3,9 @@
 A passage is looked at if it shares enough two-word runs with one of the known
 wordings below. It may run over any lines of a paragraph, as notices are
 wrapped at any width, and paragraphs end at lines without a word. Logistic
-regression over hashed one- and two-word runs, trained on the wordings and on
-ordinary lines of the documents at hand, names the passage's family or none.
-Its threshold is set on ordinary lines kept out of training. The passage
+regression over the one- and two-word runs of the wordings names the passage's
+family or none. It is trained on the wordings and on one half of all ordinary
+lines of the documents at hand; the other half sets its threshold. The passage
 states a licence if the wording is of the family named.
 """
 
@@ -16,12 +16,14 @@ import re
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, SQLTransformer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.shared import table, unit_draw
+from ledgerlens.operators.percentiles import exact_percentiles
+from ledgerlens.session import run_scoped_path
 
 #: Usual wordings of notices, titles and SPDX identifiers, by family.
 WORDINGS = {
@@ -46,8 +48,8 @@ WORDINGS = {
                       "License-Identifier: CC0", "License-Identifier: Unlicense"],
 }
 NONE = "none"
-#: Ordinary lines that are taken for training and for the threshold, about.
-ORDINARY_LINES = 4_000
+#: Weight of all ordinary lines together in training, where each line of a wording weighs 1.
+ORDINARY_WEIGHT = 2_000.0
 #: Share of ordinary lines that may pass the threshold.
 FALSE_ALARMS = 0.001
 #: Share of a wording's two-word runs that a passage has at least.
@@ -133,30 +135,48 @@ def _known(spark: SparkSession) -> DataFrame:
     return whole.unionByName(whole.select("family", F.explode(lacking).alias("words"))).where(F.size("words") > 1)
 
 
+def _vocabulary() -> tuple[list[str], list[str]]:
+    """All words and all two-word runs of the wordings."""
+    texts = [text for family in WORDINGS.values() for text in family]
+    return sorted({w for t in texts for run in _runs(t) for w in run.split()}), sorted({run for t in texts for run in _runs(t)})
+
+
+def _known_runs(words: Column) -> Column:
+    """The distinct words and two-word runs of ``words`` that occur in a wording."""
+    single, double = map(F.lit, _vocabulary())
+    # As the value of a lambda the words are split once, not in every place that names them.
+    return F.transform(F.array(words), lambda w: F.concat(F.array_intersect(w, single), F.array_intersect(_pairs(w), double)))[0]
+
+
+def _ordinary(docs: DataFrame) -> DataFrame:
+    """``(runs, held)`` for every line that has no part of a notice; every other one is ``held`` out of training."""
+    found = _lines(docs).select(_known_runs(F.col("words")).alias("runs"), (unit_draw("doc_id", "line", seed=10) < 0.5).alias("held"))
+    # Stored by columns, as most lines have some of the same few frequent words.
+    path = run_scoped_path(docs.sparkSession, "licence_scan")
+    found.write.parquet(path)
+    # Lines of a wrapped notice have few of its runs each, but are not ordinary.
+    return docs.sparkSession.read.schema(found.schema).parquet(path).where(~F.arrays_overlap("runs", F.lit(sorted({a[0] for a in _anchors()}))))
+
+
 def train(docs: DataFrame, false_alarms: float = FALSE_ALARMS) -> tuple[PipelineModel, list[str], float]:
     """The model, its classes, and the least probability at which a family counts."""
-    lines = _lines(docs)
-    # Lines of a wrapped notice have few of its runs each, but are not ordinary.
-    worded = F.arrays_overlap(_pairs(F.col("words")), F.lit(sorted({a[0] for a in _anchors()})))
-    total = lines.count()
-    sample = lines.where(unit_draw("doc_id", "line", seed=9) < ORDINARY_LINES / max(1, total)).checkpoint()
-    ordinary = sample.where(~worded).withColumn("held", unit_draw("doc_id", "line", seed=10) < 0.5).coalesce(2).checkpoint()
+    ordinary = _ordinary(docs)
     classes = [NONE, *sorted(WORDINGS)]
     number = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("family")).cast("double") - 1
-    known = _known(docs.sparkSession)
-    negative = ordinary.where("not held").select(F.lit(NONE).alias("family"), "words")
     filler = docs.sparkSession.createDataFrame([(NONE, ["the"])], "family string, words array<string>")
-    # A few thousand short lines, read once in every step of the fit: more parts would only mean more tasks.
-    rows = known.unionByName(negative).unionByName(filler).withColumn("label", number).coalesce(2).checkpoint()
+    # A few hundred short lines, read once in every step of the fit: more parts would only mean more tasks.
+    known = _known(docs.sparkSession).unionByName(filler).select(number.alias("label"), _known_runs(F.col("words")).alias("runs"), F.lit(1.0).alias("weight")).coalesce(1)
+    negative = ordinary.where("not held")
+    weight = min(1.0, ORDINARY_WEIGHT / max(1, negative.count()))
+    rows = known.unionByName(negative.select(F.lit(0.0).alias("label"), "runs", F.lit(weight).alias("weight")))
+    single, double = _vocabulary()
     model = Pipeline(stages=[
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        SQLTransformer(statement="SELECT *, concat(words, pairs) AS runs FROM __THIS__"),
-        HashingTF(inputCol="runs", outputCol="features", numFeatures=1 << 14, binary=True),
-        LogisticRegression(maxIter=30, regParam=1e-3),
+        CountVectorizerModel.from_vocabulary(single + double, inputCol="runs", outputCol="features").setBinary(True),
+        LogisticRegression(maxIter=30, regParam=1e-3, weightCol="weight"),
     ]).fit(rows)
-    strongest = _strongest(model.transform(ordinary.where("held")))
-    limit = strongest.agg(F.percentile_approx("sure", F.lit(1 - false_alarms), 10_000)).first()[0]
-    return model, classes, max(0.5, limit or 0.0)
+    strongest = _strongest(model.transform(ordinary.where("held"))).select("sure")
+    limit = exact_percentiles(strongest, "sure", quantiles={"limit": 1 - false_alarms}).first()
+    return model, classes, max(0.5, limit["limit"] if limit else 0.0)
 
 
 def _strongest(scored: DataFrame) -> DataFrame:
@@ -175,7 +195,7 @@ def licence_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line, family, probability)`` for each line of ``docs`` that states a licence or a part of it, lines counted from 0."""
     model, classes, limit = train(docs)
     # Counting the scored passages also keeps Spark from moving the filter below the model, which would score each one repeatedly.
-    scored = _strongest(model.transform(_passages(docs))).observe("licence scan", F.count(F.lit(1)).alias("passages"))
+    scored = _strongest(model.transform(_passages(docs).withColumn("runs", _known_runs(F.col("words"))))).observe("licence scan", F.count(F.lit(1)).alias("passages"))
     family = F.get(F.array(*[F.lit(c) for c in classes]), F.col("class"))
     return (scored.where((F.col("sure") >= limit) & (family == F.col("wording")))
             .select("doc_id", F.explode(F.sequence("first", "last")).alias("line"), F.col("wording").alias("family"), "sure")
