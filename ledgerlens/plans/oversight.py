@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.numeric import cents, ratio_or_null, round_half_even
@@ -20,22 +20,34 @@ _DAY_MICROS = 86_400_000_000
 def dashboard_cube(txns: DataFrame) -> DataFrame:
     """Activity for every combination of day, chain, token and transaction type, from the grand total down.
 
-    Rows are first summed per sender, so counting senders exactly needs no
-    further pass over the ledger.
+    Counts and sums of a level come from the rows per day, chain, token and
+    type. Senders are counted exactly: what a sender took part in is gathered
+    once, and gives each level one row for each of its groups with that sender.
     """
     levels = {"by_date": "trade_date", "by_chain": CHAIN, "by_token": TOKEN, "by_type": "tx_type"}
     dims = list(levels.values())
+    sets = [[d for i, d in enumerate(dims) if level >> i & 1] for level in range(1 << len(dims))]
     settled = F.col(STATUS) == CONFIRMED
-    per_sender = txns.withColumn("trade_date", day_of()).groupBy(*dims, USER).agg(
+    rows = txns.withColumn("trade_date", day_of())
+    finest = rows.groupBy(*dims).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(settled).alias("settled"),
         F.sum(F.when(settled & ~F.isnan(AMOUNT), F.col(AMOUNT))).alias("volume"))
-    sets = [[d for i, d in enumerate(dims) if level >> i & 1] + [USER] for level in range(1 << len(dims))]
-    senders = per_sender.groupingSets(sets, *dims, USER).agg(
+    sums = finest.groupingSets(sets, *dims).agg(
         F.sum("total").alias("total"), F.sum("settled").alias("settled"), F.sum("volume").alias("volume"),
-        *[(F.grouping(d) == 0).alias(flag) for flag, d in levels.items()])
-    return senders.groupBy(*levels, *dims).agg(
+        *[(F.grouping(d) == 0).alias(flag) for flag, d in levels.items()]).withColumn("senders", F.lit(0).cast("long"))
+
+    def groups(used: list[str]) -> Column:
+        """The distinct groups that a sender is in at the level of ``used``."""
+        flags = [F.lit(d in used).alias(flag) for flag, d in levels.items()]
+        own = F.array_sort(F.transform("seen", lambda s: F.struct(*flags, *[(s[d] if d in used else F.when(F.lit(False), s[d])).alias(d) for d in dims])))
+        return F.transform(F.array(own), lambda g: F.filter(g, lambda one, i: ~one.eqNullSafe(F.get(g, i - 1))))[0]
+
+    seen = rows.where(F.col(USER).isNotNull()).groupBy(USER).agg(F.collect_set(F.struct(*dims)).alias("seen"))
+    senders = (seen.select(F.explode(F.array(*map(groups, sets))).alias("level")).select(F.explode("level").alias("g")).select("g.*")
+               .groupBy(*levels, *dims).agg(F.count(F.lit(1)).alias("senders")))
+    return sums.unionByName(senders, allowMissingColumns=True).groupBy(*levels, *dims).agg(
         F.sum("total").alias("total_transactions"), F.sum("settled").alias("confirmed_transactions"),
-        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume_usd"), F.count(USER).alias("active_senders"))
+        F.coalesce(F.sum("volume"), F.lit(0.0)).alias("total_volume_usd"), F.sum("senders").alias("active_senders"))
 
 
 def settlement_times(txns: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from ledgerlens import jobs
-from ledgerlens.plans.oversight import experiment_balance, flagged_funds_trace, structuring_alerts
+from ledgerlens.plans.oversight import dashboard_cube, experiment_balance, flagged_funds_trace, structuring_alerts
 
 from tests.helpers import DAY, delivered, txn
 
@@ -50,3 +51,15 @@ def test_balance_of_arms(spark):
     both = spark.createDataFrame([("even", -1, v) for v in ("control", "treatment", "holdout")], seen.schema)
     found = {r[0]: tuple(r)[1:] for r in experiment_balance(experiments, seen.union(both).union(seen)).collect()}
     assert found == {"even": (6000, 6000, 1, 1.0), "uneven": (5100, 4900, 0, 0.0455), "empty": (0, 0, 0, None)}
+
+
+def test_dashboard_moves_a_sender_once_for_all_levels(spark):
+    rows = [txn(1, 5.0, sender="A"), txn(2, 7.0, sender="A", token="X"), txn(3, 1.0, sender="A"), txn(4, None, sender=None, token="Y"), txn(5, 2.0, sender="B", day=1)]
+    cube = dashboard_cube(delivered(spark, rows))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    assert {keys.split(",")[0].split("#")[0] for keys in re.findall(r"hashpartitioning\(([^)]*from_address[^)]*)\)", plan)} == {"from_address"}
+    found = {(r.by_date, r.by_token, r.trade_date and r.trade_date.day, r.token_symbol): (r.total_transactions, r.active_senders)
+             for r in cube.where("not by_chain and not by_type").collect()}
+    assert found == {(False, False, None, None): (5, 2), (True, False, 1, None): (4, 1), (True, False, 2, None): (1, 1),
+                     (False, True, None, "ETH"): (3, 2), (False, True, None, "X"): (1, 1), (False, True, None, "Y"): (1, 0),
+                     (True, True, 1, "ETH"): (2, 1), (True, True, 1, "X"): (1, 1), (True, True, 1, "Y"): (1, 0), (True, True, 2, "ETH"): (1, 1)}
