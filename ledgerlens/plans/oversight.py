@@ -10,6 +10,7 @@ from ledgerlens.functions.stats import normal_two_sided_p
 from ledgerlens.operators.columns import (
     AMOUNT, CHAIN, CONFIRMED, FAILED, HASH, HIGH_VALUE_USD, INGESTED, REVIEW_MULTIPLE, STATUS, TIME, TOKEN, USER, day_of,
 )
+from ledgerlens.operators.dealing import deal
 from ledgerlens.operators.filters import confirmed
 from ledgerlens.operators.percentiles import exact_percentiles
 from ledgerlens.session import materialize
@@ -105,17 +106,19 @@ def flagged_funds_trace(txns: DataFrame, threshold: float = HIGH_VALUE_USD * REV
     moves = materialize(confirmed(txns).where(f"{USER} is not null and to_address is not null and {TIME} is not null")
                         .groupBy(F.col(USER).alias("sender"), F.col("to_address").alias("address"), F.col(TIME).alias("at"))
                         .agg(F.max(F.coalesce((F.col(AMOUNT) >= threshold) & ~F.isnan(AMOUNT), F.lit(False))).alias("flagged")))
+    onwards = deal(moves.select("sender", "address", "at"), "sender", "address")
     hops = 1
     fresh = moves.where("flagged").groupBy("address").agg(F.min("at").alias("since"))
     reached = materialize(fresh.select("address", F.col("since").alias("first_exposed_at"), F.lit(hops).alias("hops"), F.lit(True).alias("fresh")))
     while not (fresh := reached.where("fresh")).isEmpty():
         hops += 1
         front = fresh.select(F.col("address").alias("sender"), F.col("first_exposed_at").alias("since"))
-        onward = moves.join(front, "sender").where("at > since").groupBy("address").agg(F.min("at").alias("next"))
+        onward = onwards.meet(front).where("at > since").groupBy("address").agg(F.min("at").alias("next"))
         earlier = F.col("next").isNotNull() & (F.col("first_exposed_at").isNull() | (F.col("next") < F.col("first_exposed_at")))
         reached = materialize(reached.drop("fresh").join(onward, "address", "full").select(
             "address", F.least("first_exposed_at", "next").alias("first_exposed_at"),
             F.coalesce("hops", F.lit(hops)).alias("hops"), earlier.alias("fresh")))
+    onwards.rows.unpersist()
     return reached.drop("fresh")
 
 
