@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.columns import AMOUNT, HASH, HIGH_VALUE_USD, TIME, USER
+from ledgerlens.operators.dealing import deal
 from ledgerlens.operators.filters import confirmed
 from ledgerlens.session import materialize
 
@@ -62,22 +63,25 @@ def address_influence(txns: DataFrame, damping: float = 0.85, tolerance: float =
     moves = _transfers(txns.distinct(), 0.0).where(F.col(AMOUNT) > 0)
     paid = materialize(moves.groupBy(F.col(USER).alias("address"), F.col("to_address").alias("receiver")).agg(F.sum(AMOUNT).alias("paid")))
     total = paid.groupBy("address").agg(F.sum("paid").alias("total"))
-    shares = materialize(paid.join(total, "address").select("address", "receiver", (F.col("paid") / F.col("total")).alias("share")))
-    ranks = materialize(paid.select("address", F.lit(True).alias("sends")).union(paid.select("receiver", F.lit(False)))
-                        .groupBy("address").agg(F.max("sends").alias("sends")))
-    count = ranks.count()
-    ranks, change = ranks.withColumns({"influence": F.lit(1.0) / F.lit(float(max(1, count))), "change": F.lit(1.0)}), float("inf")
+    # Passes move short numbers instead of addresses.
+    names = materialize(paid.select("address", F.lit(True).alias("sends")).union(paid.select("receiver", F.lit(False)))
+                        .groupBy("address").agg(F.max("sends").alias("sends")).withColumn("id", F.monotonically_increasing_id()))
+    shares = deal(paid.join(total, "address").join(names, "address").select("id", "receiver", (F.col("paid") / F.col("total")).alias("share"))
+                  .join(names.select(F.col("address").alias("receiver"), F.col("id").alias("to")), "receiver").select("id", "to", "share"), "id", "to")
+    count = names.count()
+    ranks, change = names.select("id", "sends", (F.lit(1.0) / F.lit(float(max(1, count)))).alias("influence")), float("inf")
     while count and change > tolerance * (1 - damping) / count:
         kept = ranks.agg(F.sum(F.when(~F.col("sends"), F.col("influence")))).first()[0] or 0.0
         equal = (1 - damping) / count + damping * kept / count
-        passed = ranks.join(shares, "address").select(
-            F.col("receiver").alias("address"), F.lit(None).cast("boolean").alias("sends"), F.lit(None).cast("double").alias("before"),
+        passed = shares.meet(ranks.where("sends").select("id", "influence")).select(
+            F.col("to").alias("id"), F.lit(None).cast("boolean").alias("sends"), F.lit(None).cast("double").alias("before"),
             (damping * F.col("influence") * F.col("share")).alias("part"))
-        own = ranks.select("address", "sends", F.col("influence").alias("before"), F.lit(equal).alias("part"))
-        ranks = materialize(own.union(passed).groupBy("address").agg(F.max("sends").alias("sends"), F.max("before").alias("before"), F.sum("part").alias("influence"))
-                            .select("address", "sends", "influence", F.abs(F.col("influence") - F.col("before")).alias("change")))
+        own = ranks.select("id", "sends", F.col("influence").alias("before"), F.lit(equal).alias("part"))
+        ranks = materialize(own.union(passed).groupBy("id").agg(F.max("sends").alias("sends"), F.max("before").alias("before"), F.sum("part").alias("influence"))
+                            .select("id", "sends", "influence", F.abs(F.col("influence") - F.col("before")).alias("change")))
         change = ranks.agg(F.max("change")).first()[0]
-    return ranks.select("address", "influence")
+    shares.rows.unpersist()
+    return names.join(ranks.select("id", "influence"), "id").select("address", "influence")
 
 
 CIRCULAR_TRANSFERS_SQL = """
