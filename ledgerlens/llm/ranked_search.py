@@ -241,7 +241,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     spark, docs = docs.sparkSession, docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_SEARCH)) == 0)
     # Every task returns k documents a query, so few documents shouldn't be spread over many tasks.
-    some = some.coalesce(-(-some.rdd.getNumPartitions() // FIRST_SEARCH))
+    some = some.coalesce(max(1, -(-some.rdd.getNumPartitions() // FIRST_SEARCH)))
     kind = "query_id long, doc_id long, score double"
     found = spark.createDataFrame([], kind)
     for asked in _passes(queries):
