@@ -59,14 +59,14 @@ def letter_runs(text: str) -> np.ndarray:
 
 def fit_svm(rows: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 120) -> np.ndarray:
     """Weights (the last one is the offset) of a linear machine with squared hinge loss, classes weighted evenly."""
-    x = np.hstack([rows, np.ones((len(rows), 1))])
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
     rate = 1.0 / (2 * 2.0 + penalty)  # the rows have length sqrt(2), so the gradient changes no faster than this
-    weights = ahead = np.zeros(x.shape[1])
+    weights = ahead = np.zeros(rows.shape[1] + 1)
     for step in range(steps):
-        short = np.maximum(0.0, 1 - y * (x @ ahead))
-        moved = ahead - rate * (penalty * ahead - 2 * x.T @ (share * short * y))
+        short = np.maximum(0.0, 1 - y * (rows @ ahead[:-1] + ahead[-1]))
+        pull = share * short * y
+        moved = ahead - rate * (penalty * ahead - 2 * np.append(rows.T @ pull, pull.sum()))
         ahead = moved + step / (step + 3) * (moved - weights)
         weights = moved
     return weights
@@ -77,9 +77,9 @@ def _against_rest(rows: np.ndarray, names: np.ndarray) -> tuple[list[str], np.nd
     return classes, np.array([fit_svm(rows, names == c) if len(classes) > 1 else np.zeros(rows.shape[1] + 1) for c in classes])
 
 
-def _against_each_other(rows: np.ndarray, names: np.ndarray) -> tuple[list[str], np.ndarray]:
-    """The classes, and a machine for each pair of them in the order of ``combinations``, positive for the first."""
-    classes = sorted(set(names.tolist()))
+def _against_each_other(rows: np.ndarray, names: np.ndarray, family: np.ndarray | None = None) -> tuple[list[str], np.ndarray]:
+    """The classes (of the rows in ``family``, if given), and a machine for each pair of them in the order of ``combinations``, positive for the first."""
+    classes = sorted(set((names if family is None else names[family]).tolist()))
     machines = []
     for a, b in combinations(classes, 2):
         both = (names == a) | (names == b)
@@ -87,6 +87,14 @@ def _against_each_other(rows: np.ndarray, names: np.ndarray) -> tuple[list[str],
     return classes, np.array(machines).reshape(-1, rows.shape[1] + 1)
 
 
+def _matrix(runs: pa.ChunkedArray) -> np.ndarray:
+    """Stored frequencies as one matrix, filled row by row so that they aren't held several times."""
+    filled = np.empty((len(runs), SLOTS))
+    for row, stored in zip(filled, runs):
+        row[:] = np.frombuffer(stored.as_buffer(), np.float32)
+    return filled
+
+
 def family_of(language: str) -> str:
     return next((family for family, members in FAMILIES.items() if language in members), "other")
 
@@ -113,10 +121,11 @@ def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, seed: in
     if not rows.num_rows:
         return None
     names = np.array(rows["lang"].to_pylist())
-    runs = np.stack([np.frombuffer(r, np.float32) for r in rows["runs"].to_pylist()]).astype(float)
+    runs = _matrix(rows["runs"])
+    del rows
     kinds = np.array([family_of(n) for n in names.tolist()])
     families, family_weights = _against_rest(runs, kinds)
-    within = {f: _against_each_other(runs[kinds == f], names[kinds == f]) for f in families}
+    within = {f: _against_each_other(runs, names, kinds == f) for f in families}
     return LanguageModel(families, family_weights, {f: c for f, (c, _) in within.items()}, {f: w for f, (_, w) in within.items()})
 
 
