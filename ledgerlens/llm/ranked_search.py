@@ -1,15 +1,14 @@
 """Exact top-k search by BM25 over documents that stay where they lie.
 
 Each task turns its documents into small inverted indexes, one after another.
-Every list of an index knows the best score a word can reach in each block of
-documents. Summed over the words of a query these bounds tell which blocks can
-still hold one of its k best documents; the others are skipped. Like documents
-lie side by side in an index, which keeps the bounds of their blocks tight.
+The lists of an index give what the rare words of a query add to each score.
+Frequent words have no lists but matrices, one for each block of documents, and
+the best score each of them can reach in a block. These bounds tell which blocks
+can still hold one of a query's k best documents; only those are multiplied.
+Like documents lie side by side in an index, which keeps the bounds tight.
 A first search of some documents gives every query a score that its k best
-reach at least, and all tasks start from it. Queries are taken in groups: what
-frequent words add to bounds and scores is then a product of small matrices,
-and only rare words need their lists. Word weights come from all documents, so
-the best of every task merge exactly.
+reach at least, and all tasks start from it. Word weights come from all
+documents, so the best of every task merge exactly.
 """
 
 from __future__ import annotations
@@ -27,9 +26,9 @@ from ledgerlens.llm.shingles import chunks, word_hashes
 
 K1, B = 1.2, 0.75
 #: Distinct words of the queries that are sought together, about; more queries mean more passes.
-WORDS_PER_PASS = 3_000_000
+WORDS_PER_PASS = 10_000_000
 SHARD_CHARACTERS = 1 << 23
-BLOCK = 32
+BLOCK = 64
 #: One in so many documents is searched first.
 FIRST_SEARCH = 16
 #: Queries that are scored together.
@@ -63,16 +62,11 @@ class Index:
         self.word, self.doc = posting >> _BITS, posting & ((1 << _BITS) - 1)
 
     def weigh(self, weights: np.ndarray, mean_length: float) -> None:
-        """Score of each posting, and the best score of each word in each block."""
+        """Score of each posting, and those of frequent words as matrices."""
         self._put_like_documents_together()
         long = K1 * (1 - B + B * self.lengths[self.doc] / mean_length)
         self.scores = weights[self.word] * self.times * (K1 + 1) / (self.times + long)
-        spots = self.word << _BITS | self.doc // BLOCK
-        self.first = np.flatnonzero(np.diff(spots, prepend=-1))
-        self.after = np.append(self.first[1:], len(spots))
-        self.block = self.doc[self.first] // BLOCK
-        self.best = np.maximum.reduceat(self.scores, self.first) if len(spots) else self.scores
-        self.word_first = np.searchsorted(self.word[self.first], np.arange(len(weights) + 1))
+        self.word_first = np.searchsorted(self.word, np.arange(len(weights) + 1))
         self._spread_frequent_words(len(weights))
         named, self.owner = np.unique(self.ids, return_inverse=True)
         self.repeated = len(named) < len(self.ids)
@@ -91,7 +85,7 @@ class Index:
 
     def _spread_frequent_words(self, words: int) -> None:
         """Matrices of the scores and bounds of frequent words, block by block; ``column`` is a word's place there, else -1."""
-        frequent = np.flatnonzero(np.bincount(self.word, minlength=words) >= FREQUENT * len(self.lengths))
+        frequent = np.flatnonzero(np.diff(self.word_first) >= FREQUENT * len(self.lengths))
         self.column = np.full(words, -1)
         self.column[frequent] = np.arange(len(frequent))
         self.spread = np.zeros((-(-len(self.lengths) // BLOCK), len(frequent), BLOCK))
@@ -109,20 +103,16 @@ class Index:
         word, query = word[column < 0], query[column < 0]
 
         starts, ends = self.word_first[word], self.word_first[word + 1]
-        lists, query = _runs(starts, ends), np.repeat(query, ends - starts)
-        spot = query * blocks + self.block[lists]
-        bounds = asks @ self.spread_best + np.bincount(spot, self.best[lists], queries * blocks).reshape(queries, blocks)
-        live = (bounds >= floors[:, None] - _SLACK) & (bounds > 0)
+        postings = _runs(starts, ends)
+        spot = np.repeat(query * (blocks * BLOCK), ends - starts) + self.doc[postings]
+        totals = np.bincount(spot, self.scores[postings], queries * blocks * BLOCK).astype(float, copy=False)
+        totals = totals.reshape(queries, blocks * BLOCK)
 
-        totals = np.zeros((queries, blocks * BLOCK))
+        bounds = totals.reshape(queries, blocks, BLOCK).max(axis=2) + asks @ self.spread_best
+        live = (bounds >= floors[:, None] - _SLACK) & (bounds > 0)
         for block in np.flatnonzero(live.any(axis=0)):
             rows = np.flatnonzero(live[:, block])
-            totals[rows, block * BLOCK:(block + 1) * BLOCK] = asks[rows] @ self.spread[block]
-        use = live.ravel()[spot]
-        starts, ends = self.first[lists[use]], self.after[lists[use]]
-        postings = _runs(starts, ends)
-        spot = np.repeat(query[use], ends - starts) * totals.shape[1] + self.doc[postings]
-        totals += np.bincount(spot, self.scores[postings], totals.size).reshape(totals.shape)
+            totals[rows, block * BLOCK:(block + 1) * BLOCK] += asks[rows] @ self.spread[block]
 
         hits = (totals >= floors[:, None] - _SLACK) & (totals > 0)
         for row in np.flatnonzero(hits.sum(axis=1) > k):
@@ -213,6 +203,13 @@ def _floors(found: DataFrame, ids: np.ndarray, k: int) -> np.ndarray:
     return np.array([score.get(i, 0.0) for i in ids.tolist()])
 
 
+def _searched_first(docs: DataFrame) -> DataFrame:
+    """Some of the documents, in as many tasks as run at once; more would only return more rows, ``k`` a query each."""
+    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_SEARCH)) == 0)
+    tasks = -(-some.rdd.getNumPartitions() // FIRST_SEARCH)
+    return some.coalesce(max(docs.sparkSession.sparkContext.defaultParallelism, tasks))
+
+
 def _passes(queries: DataFrame) -> Iterator[Queries]:
     """The queries in groups of bounded size, dealt by a hash of their id."""
     @F.arrow_udf("binary")
@@ -227,7 +224,7 @@ def _passes(queries: DataFrame) -> Iterator[Queries]:
         lists = [np.frombuffer(w, np.uint64) for w in rows["words"].to_pylist()]
         known = np.unique(np.concatenate([np.empty(0, np.uint64), *lists]))
         if len(known):
-            yield Queries(np.asarray(rows["query_id"]), known, [np.searchsorted(known, w) for w in lists])
+            yield Queries(np.asarray(rows["query_id"]), known, [np.searchsorted(known, w).astype(np.int32) for w in lists])
 
 
 def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -239,9 +236,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     no part. Rows with one id take one place, that of the best among them.
     """
     spark, docs = docs.sparkSession, docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(FIRST_SEARCH)) == 0)
-    # Every task returns k documents a query, so few documents shouldn't be spread over many tasks.
-    some = some.coalesce(max(1, -(-some.rdd.getNumPartitions() // FIRST_SEARCH)))
+    some = _searched_first(docs)
     kind = "query_id long, doc_id long, score double"
     found = spark.createDataFrame([], kind)
     for asked in _passes(queries):
